@@ -28,6 +28,21 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def pack(**arrays: np.ndarray | pa.Array) -> bytes:
+    """Named arrays of any lengths as one value, which Spark moves without looking inside."""
+    batch = pa.record_batch({name: to_lists(array, [len(array)]) for name, array in arrays.items()})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(value: pa.BinaryScalar) -> dict[str, pa.Array]:
+    """The arrays that were given to ``pack``, without copying them."""
+    batch = pa.ipc.open_stream(value.as_buffer()).read_next_batch()
+    return {name: batch[name].values for name in batch.schema.names}
+
+
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Dot products of matching rows in double precision. Equal rows give equal bits."""
     return np.einsum("ij,ij->i", np.asarray(left, np.float64), np.asarray(right, np.float64))

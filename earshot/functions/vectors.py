@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from earshot.functions.hashing import uniform_draw
 from earshot.functions.lists import array_total
 from earshot.functions.matrices import from_matrix, row_dots, to_matrix
 
@@ -43,7 +42,7 @@ def length(vector: Column | str) -> Column:
 def random_vector(seed: int, key: Column | str, width: int) -> Column:
     """``width`` values spread evenly over [-0.5, 0.5), fixed by the seed and the key."""
     places = F.sequence(F.lit(1), F.lit(width))
-    return F.transform(places, lambda place: uniform_draw(seed, key, place) - 0.5)
+    return F.transform(places, lambda place: F.xxhash64(F.lit(seed), key, place) / 2.0**64)
 
 
 def on_matrices(

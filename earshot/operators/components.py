@@ -1,5 +1,9 @@
 """Islands of the listening graph, in which users and tracks are linked by plays."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +11,12 @@ from earshot.operators.plays import played_pairs
 from earshot.operators.skew import lookup
 from earshot.session import materialize
 
+EDGES_FOR_ONE_TASK = 500_000
 JOINS_PER_CHECKPOINT = 8
+LABEL = ["step", "root"]
 
 
-def listening_components(plays: DataFrame) -> DataFrame:
+def listening_components(plays: DataFrame, edges_for_one_task: int = EDGES_FOR_ONE_TASK) -> DataFrame:
     """``(user_id, component, n_users, n_tracks)`` for every user with a played track.
 
     A component is named after its smallest user id. Each track is first merged into one of its
@@ -21,51 +27,58 @@ def listening_components(plays: DataFrame) -> DataFrame:
     users = materialize(users.withColumn("node", F.monotonically_increasing_id()))
     links = lookup(pairs, users, "user_id")
     owners = materialize(links.groupBy("track_id").agg(F.min("node").alias("owner")))
-    labels = connected_components(lookup(links, owners, "track_id").select("node", "owner"))
+    edges = lookup(links, owners, "track_id").select("node", "owner")
+    labels = connected_components(edges, edges_for_one_task)
 
     owned = owners.groupBy(F.col("owner").alias("node")).count()
-    alone = F.struct(F.lit(-1).alias("step"), F.col("node").alias("leader"))
-    members = users.join(labels, "node", "left").join(owned, "node", "left")
-    members = materialize(members.select("user_id", "count", F.coalesce("label", alone).alias("label")))
-    sizes = members.groupBy("label.step", "label.leader").agg(
+    members = materialize(users.join(labels, "node", "left").join(owned, "node", "left"))
+    sizes = members.groupBy(LABEL).agg(
         F.min("user_id").alias("component"),
         F.count("*").alias("n_users"),
         F.sum("count").alias("n_tracks"),
     )
-    return lookup(members.select("user_id", "label.*"), sizes, ["step", "leader"]).drop("step", "leader")
+    return lookup(members.select("user_id", *LABEL), sizes, LABEL).drop(*LABEL)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, label)`` for the nodes that a two-column table of ``bigint`` links to another node.
+def connected_components(edges: DataFrame, edges_for_one_task: int = EDGES_FOR_ONE_TASK) -> DataFrame:
+    """``(node, step, root)`` for the nodes in a two-column table of ``bigint`` edges.
 
-    Nodes share a label exactly if they are connected. This is randomised contraction (Bögeholz,
-    Brand and Todor, ICDE 2020): each node takes the smallest hash in its neighbourhood as its new
-    number, which merges a constant share of the nodes per step however long the chains are.
-    ``xxhash64`` of one ``bigint`` is a bijection, so unconnected nodes never merge.
+    Nodes agree in ``step`` and ``root`` exactly if they are connected. This is randomised
+    contraction (Bögeholz, Brand and Todor, ICDE 2020): each node takes the smallest hash in its
+    neighbourhood as its new number, which merges a constant share of the nodes per step however
+    long the chains are. ``xxhash64`` of one ``bigint`` is a bijection, so strangers never merge.
+    Once few edges are left, one task saves the remaining steps.
     """
-    steps = []
-    edges = _simplified(edges)
-    while not edges.isEmpty():
-        ends = edges.select(
-            F.explode(F.array("a", "b")).alias("node"),
-            F.least(F.xxhash64("a"), F.xxhash64("b")).alias("hash"),
-        )
+    steps, edges = [], edges.toDF("a", "b")
+    while not steps or edges.count() > edges_for_one_task:
+        smaller_hash = F.least(F.xxhash64("a"), F.xxhash64("b")).alias("hash")
+        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), smaller_hash)
         leaders = materialize(ends.groupBy("node").agg(F.min("hash").alias("leader")))
-        moved = lookup(lookup(edges, leaders.toDF("a", "new_a"), "a"), leaders.toDF("b", "new_b"), "b")
-        edges = _simplified(moved.select("new_a", "new_b"))
         steps.append(leaders)
+        moved = lookup(lookup(edges, leaders.toDF("a", "c"), "a"), leaders.toDF("b", "d"), "b")
+        ordered = moved.select(F.least("c", "d").alias("a"), F.greatest("c", "d").alias("b"))
+        edges = materialize(ordered.where("a < b").distinct())
 
-    labels = edges.select("a", F.struct(F.lit(0).alias("step"), F.col("b").alias("leader")))
+    roots = edges.repartition(1).mapInArrow(_roots, "node bigint, root bigint")
+    labels = roots.withColumn("step", F.lit(len(steps)))
     for step, leaders in reversed(list(enumerate(steps))):
-        finished = F.struct(F.lit(step).alias("step"), "leader")
-        joined = lookup(leaders, labels.toDF("leader", "label"), "leader", "left")
-        labels = joined.select("node", F.coalesce("label", finished))
+        labels = lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader", "left").select(
+            "node", F.coalesce("step", F.lit(step)).alias("step"), F.coalesce("root", "leader").alias("root")
+        )
         if step and step % JOINS_PER_CHECKPOINT == 0:
             labels = materialize(labels)
-    return labels.toDF("node", "label")
+    return labels
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    """Each edge once, as ``a < b``."""
-    ordered = edges.select(F.least(*edges.columns).alias("a"), F.greatest(*edges.columns).alias("b"))
-    return materialize(ordered.where(F.col("a") < F.col("b")).distinct())
+def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest node that each node is connected to, by hooking trees and flattening them."""
+    edges = np.hstack([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
+    nodes, ends = np.unique(edges, return_inverse=True)
+    parents = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        ends = parents[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    yield pa.record_batch({"node": nodes, "root": nodes[parents]})

@@ -83,12 +83,15 @@ def score_lists(truth: DataFrame, lists: DataFrame, by: Sequence[str] = ()) -> D
     return _per_user(located, F.flatten(F.collect_list("positions")), by)
 
 
+def score_distinct_lists(truth: DataFrame, lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Like ``score_lists``, but only a track's first occurrence hits, which is cheaper to find."""
+    return score_positions(first_positions(truth, lists), "position", by)
+
+
 def mean_ap(scores: DataFrame, groups: DataFrame) -> DataFrame:
     """Add ``n_users`` and ``mean_ap`` to every row of ``groups``, also those without scores."""
-    means = scores.groupBy(groups.columns).agg(
-        F.count("*").alias("n_users"), F.avg("ap").alias("mean_ap")
-    )
-    return groups.join(means, groups.columns, "left").fillna({"n_users": 0})
+    rows = scores.select(*groups.columns, "ap").unionByName(groups, allowMissingColumns=True)
+    return rows.groupBy(groups.columns).agg(F.count("ap").alias("n_users"), F.avg("ap").alias("mean_ap"))
 
 
 def _recommenders_by(lists: DataFrame, name: str, values: Sequence) -> DataFrame:
@@ -124,7 +127,7 @@ def metrics_at_k(truth: DataFrame, lists: DataFrame, cutoffs: Sequence[int]) ->
     Only the first occurrence of a track is a hit.
     """
     k = F.col("k")
-    users = score_positions(first_positions(truth, lists), "position", ["recommender"])
+    users = score_distinct_lists(truth, lists, ["recommender"])
     cut = users.withColumn("k", F.explode(F.lit(list(cutoffs)))).withColumn(
         "hits", F.filter("hits", lambda position: position <= k)
     )

@@ -37,6 +37,12 @@ def top_tracks(scores: DataFrame, n: int) -> DataFrame:
     return top_n(scores, "score", "track_id", n)
 
 
+def stored_pool(scores: DataFrame, size: int) -> DataFrame:
+    """``top_tracks``, computed once, with ``tie_rank``: the best rank among tracks of equal score."""
+    tie_rank = F.min("rank").over(Window.partitionBy("score"))
+    return materialize(top_tracks(scores, size).withColumn("tie_rank", tie_rank))
+
+
 def pool_array(pool: DataFrame, column: str) -> Column:
     """One column of a pool as an array in rank order, computed once and usable in any row."""
     return pool.agg(ordered_list(column, "rank")).scalar()
@@ -48,47 +54,38 @@ def recommend_popular(users: DataFrame, pool: DataFrame) -> DataFrame:
 
 
 def with_pool_rank(rows: DataFrame, pool: DataFrame) -> DataFrame:
-    """Add the ``rank`` of each row's track in the pool, null for tracks outside it."""
-    return rows.join(F.broadcast(pool.select("track_id", "rank")), "track_id", "left")
+    """Add the ranks of each row's track in the pool, null for tracks outside it."""
+    return rows.join(F.broadcast(pool.drop("score")), "track_id", "left")
 
 
-def heard_ranks(plays: DataFrame, pool: DataFrame) -> DataFrame:
-    """``(user_id, heard)`` for every listener: the ranks of the pool tracks they have a row for."""
+def heard_in_pool(plays: DataFrame, pool: DataFrame, column: str) -> DataFrame:
+    """``(user_id, heard)`` for every listener: a column of the pool tracks they have a row for."""
     ranked = with_pool_rank(plays.where(has_ids()), pool)
-    return ranked.groupBy("user_id").agg(F.collect_set("rank").alias("heard"))
+    return ranked.groupBy("user_id").agg(
+        F.collect_set(F.when(F.col("rank").isNotNull(), F.col(column))).alias("heard")
+    )
 
 
-def unheard_ranks(heard: Column | str, pool: DataFrame, k: int, keep_ties: bool) -> Column:
-    """The first ``k`` pool ranks outside ``heard``, and if asked all that tie with the last."""
-    unheard = F.array_except(pool_array(pool, "rank"), or_empty(heard))
-    if not keep_ties:
-        return F.slice(unheard, 1, k)
-    tie_ends = pool.withColumn("tie_end", F.max("rank").over(Window.partitionBy("score")))
-    cut = F.element_at(pool_array(tie_ends, "tie_end"), F.get(unheard, k - 1))
-    return F.coalesce(F.array_except(F.sequence(F.lit(1), cut), or_empty(heard)), unheard)
+def among_unheard(rank: str) -> Column:
+    """What a pool rank becomes once the ranks in the row's ``heard`` array are struck out."""
+    return F.col(rank) - F.size(F.filter(or_empty("heard"), lambda heard: heard < F.col(rank)))
 
 
 def recommend_popular_unseen(
-    users: DataFrame, plays: DataFrame, pool: DataFrame, k: int, keep_ties: bool = True
+    users: DataFrame, plays: DataFrame, k: int, pool_size: int, keep_ties: bool = True
 ) -> DataFrame:
     """``(user_id, track_id, score, rank)``: each user's best ``k`` unheard tracks of the pool.
 
-    Tracks of equal score share a rank. Ties at the cut make a list longer than ``k`` unless
-    ``keep_ties`` is off, and a user who has heard most of the pool gets a shorter one.
+    With ``keep_ties``, tracks of equal score share a rank, and ties at the cut make a list longer
+    than ``k``. A user who has heard most of the pool gets a shorter one.
     """
-    pool = materialize(pool)
-    heard = heard_ranks(plays, pool).join(users, "user_id", "left_semi")
+    pool = stored_pool(track_scores(plays), pool_size)
+    heard = heard_in_pool(plays, pool, "rank").join(users, "user_id", "left_semi")
     histories = spread(users.join(heard, "user_id", "left"), "user_id")
-    entries = histories.select(
-        "user_id",
-        or_empty("heard").alias("heard"),
-        F.explode(unheard_ranks("heard", pool, k, keep_ties)).alias("rank"),
-    )
-    tie_starts = pool.withColumn("tie_start", F.min("rank").over(Window.partitionBy("score")))
-    heard_above = F.size(F.filter("heard", lambda rank: rank < F.col("tie_start")))
-    return entries.join(F.broadcast(tie_starts), "rank").select(
-        "user_id", "track_id", "score", (F.col("tie_start") - heard_above).alias("rank")
-    )
+    unheard = F.explode(F.array_except(pool_array(pool, "rank"), or_empty("heard")))
+    entries = histories.withColumn("rank", unheard).join(F.broadcast(pool), "rank")
+    rank = among_unheard("tie_rank" if keep_ties else "rank").alias("rank")
+    return entries.select("user_id", "track_id", "score", rank).where(F.col("rank") <= k)
 
 
 def full_chart(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -114,36 +111,33 @@ def first_unheard(
     nearly everybody. Histories are grouped by page too, so no group grows with a history.
     """
     size = 2 * k
-    paged = chart.select(
-        *by,
-        "track_id",
-        F.floor(F.col("place") / size).alias("page"),
-        (F.col("place") % size + 1).cast("int").alias("line"),
-    )
-    pages = paged.groupBy(*by, "page").agg(ordered_list("track_id", "line").alias("content"))
+    paged = chart.withColumn("page", F.floor(F.col("place") / size))
+    pages = paged.groupBy(*by, "page").agg(ordered_list("track_id", "place").alias("content"))
     histories = lookup(plays.where(has_ids()), users.select("user_id", *by), "user_id")
     heard = materialize(
         lookup(histories, paged, [*by, "track_id"])
         .groupBy("user_id", "page")
-        .agg(F.collect_set("line").alias("heard"))
+        .agg(F.collect_set("track_id").alias("heard"))
     )
+
     crowded = heard.where(F.size("heard") > k).groupBy("user_id").count()
     to_read = F.explode(F.sequence(F.lit(0), F.coalesce("count", F.lit(0)))).alias("page")
     visits = users.join(crowded, "user_id", "left").select(*users.columns, to_read)
     visits = visits.join(heard, ["user_id", "page"], "left").withColumn("heard", or_empty("heard"))
-    # Every page kept after the first yields a track, so k of them are enough.
+    # A full page that isn't wholly heard yields a track, so k of them are enough.
     open_pages = visits.where((F.col("page") == 0) | (F.size("heard") < size))
     needed = top_k_per_group(open_pages, ["user_id"], ["page"], k + 1)
 
-    all_lines = F.sequence(F.lit(1), F.array_size("content"))
-    read = lookup(spread(needed, "user_id", "page"), pages, [*by, "page"], "left").withColumn(
-        "lines", or_empty(F.slice(F.array_except(all_lines, "heard"), 1, k))
-    )
-
-    def joined(per_line) -> Column:
-        return F.slice(F.flatten(ordered_list(F.transform("lines", per_line), "page")), 1, k)
-
-    return read.groupBy(*users.columns).agg(
-        joined(lambda line: F.element_at("content", line)).alias("tracks"),
-        F.array_max(joined(lambda line: F.col("page") * size + line)).alias("depth"),
+    free = F.slice(F.array_except(or_empty("content"), "heard"), 1, k)
+    read = lookup(spread(needed, "user_id"), pages, [*by, "page"], "left").withColumn("free", free)
+    through = F.sum(F.size("free")).over(Window.partitionBy("user_id").orderBy("page"))
+    room = F.greatest(k - through + F.size("free"), F.lit(0)).cast("int")
+    last = F.array_position("content", F.try_element_at("free", F.lit(-1)))
+    return (
+        read.withColumn("free", F.slice("free", 1, room))
+        .groupBy(*users.columns)
+        .agg(
+            F.flatten(ordered_list("free", "page")).alias("tracks"),
+            F.max(F.col("page") * size + last).alias("depth"),
+        )
     )

@@ -1,5 +1,6 @@
 """Numbering and top-k selection that never sort a whole table or a whole group in one task."""
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -8,28 +9,25 @@ from pyspark.sql import functions as F
 
 from earshot.functions.lists import ordered_list
 from earshot.operators.skew import lookup, spread
-from earshot.session import materialize, small_table
+from earshot.session import materialize
 
+# monotonically_increasing_id counts within a partition in this many bits, below its number.
+PLACE_BITS = 33
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
-) -> DataFrame:
-    """Number all rows consecutively from ``start``, in an order that has no ties.
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows consecutively from 0, in an order that has no ties.
 
     The rows are range-sorted and numbered within each partition; one count per partition then
     gives the offsets. Range bounds are sampled, so the sorted rows are stored in between.
     """
-    placed = materialize(
-        rows.orderBy(*order).withColumns(
-            {"_part": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
-        )
-    )
-    parts = sorted(placed.groupBy("_part").agg(F.min("_slot"), F.count("*")).collect())
-    firsts = accumulate((size for _, _, size in parts), initial=start)
-    shifts = [(part, first - slot) for (part, slot, _), first in zip(parts, firsts)]
-    offsets = small_table(rows.sparkSession, shifts, "_part int, _shift bigint")
-    number = (F.col("_slot") + F.col("_shift")).alias(name)
-    return placed.join(F.broadcast(offsets), "_part").select(*rows.columns, number)
+    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    part, place = F.shiftright(name, PLACE_BITS), F.col(name) % 2**PLACE_BITS
+    n_parts = placed.rdd.getNumPartitions()
+    sizes = dict(placed.groupBy(part).count().collect()) if n_parts > 1 else {}
+    offsets = list(accumulate((sizes.get(number, 0) for number in range(n_parts)), initial=0))
+    first = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), part.cast("int"))
+    return placed.withColumn(name, first + place)
 
 
 def top_n(rows: DataFrame, score: str, key: str, n: int) -> DataFrame:

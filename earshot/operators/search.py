@@ -45,7 +45,7 @@ def best_matches(
 ) -> DataFrame:
     """The ``k`` best catalog entries for every query.
 
-    ``excluded`` lists distinct ``(query, id)`` pairs that must not match. They are struck out
+    ``excluded`` lists ``(query, id)`` pairs that must not match. They are struck out
     before the cut, so a list is full however many exclusions its query has.
     """
     spark = queries.sparkSession
@@ -78,7 +78,8 @@ def search_tiles(
     id_type, match_type = dict(queries.dtypes)["id"], dict(catalog.dtypes)["id"]
     entries = catalog.select("id", "features", grid.catalog_tiles("id"))
     if excluded is not None:
-        struck = excluded.select("query", "id", grid.shared_tile("query", "id"))
+        per_tile = excluded.groupBy("query", grid.shared_tile("query", "id"))
+        struck = per_tile.agg(F.collect_set("id").alias("struck"))
         entries = entries.unionByName(struck, allowMissingColumns=True)
     return map_tiles(
         queries.select("id", "features", grid.query_tiles("id")),
@@ -135,7 +136,8 @@ def _search_tile(queries: pa.Table, entries: pa.Table, search: Search) -> pa.Tab
     struck = [(queries["id"], queries["id"])] if search.skip_self else []
     if "query" in entries.column_names:
         exclusions = entries.filter(pc.invert(is_vector))
-        struck.append((exclusions["query"], exclusions["id"]))
+        lists = one_chunk(exclusions["struck"])
+        struck.append((exclusions["query"].take(lists.value_parent_indices()), lists.flatten()))
     rows, columns = _struck_cells(struck, queries["id"], catalog["id"])
     matrices = to_matrix(queries["features"]), to_matrix(catalog["features"])
     picks, scores = zip(*_best_columns(*matrices, rows, columns, search))

@@ -17,12 +17,18 @@ def lookup(
     hot keys. But it declines to split when the join shares its partitioning with an aggregation
     before or after it, which is the usual case here. Null-safe keys are partitioned differently
     from plain ones, so this join shares its partitioning with nothing and can always be split.
+
+    ``rows`` is never broadcast, whatever its estimated size: estimates ignore how much an explode
+    or a search adds. For that reason an inner join runs as a left join and a filter.
     """
     aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     for key, alias in aliases.items():
         table = table.withColumnRenamed(key, alias)
-    equal = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
-    return rows.join(table, equal, how).drop(*aliases.values())
+    equal = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
+    if how != "inner":
+        return rows.join(table, F.expr(equal), how).drop(*aliases.values())
+    joined = rows.join(table.selectExpr("*", "true AS _matched"), F.expr(equal), "left")
+    return joined.where(f"_matched <=> ({equal})").drop("_matched", *aliases.values())
 
 
 def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
@@ -32,13 +38,15 @@ def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
 
 
 def split_hot_groups(rows: DataFrame, key: str, spread_by: str, limit: int) -> DataFrame:
-    """Add ``shard`` and ``n_shards``, so that a key's shards hold about ``limit`` rows at most.
+    """Add a ``shard`` number that cuts each key's rows into groups of about ``limit`` at most.
 
-    Keys with fewer rows keep a single shard. ``spread_by`` must differ among a key's rows.
+    ``hot_size`` is the number of rows of a key that was cut, and 0 for the others. ``spread_by``
+    must differ among a key's rows.
     """
-    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / limit).cast("int").alias("n_shards"))
-    sized = lookup(rows, sizes.where(F.col("n_shards") > 1), key, "left").fillna({"n_shards": 1})
-    return sized.withColumn("shard", bucket_of(F.col("n_shards"), spread_by))
+    sizes = rows.groupBy(key).agg(F.count("*").alias("hot_size"))
+    sized = lookup(rows, sizes.where(F.col("hot_size") > limit), key, "left")
+    shard = bucket_of(F.ceil(F.col("hot_size") / limit), spread_by)
+    return sized.withColumn("shard", shard).fillna(0, ["hot_size", "shard"])
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

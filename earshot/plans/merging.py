@@ -74,9 +74,9 @@ def merge_log(plays: DataFrame, log: DataFrame, out: str, days_per_batch: int =
     store = PlayCountStore(log.sparkSession, out)
     store.start_from(plays)
     span = days_per_batch * SECONDS_PER_DAY
-    remaining = log
-    while (start := remaining.agg(F.min(F.unix_seconds("received_at"))).first()[0]) is not None:
-        in_batch = F.col("received_at") < F.timestamp_seconds(F.lit(start + span))
-        store.merge(remaining.where(in_batch))
-        remaining = log.where(~in_batch)
+    first = log.agg(F.min(F.unix_seconds("received_at"))).scalar()
+    starts = log.select(first + F.floor((F.unix_seconds("received_at") - first) / span) * span).distinct()
+    for (start,) in sorted(starts.collect()):
+        since, until = (F.timestamp_seconds(F.lit(moment)) for moment in (start, start + span))
+        store.merge(log.where((F.col("received_at") >= since) & (F.col("received_at") < until)))
     return store.counts.read()

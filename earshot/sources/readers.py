@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.session import run_together
 from earshot.sources import schemas
 
 
@@ -37,7 +39,7 @@ def read_codes(spark: SparkSession, path: str, side: str) -> DataFrame:
 class SplitPaths:
     """Where the play splits are. A job needs only the paths of the splits that it reads."""
 
-    train: str
+    train: str | None = None
     validation: str | None = None
     test: str | None = None
     renames: Mapping[str, str] = field(default_factory=dict)
@@ -47,4 +49,5 @@ class SplitPaths:
         paths = {name: getattr(self, name) for name in names or schemas.SPLITS}
         if missing := [name for name, path in paths.items() if path is None]:
             raise ValueError(f"No path was given for: {', '.join(missing)}")
-        return {name: read_plays(spark, path, self.renames) for name, path in paths.items()}
+        reads = [partial(read_plays, spark, path, self.renames) for path in paths.values()]
+        return dict(zip(paths, run_together(spark, reads)))

@@ -8,19 +8,18 @@ from earshot.functions.lists import or_empty
 from earshot.operators.als import fold_in_users
 from earshot.operators.evaluation import first_positions
 from earshot.operators.indexing import encode_plays
-from earshot.operators.least_squares import Objective
+from earshot.operators.least_squares import LeastSquares
 from earshot.operators.linalg import gram_matrix
 from earshot.operators.plays import PAIR, has_ids, restrict_to_users
 from earshot.operators.popularity import (
     LIST_LENGTH,
     POOL_SIZE,
-    heard_ranks,
+    heard_in_pool,
     pool_array,
     top_tracks,
     track_scores,
-    unheard_ranks,
 )
-from earshot.operators.skew import lookup
+from earshot.operators.skew import lookup, spread
 from earshot.sources.sinks import write_if_absent
 from earshot.sources.versioned import VersionedTable
 from earshot.streaming.runner import StreamJob, append_to_folder, first_deliveries, start_query
@@ -52,7 +51,7 @@ def fold_in_arrivals(
     track_vectors: DataFrame,
     rank: int,
     out: str,
-    objective: Objective = Objective(),
+    objective: LeastSquares = LeastSquares(),
     interval: str | None = None,
 ) -> StreamJob:
     """Keep ``out/vectors``: a vector for each user that the model lacks, from all their plays.
@@ -86,26 +85,24 @@ def refresh_unseen_lists(
 ) -> StreamJob:
     """Keep ``out/lists``: each active user's first ``k`` unheard tracks of the training pool.
 
-    The state of a user is the set of pool ranks they have played, which the pool bounds and a
-    redelivery can't change. The pool is stored on the first start, so ranks keep their meaning.
+    The state of a user is the set of pool tracks they have played, which the pool bounds and a
+    redelivery can't change. The pool is stored on the first start and stays fixed.
     """
     spark = events.sparkSession
     pool = write_if_absent(spark, f"{out}/pool", lambda: top_tracks(track_scores(train), pool_size))
-    heard_before = write_if_absent(spark, f"{out}/heard_before", lambda: heard_ranks(train, pool))
+    earlier = write_if_absent(spark, f"{out}/heard", lambda: heard_in_pool(train, pool, "track_id"))
     table = VersionedTable(spark, f"{out}/lists", LISTS_SCHEMA, ["user_id"])
 
     def refresh(active: DataFrame, batch_id: int) -> None:
-        users = (
-            active.join(heard_before.toDF("user_id", "before"), "user_id", "left")
-            .withColumn("heard", F.array_union("heard", or_empty("before")))
-            .withColumn("pool", pool_array(pool, "track_id"))
-            .withColumn("ranks", unheard_ranks("heard", pool, k, keep_ties=False))
+        users = spread(active, "user_id").join(earlier.toDF("user_id", "earlier"), "user_id", "left")
+        left = F.array_except(pool_array(pool, "track_id"), F.concat("heard", or_empty("earlier")))
+        lists = users.select("user_id", left.alias("left")).select(
+            "user_id", F.slice("left", 1, k).alias("tracks"), F.size("left").alias("n_left")
         )
-        tracks = F.transform("ranks", lambda rank: F.element_at("pool", rank)).alias("tracks")
-        n_left = (F.size("pool") - F.size("heard")).alias("n_left")
-        table.upsert(users.select("user_id", tracks, n_left), batch_id)
+        table.upsert(lists, batch_id)
 
-    query = start_query(heard_ranks(events, pool), refresh, f"{out}/checkpoints/lists", "update", interval)
+    played = heard_in_pool(events, pool, "track_id")
+    query = start_query(played, refresh, f"{out}/checkpoints/lists", "update", interval)
     return StreamJob([query], table.read)
 
 
