@@ -29,8 +29,9 @@ def difference_intervals(
     The users are resampled with replacement in two steps that together are exact. All shards of a
     comparison derive from the seed how many draws fall on each shard; each then makes its own.
     """
-    sides = [scores.select("user_id", "recommender", "ap").toDF("user_id", f"recommender_{s}", s) for s in "ab"]
-    paired = sides[0].join(sides[1], "user_id").where(F.col("recommender_a") < F.col("recommender_b"))
+    scores = scores.select("user_id", "recommender", "ap")
+    left, right = (scores.toDF("user_id", f"recommender_{side}", side) for side in "ab")
+    paired = left.join(right, "user_id").where(F.col("recommender_a") < F.col("recommender_b"))
     gaps = materialize(paired.select(*PAIR, "user_id", (F.col("a") - F.col("b")).alias("gap")))
     totals = gaps.groupBy(PAIR).agg(F.count("*").alias("n_users"), F.avg("gap").alias("difference"))
 

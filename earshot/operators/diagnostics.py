@@ -71,7 +71,8 @@ def popularity_bias(lists: DataFrame, plays: DataFrame, head_size: int) -> DataF
     )
     coverage = F.try_divide(F.coalesce("n_reached", F.lit(0)), F.lit(n_tracks)).alias("coverage")
     sizes = lists.groupBy("recommender").agg(F.count("*").alias("n_lists"))
-    return sizes.join(sums, "recommender", "left").select("recommender", "n_lists", coverage, "head_share", "gini")
+    report = sizes.join(sums, "recommender", "left")
+    return report.select("recommender", "n_lists", coverage, "head_share", "gini")
 
 
 def cold_start_report(truth: DataFrame, plays: DataFrame) -> DataFrame:

@@ -25,11 +25,12 @@ def taste_segments(
     ordered = spread(points, key).sortWithinPartitions(key)
     raw = ordered.select(key, array_to_vector("features").alias("raw"))
     unit = materialize(Normalizer(inputCol="raw", outputCol="features").transform(raw).drop("raw"))
-    if unit.isEmpty():
-        assigned = unit.withColumn("segment", F.lit(0))
-    else:
+    # MLlib fails unless there are two different points.
+    if unit.agg(F.min(F.xxhash64("features")) < F.max(F.xxhash64("features"))).first()[0]:
         estimator = KMeans(k=n_segments, maxIter=passes, seed=seed, predictionCol="segment")
         assigned = estimator.fit(unit).transform(unit)
+    else:
+        assigned = unit.withColumn("segment", F.lit(0))
 
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     segments = materialize(assigned.groupBy("segment").agg(F.count("*").alias("n_members"), mean))

@@ -115,7 +115,9 @@ def predict_missing_genres(spark: SparkSession, folder: str) -> DataFrame:
     """
     data = Dataset(spark, folder)
     lines = parse_genre_lines(data.table("genre_lines")).dropna()
-    known = lines.groupBy("track_id").agg(F.min("line_no").alias("line_no"), F.min_by("genre", "line_no").alias("genre"))
+    known = lines.groupBy("track_id").agg(
+        F.min("line_no").alias("line_no"), F.min_by("genre", "line_no").alias("genre")
+    )
     subset = (
         F.when(F.col("line_no").isNull(), "untagged")
         .when(F.col("line_no") % CHECK_EVERY == 0, "check")

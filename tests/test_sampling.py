@@ -60,7 +60,8 @@ def test_holdout_samples_are_rows_of_their_split(spark, typical):
 @pytest.mark.parametrize("data", ["tiny", "awkward"])
 def test_downsample_keeps_whole_histories(spark, request, data):
     folder = request.getfixturevalue(data)
-    train, sample = stored_rows(folder, "plays_train"), rows_of(sampling.downsample_train_by_user(spark, folder))
+    train = stored_rows(folder, "plays_train")
+    sample = rows_of(sampling.downsample_train_by_user(spark, folder))
     users, kept = {row[0] for row in train} - {None}, {row[0] for row in sample} - {None}
     protected = users & {row[0] for row in stored_rows(folder, "plays_validation")}
     assert protected <= kept and len(kept - protected) == len(users - protected) // 10

@@ -75,17 +75,26 @@ def test_an_empty_catalog_gives_empty_lists(spark):
 
 @pytest.mark.parametrize(
     ("search", "noise", "most_probes"),
-    [(Search(10, True, True, block_size=150), 0.4, 3), (Search(20), 0.4, 8), (Search(10, True, True), 50, 16)],
+    [
+        (Search(10, cosine=True, skip_self=True, block_size=150), 0.4, 3),
+        (Search(20), 0.4, 8),
+        (Search(10, cosine=True, skip_self=True), 50, 16),
+    ],
     ids=["clustered", "dot product", "without structure"],
 )
 def test_approximate_search_reaches_its_recall(spark, monkeypatch, search, noise, most_probes):
     probes, measure = [], approximate._probes_needed
-    monkeypatch.setattr(approximate, "_probes_needed", lambda *args: probes.append(measure(*args)) or probes[0])
+
+    def recorded(*args):
+        probes.append(measure(*args))
+        return probes[-1]
+
+    monkeypatch.setattr(approximate, "_probes_needed", recorded)
     points, _ = clusters(2000, 40, 16, noise)
     table = vector_table(spark, points)
     found = rows_of(approximate.approximate_matches(table, table, search, recall=0.95, cell_size=100))
-    recalls = []
-    for (_, matches, scores), (_, best, exact) in zip(found, brute_force(points, points, search), strict=True):
+    recalls, expected = [], brute_force(points, points, search)
+    for (_, matches, scores), (_, best, exact) in zip(found, expected, strict=True):
         assert len(set(matches)) == len(matches) and scores == sorted(scores, reverse=True)
         kept = [score for match, score in zip(best, exact) if match in matches]
         assert np.allclose(scores[: len(kept)], kept, rtol=1e-12)

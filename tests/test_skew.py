@@ -18,7 +18,8 @@ SCALED_DOWN = {
 @pytest.fixture
 def skewed(spark):
     """60,000 rows, a third of them under key 0."""
-    return spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id) AS value")
+    rows = spark.range(60_000, numPartitions=8)
+    return rows.selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id) AS value")
 
 
 @pytest.mark.parametrize(

@@ -15,9 +15,9 @@ KEYED = "key string, n bigint"
 
 def test_reader_renames_widens_and_keeps_further_columns(spark, tmp_path):
     path = str(tmp_path / "plays")
-    small_table(spark, [("u", 3, "t", 9)], "user_id string, count int, track_id string, x int").write.parquet(path)
+    spark.sql("SELECT 'u' AS user_id, 3 AS count, 't' AS track_id, 9 AS x").write.parquet(path)
     plays = read_plays(spark, path, {"count": "play_count", "absent": "ignored"})
-    assert dict(plays.dtypes) == {"user_id": "string", "play_count": "bigint", "track_id": "string", "x": "int"}
+    assert plays.schema.simpleString() == "struct<user_id:string,play_count:bigint,track_id:string,x:int>"
     with pytest.raises(schemas.SchemaError, match="play_count is missing"):
         read_plays(spark, path)
 
@@ -35,9 +35,11 @@ def test_a_split_without_a_path_is_reported(spark):
 
 def test_genre_file_is_split_without_any_cleaning(spark, tmp_path):
     # Damaged lines, made up for this test.
-    lines = ["# note", "t0", "t1\tRock", "t2\tPop\tJazz", "", " \t", ' t3\t"a\tb"', "\tPop", "t4\t", "t1\tRock"]
+    lines = ["# note", "t0", "t1\tRock", "t2\tPop\tJazz", "", " \t", ' t3\t"a\tb"', "\tPop"]
+    lines += ["t4\t", "t1\tRock"]
     (tmp_path / "genres.txt").write_text("\n".join(lines))
-    expected = [("t0", None), ("t2", "Pop"), (" t3", '"a'), (None, "Pop"), ("t4", None)] + [("t1", "Rock")] * 2
+    expected = [("t0", None), ("t2", "Pop"), (" t3", '"a'), (None, "Pop"), ("t4", None)]
+    expected += [("t1", "Rock")] * 2
     assert_rows(read_genre_file(spark, str(tmp_path / "genres.txt")), expected)
 
 

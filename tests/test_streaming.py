@@ -65,7 +65,8 @@ def assert_folded_in(result, folder):
     users = sorted({user for user, _ in sums} - known - {None})
     counts, rows = count_matrix(sums, users, saved), rows_of(result)
     assert [row[:2] for row in rows] == list(zip(users, counts.sum(axis=1)))
-    assert np.allclose([row[2] for row in rows], best_vectors(counts, np.array([*saved.values()])), atol=1e-10)
+    expected = best_vectors(counts, np.array(list(saved.values())))
+    assert np.allclose([row[2] for row in rows], expected, atol=1e-10)
 
 
 def test_play_counts(spark, awkward, run_in_pieces, tmp_path):
@@ -82,7 +83,8 @@ def test_top_list(awkward, run_in_pieces, tmp_path):
 def test_daily_chart(spark, awkward, run_in_pieces, tmp_path):
     assert_matches_sql(run_in_pieces(charts.chart_days), awkward, streams.DAILY_CHART_SQL)
     late = "(played_at IS NULL OR played_at < received_at - INTERVAL 48 HOUR)"
-    assert_side_output(spark, tmp_path / "out" / "set_aside", awkward, f"user_id || track_id NOTNULL AND {late}")
+    has_ids = "user_id IS NOT NULL AND track_id IS NOT NULL"
+    assert_side_output(spark, tmp_path / "out" / "set_aside", awkward, f"{has_ids} AND {late}")
 
 
 def test_encoding(data, awkward, run_in_pieces):
