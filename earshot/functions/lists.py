@@ -1,5 +1,8 @@
 """Expressions over ranked lists. Positions count from 1."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +13,11 @@ def ordered_list(value: Column | str, order: Column | str) -> Column:
     return F.sort_array(F.collect_list(entry)).getField("value")
 
 
+def constant_array(values: Sequence[int], element_type: str) -> Column:
+    """An array literal of any length. ``F.lit`` would call into the JVM once per element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def or_empty(array: Column | str) -> Column:
     """The array, with an empty one in place of null."""
     return F.coalesce(array, F.array())

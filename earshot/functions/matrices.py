@@ -8,7 +8,9 @@ ArrowColumn = pa.Array | pa.ChunkedArray
 
 def one_chunk(column: ArrowColumn) -> pa.Array:
     """A column as one contiguous array."""
-    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    if isinstance(column, pa.Array):
+        return column
+    return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
 
 
 def to_matrix(column: ArrowColumn, dtype: type | None = np.float64) -> np.ndarray:

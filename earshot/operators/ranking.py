@@ -1,13 +1,12 @@
 """Numbering and top-k selection that never sort a whole table or a whole group in one task."""
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.lists import ordered_list
+from earshot.functions.lists import constant_array, ordered_list
 from earshot.operators.skew import lookup, spread
 from earshot.session import materialize
 
@@ -26,7 +25,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     n_parts = placed.rdd.getNumPartitions()
     sizes = dict(placed.groupBy(part).count().collect()) if n_parts > 1 else {}
     offsets = list(accumulate((sizes.get(number, 0) for number in range(n_parts)), initial=0))
-    first = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), part.cast("int"))
+    first = F.get(constant_array(offsets, "bigint"), part.cast("int"))
     return placed.withColumn(name, first + place)
 
 

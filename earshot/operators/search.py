@@ -4,7 +4,9 @@ Queries and catalog are ``(id, features)`` tables of sound vectors. The result h
 ``(id, matches, scores)`` per query, best match first, with ties in ascending id order.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.hashing import bucket_of
-from earshot.functions.matrices import one_chunk, to_lists, to_matrix, unit_rows
+from earshot.functions.matrices import ArrowColumn, one_chunk, to_lists, to_matrix, unit_rows
+from earshot.functions.screening import Screen
 from earshot.operators.tiles import BLOCK_SIZE, RESULTS_PER_TILE, Grid, by_tile, map_tiles
 from earshot.session import run_together, task_count
 
 DISTANCE_DECIMALS = 9
-SCREEN_SIZE = 8_000_000
 FEWEST_RESULTS_PER_MERGE = 50_000
 
 
@@ -41,17 +43,28 @@ class Search:
 
 
 def best_matches(
-    queries: DataFrame, catalog: DataFrame, search: Search, excluded: DataFrame | None = None
+    queries: DataFrame,
+    catalog: DataFrame,
+    search: Search,
+    excluded: DataFrame | None = None,
+    sizes: Sequence[int] | None = None,
 ) -> DataFrame:
     """The ``k`` best catalog entries for every query.
 
-    ``excluded`` lists ``(query, id)`` pairs that must not match. They are struck out
-    before the cut, so a list is full however many exclusions its query has.
+    ``excluded`` lists ``(query, id)`` pairs that must not match. They are struck out before the
+    cut, so a list is full however many exclusions its query has. ``sizes`` saves counting the two
+    tables; upper bounds will do, as they only decide the tiling.
     """
     spark = queries.sparkSession
-    n_queries, n_catalog = run_together(spark, [queries.count, catalog.count])
+    n_queries, n_catalog = sizes or run_together(spark, [queries.count, catalog.count])
     grid = Grid.sized(spark, n_queries, n_catalog, search.k, search.block_size)
-    found = search_tiles(queries, catalog, search, grid, grid.n_tiles, excluded)
+    entries = catalog.select("id", "features", grid.catalog_tiles("id"))
+    if excluded is not None:
+        per_tile = excluded.groupBy("query", grid.shared_tile("query", "id"))
+        struck = per_tile.agg(F.collect_set("id").alias("struck"))
+        entries = entries.unionByName(struck, allowMissingColumns=True)
+    lanes = queries.select("id", "features", grid.query_tiles("id"))
+    found = search_tiles(lanes, entries, grid.n_tiles, search)
     return found if grid.blocks == 1 else merge_matches(found, search.k, n_queries * grid.blocks)
 
 
@@ -66,36 +79,21 @@ def match_rows(found: DataFrame, query: str, match: str) -> DataFrame:
     )
 
 
-def search_tiles(
-    queries: DataFrame,
-    catalog: DataFrame,
-    search: Search,
-    grid: Grid,
-    n_tiles: int,
-    excluded: DataFrame | None = None,
-) -> DataFrame:
-    """Each query's best matches within each of its tiles."""
-    id_type, match_type = dict(queries.dtypes)["id"], dict(catalog.dtypes)["id"]
-    entries = catalog.select("id", "features", grid.catalog_tiles("id"))
-    if excluded is not None:
-        per_tile = excluded.groupBy("query", grid.shared_tile("query", "id"))
-        struck = per_tile.agg(F.collect_set("id").alias("struck"))
-        entries = entries.unionByName(struck, allowMissingColumns=True)
-    return map_tiles(
-        queries.select("id", "features", grid.query_tiles("id")),
-        entries,
-        n_tiles,
-        lambda lane, block: _search_tile(lane, block, search),
-        f"id {id_type}, matches array<{match_type}>, scores array<double>",
-    )
+def search_tiles(queries: DataFrame, entries: DataFrame, n_tiles: int, search: Search) -> DataFrame:
+    """Each query's best matches among the entries of its ``tile``.
+
+    If the queries name ``cells``, only the entries whose ``cell`` is among them are searched.
+    """
+    id_type, match_type = dict(queries.dtypes)["id"], dict(entries.dtypes)["id"]
+    schema = f"id {id_type}, matches array<{match_type}>, scores array<double>"
+    return map_tiles(queries, entries, n_tiles, partial(_search_tile, search=search), schema)
 
 
-def merge_matches(partial: DataFrame, k: int, n_lists: int) -> DataFrame:
+def merge_matches(lists: DataFrame, k: int, n_lists: int) -> DataFrame:
     """Merge ``n_lists`` partial results, several per query, into each query's best ``k``."""
-    spark = partial.sparkSession
-    n_tiles = task_count(spark, n_lists * k, FEWEST_RESULTS_PER_MERGE, RESULTS_PER_TILE)
-    tiles = by_tile(partial.withColumn("tile", bucket_of(n_tiles, "id")), n_tiles)
-    return tiles.applyInArrow(lambda lists: _merge_tile(lists, k), partial.schema)
+    n_tiles = task_count(lists.sparkSession, n_lists * k, FEWEST_RESULTS_PER_MERGE, RESULTS_PER_TILE)
+    tiles = by_tile(lists.withColumn("tile", bucket_of(n_tiles, "id")), n_tiles)
+    return tiles.applyInArrow(lambda rows: _merge_tile(rows, k), lists.schema)
 
 
 def _place_in_group(groups: np.ndarray) -> np.ndarray:
@@ -118,114 +116,68 @@ def _merge_tile(lists: pa.Table, k: int) -> pa.Table:
     ).sort_by([("query", "ascending"), ("score", "descending"), ("match", "ascending")])
     best = entries.filter(_place_in_group(entries["query"].to_numpy()) < k).combine_chunks()
     lengths = np.bincount(best["query"].to_numpy(), minlength=len(ids.dictionary))
-    return _result(ids.dictionary, one_chunk(best["match"]), one_chunk(best["score"]), lengths)
+    return _result(ids.dictionary, one_chunk(best["match"]), best["score"].to_numpy(), lengths)
 
 
-def _result(ids, matches, scores, lengths: np.ndarray) -> pa.Table:
+def _result(ids: ArrowColumn, matches: pa.Array, scores: np.ndarray, lengths: Sequence[int]) -> pa.Table:
     lists = {"matches": to_lists(matches, lengths), "scores": to_lists(scores, lengths)}
     return pa.table({"id": ids, **lists})
 
 
 def _search_tile(queries: pa.Table, entries: pa.Table, search: Search) -> pa.Table:
-    is_vector = entries["features"].is_valid()
-    catalog = entries.filter(is_vector).sort_by("id")
+    catalog = entries.filter(entries["features"].is_valid()).sort_by("id")
     if not len(queries) or not len(catalog):
         nothing = one_chunk(catalog["id"]).slice(0, 0)
         return _result(queries["id"], nothing, np.empty(0), np.zeros(len(queries), int))
 
-    struck = [(queries["id"], queries["id"])] if search.skip_self else []
-    if "query" in entries.column_names:
-        exclusions = entries.filter(pc.invert(is_vector))
-        lists = one_chunk(exclusions["struck"])
-        struck.append((exclusions["query"].take(lists.value_parent_indices()), lists.flatten()))
-    rows, columns = _struck_cells(struck, queries["id"], catalog["id"])
-    matrices = to_matrix(queries["features"]), to_matrix(catalog["features"])
-    picks, scores = zip(*_best_columns(*matrices, rows, columns, search))
+    left, right = to_matrix(queries["features"]), to_matrix(catalog["features"])
+    if search.cosine:
+        left, right = unit_rows(left), unit_rows(right)
+    struck_queries, struck_rows = _struck_pairs(queries, entries, catalog, search.skip_self)
+    screen = Screen(left, right, search.k)
+    if "cells" in queries.column_names:
+        own_rows = np.full(len(queries), -1)
+        own_rows[struck_queries] = struck_rows
+        candidates = screen.within(catalog["cell"].to_numpy(), to_matrix(queries["cells"], None), own_rows)
+    else:
+        candidates = screen.everywhere(struck_queries, struck_rows)
+
+    earlier_copies = _earlier_copies(to_matrix(catalog["features"], None))
+    n_struck = np.bincount(struck_queries, minlength=len(queries))
+    picks, scores = [], []
+    for query, rows, spare in zip(left, candidates, n_struck):
+        # Of the entries that are sure to tie, only the first can make the list.
+        rows = rows[earlier_copies[rows] < search.k + spare] if query.any() else rows[: search.k]
+        exact = _exact_scores(query, right.take(rows, axis=0), search.cosine)
+        best = np.argsort(-exact, kind="stable")[: search.k]
+        picks.append(rows[best])
+        scores.append(exact[best])
     matches = one_chunk(catalog["id"]).take(np.concatenate(picks))
-    return _result(queries["id"], matches, np.concatenate(scores), np.array(list(map(len, picks))))
+    return _result(queries["id"], matches, np.concatenate(scores), [len(rows) for rows in picks])
+
 
+def _exact_scores(query: np.ndarray, vectors: np.ndarray, cosine: bool) -> np.ndarray:
+    """Unlike a BLAS product, this sums every row in the same order, so equal vectors tie exactly."""
+    products = np.einsum("ij,j->i", vectors, query)
+    return -np.maximum(1 - products, 0).round(DISTANCE_DECIMALS) if cosine else products
 
-def _struck_cells(pairs: list, query_ids, catalog_ids) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column numbers of the id pairs that lie in this tile, ordered by row."""
-    cells = [np.empty((2, 0), np.int32)]
-    for query, entry in pairs:
-        found = [pc.index_in(query, query_ids), pc.index_in(entry, catalog_ids)]
-        cells.append(np.stack([numbers.fill_null(-1).to_numpy() for numbers in found]))
-    present = np.hstack(cells)
-    present = present[:, (present >= 0).all(axis=0)]
-    return tuple(present[:, np.argsort(present[0])])
+
+def _struck_pairs(queries: pa.Table, entries: pa.Table, catalog: pa.Table, skip_self: bool) -> np.ndarray:
+    """The query and catalog row numbers of this tile's excluded pairs, in order of query."""
+    id_pairs = [(queries["id"], queries["id"])] if skip_self else []
+    if "struck" in entries.column_names:
+        lists = one_chunk(entries["struck"])
+        id_pairs.append((entries["query"].take(lists.value_parent_indices()), lists.flatten()))
+    numbers = [np.empty((2, 0), np.int32)]
+    for query, entry in id_pairs:
+        found = pc.index_in(query, queries["id"]), pc.index_in(entry, catalog["id"])
+        numbers.append(np.stack([places.fill_null(-1).to_numpy() for places in found]))
+    pairs = np.hstack(numbers)
+    present = pairs[:, (pairs >= 0).all(axis=0)]
+    return present[:, np.argsort(present[0])]
 
 
 def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
     """For each row, how many earlier rows are equal to it."""
-    raw = pa.Array.from_buffers(
-        pa.binary(vectors[0].nbytes), len(vectors), [None, pa.py_buffer(vectors)]
-    )
+    raw = pa.Array.from_buffers(pa.binary(vectors[0].nbytes), len(vectors), [None, pa.py_buffer(vectors)])
     return _place_in_group(raw.dictionary_encode().indices.to_numpy())
-
-
-def _best_columns(
-    queries: np.ndarray,
-    catalog: np.ndarray,
-    struck_rows: np.ndarray,
-    struck_columns: np.ndarray,
-    search: Search,
-):
-    """Yield each query's best catalog rows and their scores.
-
-    A fast single-precision product screens out the entries that provably can't win. The rest
-    are scored in double precision in a fixed order of operations, so equal vectors tie exactly,
-    in whichever tiles they lie.
-    """
-    if search.cosine:
-        queries, catalog = unit_rows(queries), unit_rows(catalog)
-    screen = _Screen(catalog, search.k)
-    earlier_copies = _earlier_copies(catalog)
-    n_struck = np.bincount(struck_rows, minlength=len(queries))
-    step = int(np.clip(SCREEN_SIZE // len(catalog), 1, 256))
-    for start in range(0, len(queries), step):
-        batch = queries[start : start + step]
-        cells = slice(*np.searchsorted(struck_rows, [start, start + step]))
-        possible = screen.may_win(batch, struck_rows[cells] - start, struck_columns[cells])
-        for query, flags, spare in zip(batch, possible, n_struck[start:]):
-            columns = np.flatnonzero(flags)
-            # Among entries that are sure to tie, only the first can make the list.
-            if query.any():
-                columns = columns[earlier_copies[columns] < search.k + spare]
-            else:
-                columns = columns[: search.k]
-            scores = np.einsum("ij,j->i", catalog[columns], query)
-            if search.cosine:
-                scores = -np.round(np.maximum(1 - scores, 0), DISTANCE_DECIMALS)
-            best = np.argsort(-scores, kind="stable")[: search.k]
-            yield columns[best], scores[best]
-
-
-class _Screen:
-    """Single-precision bounds on the dot products of a catalog with unit-length queries."""
-
-    def __init__(self, catalog: np.ndarray, k: int):
-        precision = np.finfo(np.float32)
-        lengths = np.linalg.norm(catalog, axis=1)
-        scale = lengths.max() or 1.0
-        error = (catalog.shape[1] + 4) * (precision.eps * lengths / scale + precision.tiny)
-        # The extra column adds each entry's greatest error, which makes products upper bounds.
-        self.matrix = np.column_stack([catalog / scale, error]).astype(np.float32)
-        self.k = k
-        self.depth = max(1, len(catalog) // max(4 * k, 256))
-        self.width = len(catalog) // self.depth
-        self.slack = 2 * self._group_maxima(error[None])[0].astype(np.float32)
-
-    def _group_maxima(self, values: np.ndarray) -> np.ndarray:
-        return values[:, : self.depth * self.width].reshape(-1, self.depth, self.width).max(axis=1)
-
-    def may_win(self, queries: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """Flags per query and entry. The cells given by ``rows`` and ``columns`` can't win."""
-        padded = np.column_stack([unit_rows(queries), np.ones(len(queries))]).astype(np.float32)
-        upper = padded @ self.matrix.T
-        upper[rows, columns] = -np.inf
-        if self.width <= self.k:
-            return upper > -np.inf
-        # The k-th best of the groups' maxima is a cheap lower bound on the k-th best score.
-        lower = np.partition(self._group_maxima(upper) - self.slack, -self.k, axis=1)[:, -self.k]
-        return upper >= np.maximum(lower, np.finfo(np.float32).min)[:, None]

@@ -7,6 +7,7 @@ before it returns anything.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -20,7 +21,7 @@ from earshot.session import task_count
 BLOCK_SIZE = 131_072
 RESULTS_PER_TILE = 4_000_000
 QUERIES_PER_TILE = 65_536
-FEWEST_QUERIES_PER_TILE = 100
+FEWEST_QUERIES_PER_TILE = 400
 MOST_PARTITIONS = 200_000
 
 
@@ -50,6 +51,12 @@ def map_tiles(
     return tiles.applyInArrow(lambda ours, theirs: function(ours, theirs).cast(declared), struct)
 
 
+def lane_size(spark: SparkSession, n_visits: int, per_query: int) -> int:
+    """How many queries a tile should get, if queries visit tiles ``n_visits`` times in all."""
+    most = min(QUERIES_PER_TILE, max(1, RESULTS_PER_TILE // per_query))
+    return max(1, ceil(n_visits / task_count(spark, n_visits, FEWEST_QUERIES_PER_TILE, most)))
+
+
 @dataclass(frozen=True)
 class Grid:
     """Lanes by blocks, with tiles numbered from ``first``. The sizes may be columns."""
@@ -63,9 +70,8 @@ class Grid:
         cls, spark: SparkSession, n_queries: int, n_catalog: int, per_query: int, block_size: int
     ) -> "Grid":
         """A grid whose tiles fit in a task, if each query brings or gets ``per_query`` values."""
-        blocks = task_count(spark, n_catalog, block_size, block_size)
-        most = min(QUERIES_PER_TILE, max(1, RESULTS_PER_TILE // per_query))
-        return cls(task_count(spark, n_queries, FEWEST_QUERIES_PER_TILE * blocks, most), blocks)
+        blocks = max(1, ceil(n_catalog / block_size))
+        return cls(max(1, ceil(n_queries / lane_size(spark, n_queries * blocks, per_query))), blocks)
 
     @property
     def n_tiles(self) -> int:

@@ -71,10 +71,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
     """How many tasks should share ``amount`` units of work.
 
-    No task gets more than ``most`` units. Every core is used if each can get ``least``.
+    No task gets more than ``most`` units. If each can get ``least``, they fill whole waves of cores.
     """
-    worthwhile = min(spark.sparkContext.defaultParallelism, amount // least)
-    return max(1, worthwhile, math.ceil(amount / most))
+    cores, needed = spark.sparkContext.defaultParallelism, max(1, math.ceil(amount / most))
+    return max(needed, min(cores * math.ceil(needed / cores), amount // least))
 
 
 def run_together(

@@ -106,7 +106,8 @@ def test_list_hits(data, awkward, run_in_pieces):
 
 def test_fold_in(data, awkward, run_in_pieces):
     model = data.table("user_codes"), data.vectors("track"), 100
-    assert_folded_in(run_in_pieces(lambda events, out: serving.fold_in_arrivals(events, *model, out)), awkward)
+    result = run_in_pieces(lambda events, out: serving.fold_in_arrivals(events, *model, out))
+    assert_folded_in(result, awkward)
 
 
 def test_fold_in_from_a_single_file(spark, typical):
