@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from earshot.functions.hashing import bucket_of
 from earshot.functions.lists import or_empty, ordered_list
 from earshot.operators.plays import has_ids, pair_plays, total_plays
 from earshot.operators.ranking import number_rows, top_k_per_group, top_n
@@ -106,38 +107,42 @@ def first_unheard(
     ``depth`` is the chart position of the last one, from 1. With ``by``, each user reads the
     chart of their own group.
 
-    The chart is cut into pages of ``2k`` tracks. A page fills a list unless the user has heard
-    over half of it, so a user reads one page more than they have such crowded pages: one, for
-    nearly everybody. Histories are grouped by page too, so no group grows with a history.
+    Chart and histories are cut into pages of ``2k`` places, so no group grows with either. Nearly
+    every list lies within the first page, which is therefore copied once per core.
     """
-    size = 2 * k
+    size, n_copies = 2 * k, users.sparkSession.sparkContext.defaultParallelism
     paged = chart.withColumn("page", F.floor(F.col("place") / size))
-    pages = paged.groupBy(*by, "page").agg(ordered_list("track_id", "place").alias("content"))
     histories = lookup(plays.where(has_ids()), users.select("user_id", *by), "user_id")
-    heard = materialize(
-        lookup(histories, paged, [*by, "track_id"])
-        .groupBy("user_id", "page")
-        .agg(F.collect_set("track_id").alias("heard"))
+    heard = lookup(histories, paged, [*by, "track_id"]).groupBy("user_id", "page")
+    visits = _pages_to_read(users, materialize(heard.agg(F.collect_set("track_id").alias("heard"))), k)
+
+    copies = F.when(F.col("page") == 0, n_copies).otherwise(1)
+    pages = paged.groupBy(*by, "page").agg(ordered_list("track_id", "place").alias("content"))
+    read = lookup(
+        visits.withColumn("copy", bucket_of(copies, "user_id")),
+        pages.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))),
+        [*by, "page", "copy"],
+        "left",
+    ).withColumn("free", F.slice(F.array_except(or_empty("content"), "heard"), 1, F.col("room")))
+    last = F.array_position("content", F.try_element_at("free", F.lit(-1)))
+    return read.groupBy(*users.columns).agg(
+        F.flatten(ordered_list("free", "page")).alias("tracks"),
+        F.max(F.col("page") * size + last).alias("depth"),
     )
 
+
+def _pages_to_read(users: DataFrame, heard: DataFrame, k: int) -> DataFrame:
+    """Add each ``page`` that a user's list draws on, what is ``heard`` of it and the ``room`` left.
+
+    A page fills a list unless over half of it is heard, so a user gets no further than their
+    number of such crowded pages.
+    """
     crowded = heard.where(F.size("heard") > k).groupBy("user_id").count()
     to_read = F.explode(F.sequence(F.lit(0), F.coalesce("count", F.lit(0)))).alias("page")
     visits = users.join(crowded, "user_id", "left").select(*users.columns, to_read)
-    visits = visits.join(heard, ["user_id", "page"], "left").withColumn("heard", or_empty("heard"))
-    # A full page that isn't wholly heard yields a track, so k of them are enough.
-    open_pages = visits.where((F.col("page") == 0) | (F.size("heard") < size))
-    needed = top_k_per_group(open_pages, ["user_id"], ["page"], k + 1)
-
-    free = F.slice(F.array_except(or_empty("content"), "heard"), 1, k)
-    read = lookup(spread(needed, "user_id"), pages, [*by, "page"], "left").withColumn("free", free)
-    through = F.sum(F.size("free")).over(Window.partitionBy("user_id").orderBy("page"))
-    room = F.greatest(k - through + F.size("free"), F.lit(0)).cast("int")
-    last = F.array_position("content", F.try_element_at("free", F.lit(-1)))
-    return (
-        read.withColumn("free", F.slice("free", 1, room))
-        .groupBy(*users.columns)
-        .agg(
-            F.flatten(ordered_list("free", "page")).alias("tracks"),
-            F.max(F.col("page") * size + last).alias("depth"),
-        )
-    )
+    visits = lookup(visits, heard, ["user_id", "page"], "left").withColumn("heard", or_empty("heard"))
+    n_free = 2 * k - F.size("heard")
+    # Each page with a free place yields a track, so k of them are enough.
+    first_open = top_k_per_group(visits.where(n_free > 0), ["user_id"], ["page"], k)
+    filled = F.sum(n_free).over(Window.partitionBy("user_id").orderBy("page")) - n_free
+    return spread(first_open, "user_id").withColumn("room", (k - filled).cast("int")).where("room > 0")
