@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot import queries
 from earshot.operators.als import FULL_SETTINGS, TrainingSet, refresh_model
 from earshot.operators.evaluation import mean_average_precision, track_lists
-from earshot.operators.layout import MapSettings
+from earshot.operators.layout import MapSettings, density_grid
 from earshot.operators.plays import split_pairs
 from earshot.operators.popularity import LIST_LENGTH, POOL_SIZE
 from earshot.plans import baselines, maps, merging, preparation, publishing, sampling, training
@@ -40,6 +40,8 @@ OPTIONS = {
     "model": {"required": True, "help": "folder of a saved model"},
     "lists": {"required": True, "help": "Parquet ranked lists by user and recommender"},
     "log": {"required": True, "help": "Parquet play events"},
+    "points": {"required": True, "help": "the points folder of a map"},
+    "bins": {"type": int, "default": 64, "help": "grid cells along each axis"},
     "out": {"required": True, "help": "where to write"},
     "k": {"type": int, "default": LIST_LENGTH, "help": "list length"},
     "pool": {"type": int, "default": POOL_SIZE, "help": "number of most-played tracks to draw from"},
@@ -48,6 +50,7 @@ OPTIONS = {
     "files-per-batch": {"type": int, "help": "most files to read in one batch"},
     "name": {"required": True, "help": "a function of the earshot.queries modules"},
     "data": {"required": True, "help": "folder of tables in the standard layout"},
+    "outputs": {"help": "where a query that writes puts its tables; by default a scratch folder"},
     "save": {"help": "also write the result to this new Parquet folder"},
     "iterations": {"type": int, "default": 3, "help": "number of ALS iterations"},
 }
@@ -74,7 +77,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in map(importlib.import_module, names)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if name[0] != "_" and list(inspect.signature(function).parameters) == ["spark", "folder"]
+        if name[0] != "_" and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
     }
 
 
@@ -207,6 +210,13 @@ def train_and_map(spark: SparkSession, args: Arguments) -> DataFrame:
     return maps.train_and_map(spark, _splits(args), args.genres, args.out, *settings)
 
 
+@command("points bins out")
+def density(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write each genre's share of each grid cell of a map, to plot from."""
+    points = read_table(spark, args.points, schemas.MAP_POINTS)
+    return write_new(density_grid(points, "genre", args.bins), args.out)
+
+
 @command("train log out")
 def merge_log(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge play events into stored play counts."""
@@ -263,14 +273,17 @@ def stream_hits(spark: SparkSession, args: Arguments) -> DataFrame:
     return serving.follow_list_hits(events, lists, args.out, args.interval).finish()
 
 
-@command("name data save")
+@command("name data outputs save")
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on a data folder."""
     known = named_queries()
     if args.name not in known:
         raise ValueError(f"There is no query {args.name}. Choose from: {', '.join(sorted(known))}")
     Dataset(spark, args.data).check()
-    result = known[args.name](spark, args.data)
+    run = known[args.name]
+    if args.outputs and "out" not in inspect.signature(run).parameters:
+        raise ValueError(f"{args.name} writes no tables of its own; use --save for its result")
+    result = run(spark, args.data, args.outputs) if args.outputs else run(spark, args.data)
     return write_new(result, args.save) if args.save else result
 
 

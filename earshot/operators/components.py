@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame, edges_for_one_task: int = EDGES_FOR_O
     long the chains are. ``xxhash64`` of one ``bigint`` is a bijection, so strangers never merge.
     Once few edges are left, one task saves the remaining steps.
     """
-    steps, edges = [], edges.toDF("a", "b")
+    steps, edges = [], materialize(edges.toDF("a", "b"))
     while not steps or edges.count() > edges_for_one_task:
         smaller_hash = F.least(F.xxhash64("a"), F.xxhash64("b")).alias("hash")
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), smaller_hash)

@@ -10,13 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.lists import (
-    average_precision,
-    discounted_gain,
-    list_field,
-    or_empty,
-    positions_of,
-)
+from earshot.functions.lists import average_precision, discounted_gain, list_field, or_empty, positions_of
+from earshot.operators.plays import PAIR, distinct_pairs, restrict_to_users
+from earshot.operators.ranking import ranked_lists
 from earshot.operators.skew import flag_members, lookup
 
 
@@ -26,6 +22,15 @@ def track_lists(submitted: DataFrame) -> DataFrame:
     return submitted.withColumn("tracks", tracks).drop("recommendations")
 
 
+def exclude_heard(lists: DataFrame, plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Strike from each list the tracks that its user has a play row for. The rest close ranks."""
+    keys = [*by, "user_id"]
+    entries = lists.select(*keys, F.posexplode("tracks").alias("rank", "track_id"))
+    unheard = lookup(entries, distinct_pairs(restrict_to_users(plays, lists)), PAIR, "left_anti")
+    shortened = lists.drop("tracks").join(ranked_lists(unheard, *by), keys, "left")
+    return shortened.withColumn("tracks", or_empty("tracks"))
+
+
 def truth_sets(truth: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, user_id, relevant)``: each user's held-out tracks as a sorted array.
 

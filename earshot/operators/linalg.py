@@ -1,6 +1,7 @@
 """Sums and second moments of tables of vectors."""
 
 from collections.abc import Callable, Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,12 @@ def gram_matrix(
     vectors: DataFrame,
     width: int,
     prepare: Callable[[np.ndarray], np.ndarray] | None = None,
-    n_partitions: int | None = None,
+    n_tasks: int | None = None,
 ) -> np.ndarray:
     """``X.T @ X``, where the rows of ``X`` are the ``features`` after ``prepare``.
 
-    Each task sums its own rows. Unless the caller vouches for few ``n_partitions``, the partial
-    sums are reduced on the cluster first, so a bounded number of them is collected.
+    Each task sums its own rows, and a bounded number of partial sums is collected. If a few
+    ``n_tasks`` are enough for the table, that needs no second stage.
     """
 
     def packed(matrix: np.ndarray) -> pa.RecordBatch:
@@ -50,11 +51,13 @@ def gram_matrix(
     def of_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed(added(part.as_py() for batch in batches for part in batch["gram"]))
 
-    sums = vectors.select("features").mapInArrow(of_rows, "gram binary")
-    if n_partitions is None or n_partitions > MOST_PARTIAL_SUMS:
-        cores = vectors.sparkSession.sparkContext.defaultParallelism
-        reducers = min(MOST_PARTIAL_SUMS, int(cores**0.5))
-        sums = sums.repartition(reducers).mapInArrow(of_sums, "gram binary")
+    features = vectors.select("features")
+    if n_tasks and n_tasks <= MOST_PARTIAL_SUMS:
+        sums = features.coalesce(n_tasks).mapInArrow(of_rows, "gram binary")
+    else:
+        reducers = min(MOST_PARTIAL_SUMS, isqrt(vectors.sparkSession.sparkContext.defaultParallelism))
+        sums = features.mapInArrow(of_rows, "gram binary").repartition(reducers)
+        sums = sums.mapInArrow(of_sums, "gram binary")
     return added(row.gram for row in sums.collect())
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from earshot.functions.hashing import bucket_of
 from earshot.functions.lists import or_empty, ordered_list
-from earshot.operators.plays import has_ids, pair_plays, total_plays
+from earshot.operators.plays import has_ids, listeners, pair_plays, total_plays
 from earshot.operators.ranking import number_rows, top_k_per_group, top_n
-from earshot.operators.skew import lookup, spread
+from earshot.operators.skew import flag_members, lookup, spread
 from earshot.session import materialize
 
 LIST_LENGTH = 500
@@ -38,10 +38,9 @@ def top_tracks(scores: DataFrame, n: int) -> DataFrame:
     return top_n(scores, "score", "track_id", n)
 
 
-def stored_pool(scores: DataFrame, size: int) -> DataFrame:
-    """``top_tracks``, computed once, with ``tie_rank``: the best rank among tracks of equal score."""
-    tie_rank = F.min("rank").over(Window.partitionBy("score"))
-    return materialize(top_tracks(scores, size).withColumn("tie_rank", tie_rank))
+def with_tie_rank(pool: DataFrame) -> DataFrame:
+    """Add ``tie_rank``: the best rank among the pool tracks of equal score."""
+    return pool.withColumn("tie_rank", F.min("rank").over(Window.partitionBy("score")))
 
 
 def pool_array(pool: DataFrame, column: str) -> Column:
@@ -80,7 +79,7 @@ def recommend_popular_unseen(
     With ``keep_ties``, tracks of equal score share a rank, and ties at the cut make a list longer
     than ``k``. A user who has heard most of the pool gets a shorter one.
     """
-    pool = stored_pool(track_scores(plays), pool_size)
+    pool = materialize(with_tie_rank(top_tracks(track_scores(plays), pool_size)))
     heard = heard_in_pool(plays, pool, "rank").join(users, "user_id", "left_semi")
     histories = spread(users.join(heard, "user_id", "left"), "user_id")
     unheard = F.explode(F.array_except(pool_array(pool, "rank"), or_empty("heard")))
@@ -89,6 +88,33 @@ def recommend_popular_unseen(
     return entries.select("user_id", "track_id", "score", rank).where(F.col("rank") <= k)
 
 
+def locate_in_unseen_lists(
+    held_out: DataFrame, plays: DataFrame, k: int, pool_size: int, keep_ties: bool = True
+) -> DataFrame:
+    """The distinct held-out pairs, each with its ``position`` in ``recommend_popular_unseen``'s list.
+
+    No list is built: a position is a pool rank less the heard tracks above it. Users and tracks
+    that ``plays`` lacks merge into a null id, and users whose list would be empty drop out.
+    """
+    scores = materialize(track_scores(plays))
+    pool = with_tie_rank(top_tracks(scores, pool_size))
+    heard = heard_in_pool(plays, pool, "rank").join(listeners(held_out), "user_id", "left_semi")
+    rows = flag_members(with_pool_rank(held_out, pool), scores.select("track_id"), "known")
+    rows = lookup(rows, heard, "user_id", "left")
+
+    has_list = F.size(or_empty("heard")) < pool.agg(F.count("*")).scalar()
+    is_candidate = F.col("rank").isNotNull() & ~F.array_contains(or_empty("heard"), F.col("rank"))
+    makes_the_cut = among_unheard("tie_rank" if keep_ties else "rank") <= k
+    located = rows.where(has_list).withColumns(
+        {
+            "user_id": F.when(F.col("heard").isNotNull(), F.col("user_id")),
+            "track_id": F.when(F.col("known"), F.col("track_id")),
+            "position": F.when(is_candidate & makes_the_cut, among_unheard("rank")),
+        }
+    )
+    return located.select(*held_out.columns, "position").distinct()
+
+
 def full_chart(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, track_id, place)``: all tracks of each group, numbered from 0 in pool order."""
     numbered = number_rows(scores, [*by, F.desc("score"), "track_id"], "place")

@@ -53,4 +53,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every core for a step that makes much more of each row than Spark can foresee."""
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    wanted = max(configured, 2 * spark.sparkContext.defaultParallelism)
+    # Spark drops a repartition that repeats its default one, and may then merge those partitions.
+    return rows.repartition(wanted - (wanted == configured), *keys)

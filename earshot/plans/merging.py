@@ -46,9 +46,7 @@ class PlayCountStore:
         stored = write_overwrite(recorded, f"{self.path}/events/merge={version}")
         if stored.isEmpty():
             return
-        plays = stored.groupBy(PAIR).agg(
-            F.count("*").alias("play_count"), F.max("played_at").alias("last_played_at")
-        )
+        plays = stored.selectExpr(*PAIR, "1L AS play_count", "played_at AS last_played_at")
         totals = [F.sum("play_count").alias("play_count"), F.max("last_played_at").alias("last_played_at")]
         self.counts.accumulate(plays, totals, version)
 
@@ -65,7 +63,7 @@ class PlayCountStore:
         return merged.where((F.col("merge") < version) & F.col("received_at").between(first, last))
 
 
-def merge_log(plays: DataFrame, log: DataFrame, out: str, days_per_batch: int = 10) -> DataFrame:
+def merge_log(plays: DataFrame, log: DataFrame, out: str, days_per_batch: int = 14) -> DataFrame:
     """Merge a play log into the counts at ``out``, one span of receipt times after another.
 
     A new store starts from ``plays``. Running this again, on the same or a longer log, counts
@@ -74,8 +72,7 @@ def merge_log(plays: DataFrame, log: DataFrame, out: str, days_per_batch: int =
     store = PlayCountStore(log.sparkSession, out)
     store.start_from(plays)
     span = days_per_batch * SECONDS_PER_DAY
-    first = log.agg(F.min(F.unix_seconds("received_at"))).scalar()
-    starts = log.select(first + F.floor((F.unix_seconds("received_at") - first) / span) * span).distinct()
+    starts = log.select(F.floor(F.unix_seconds("received_at") / span) * span).distinct()
     for (start,) in sorted(starts.collect()):
         since, until = (F.timestamp_seconds(F.lit(moment)) for moment in (start, start + span))
         store.merge(log.where((F.col("received_at") >= since) & (F.col("received_at") < until)))

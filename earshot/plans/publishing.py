@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators.plays import split_pairs, listeners
+from earshot.operators.plays import listeners, split_pairs
 from earshot.operators.recommend import recommend_with_fallback
 from earshot.sources.models import FactorModel
 from earshot.sources.readers import SplitPaths

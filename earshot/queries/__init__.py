@@ -1,7 +1,7 @@
 """Ready-made queries over a data folder in the standard layout (see ``sources.dataset``).
 
 Each is a function of ``(spark, folder)`` that runs a job or an operator with the usual settings.
-What it writes goes to a new folder under ``spark.checkpoint.dir``; to choose the destination,
-call the job itself. Where SQL can state the result, a DuckDB statement stands beside the query as
-its specification, and the tests compare the two.
+Those that write take the destination as ``out``, and otherwise use a new folder under
+``spark.checkpoint.dir``. Where SQL can state the result, a DuckDB statement stands beside the query
+as its specification, and the tests compare the two.
 """

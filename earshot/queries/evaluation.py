@@ -56,6 +56,19 @@ SELECT recommender, user_id, tracks, list(track_id ORDER BY track_id) AS relevan
 FROM lists JOIN held USING (user_id) WHERE split_name = 'test' GROUP BY ALL"""
 
 
+def unheard_submitted_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove heard tracks from the submitted lists, so that all can be scored under one rule."""
+    data = Dataset(spark, folder)
+    return evaluation.exclude_heard(_lists(data), data.plays("train"), ["recommender"])
+
+
+UNHEARD_LISTS_SQL = f"""
+WITH {sql.TRAIN}, {sql.LISTS},
+histories AS (SELECT user_id, list(track_id) AS heard FROM train GROUP BY user_id)
+SELECT recommender, user_id, [t FOR t IN tracks IF list_contains(heard, t) IS NOT true] AS tracks
+FROM lists LEFT JOIN histories USING (user_id)"""
+
+
 def running_list_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     """Rank each list's entries by rating, with what the list would hold if cut at each rating."""
     lists = Dataset(spark, folder).table("submitted_lists")

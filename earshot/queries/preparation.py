@@ -16,10 +16,10 @@ from earshot.sources.schemas import SIDES
 from earshot.sources.sinks import write_new
 
 
-def ingest_play_splits(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_play_splits(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the usable play rows, quarantine the others, and count both by split and status."""
     splits = Dataset(spark, folder).split_paths()
-    return preparation.ingest_splits(spark, splits, scratch_path(spark, "ingested"))
+    return preparation.ingest_splits(spark, splits, out or scratch_path(spark, "ingested"))
 
 
 INGESTED_COUNTS_SQL = f"""
@@ -32,35 +32,35 @@ SELECT split_name,
 FROM split_rows GROUP BY ALL"""
 
 
-def partition_plays_by_pair(spark: SparkSession, folder: str) -> DataFrame:
+def partition_plays_by_pair(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the training rows as 32 balanced parts that keep each user-track pair together."""
     parts = partition_by_pair(Dataset(spark, folder).plays("train").select(PLAY_COLUMNS), 32)
-    return write_new(parts, scratch_path(spark, "parts"), ["part_no"])
+    return write_new(parts, out or scratch_path(spark, "parts"), ["part_no"])
 
 
-def fit_user_index(spark: SparkSession, folder: str) -> DataFrame:
+def fit_user_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the dictionary that numbers the training users, most frequent first."""
     index = indexing.fit_index(Dataset(spark, folder).plays("train"), "user_id")
     named = index.select("user_id", F.col("id").alias("user_idx"), "n_rows")
-    return write_new(named, scratch_path(spark, "user-index"))
+    return write_new(named, out or scratch_path(spark, "user-index"))
 
 
 USER_INDEX_SQL = f"WITH {sql.INDEXES} SELECT user_id, user_idx, n_rows FROM user_index"
 
 
-def build_track_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def build_track_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write every training track with its number, row count and total plays."""
     catalog = indexing.track_catalog(Dataset(spark, folder).plays("train"))
-    return write_new(catalog, scratch_path(spark, "catalog"))
+    return write_new(catalog, out or scratch_path(spark, "catalog"))
 
 
 TRACK_CATALOG_SQL = f"WITH {sql.INDEXES} SELECT * FROM track_index"
 
 
-def encode_play_splits(spark: SparkSession, folder: str) -> DataFrame:
+def encode_play_splits(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write all splits under the training dictionaries, with unknown ids in one extra bucket."""
     splits = Dataset(spark, folder).split_paths()
-    return preparation.encode_splits(spark, splits, scratch_path(spark, "encoded"))
+    return preparation.encode_splits(spark, splits, out or scratch_path(spark, "encoded"))
 
 
 ENCODED_SPLITS_SQL = f"""
@@ -71,9 +71,9 @@ SELECT split_name, user_id, track_id, play_count,
 FROM split_rows LEFT JOIN user_index USING (user_id) LEFT JOIN track_index USING (track_id)"""
 
 
-def extend_model_dictionaries(spark: SparkSession, folder: str) -> DataFrame:
+def extend_model_dictionaries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Add new users and tracks to stored copies of the model's dictionaries, renumbering nothing."""
-    data, out = Dataset(spark, folder), scratch_path(spark, "dictionaries")
+    data, out = Dataset(spark, folder), out or scratch_path(spark, "dictionaries")
 
     def extended(side: str) -> DataFrame:
         saved = data.table(f"{side}_codes")
@@ -114,10 +114,10 @@ FROM track_codes saved FULL JOIN track_index fresh ON saved.track_id = fresh.tra
 LEFT JOIN track_codes other ON other.id = track_idx"""
 
 
-def merge_log_into_counts(spark: SparkSession, folder: str) -> DataFrame:
+def merge_log_into_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the training counts and upsert the play log into them, batch by batch."""
-    data = Dataset(spark, folder)
-    return merging.merge_log(data.plays("train"), data.table("play_log"), scratch_path(spark, "counts"))
+    data, out = Dataset(spark, folder), out or scratch_path(spark, "counts")
+    return merging.merge_log(data.plays("train"), data.table("play_log"), out)
 
 
 MERGED_COUNTS_SQL = f"""

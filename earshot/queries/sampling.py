@@ -16,14 +16,14 @@ from earshot.sources.sinks import write_overwrite
 USUAL = SampleSettings()
 
 
-def sampling_job(spark: SparkSession, folder: str) -> DataFrame:
+def sampling_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write all development samples of the three splits and report their sizes."""
-    return write_samples(spark, Dataset(spark, folder).split_paths(), scratch_path(spark, "samples"))
+    return write_samples(spark, Dataset(spark, folder).split_paths(), out or scratch_path(spark, "samples"))
 
 
-def sample_holdout_rows(spark: SparkSession, folder: str) -> DataFrame:
+def sample_holdout_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write a repeatable 1% row sample of each holdout."""
-    holdouts, out = Dataset(spark, folder).holdouts(), scratch_path(spark, "holdout-samples")
+    holdouts, out = Dataset(spark, folder).holdouts(), out or scratch_path(spark, "holdout-samples")
     writes = [
         partial(keep_row_sample, rows, f"{out}/{name}", USUAL.holdout_fraction, USUAL.holdout_seed)
         for name, rows in holdouts.items()
@@ -31,20 +31,20 @@ def sample_holdout_rows(spark: SparkSession, folder: str) -> DataFrame:
     return stack(dict(zip(holdouts, run_together(spark, writes))))
 
 
-def sample_train_ladder(spark: SparkSession, folder: str) -> DataFrame:
+def sample_train_ladder(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write six nested training samples as one table, in which ``tier <= f`` reads sample ``f``."""
     train = Dataset(spark, folder).plays("train")
     ladder = sample_ladder(train, USUAL.train_fractions, USUAL.train_seed)
-    return write_overwrite(ladder, scratch_path(spark, "ladder"), ["tier"])
+    return write_overwrite(ladder, out or scratch_path(spark, "ladder"), ["tier"])
 
 
-def downsample_train_by_user(spark: SparkSession, folder: str) -> DataFrame:
+def downsample_train_by_user(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the whole histories of every validation user and of exactly a tenth of the others."""
     data = Dataset(spark, folder)
     sample = downsample_users(
         data.plays("train"), data.plays("validation"), USUAL.user_fraction, USUAL.train_seed
     )
-    return write_overwrite(sample, scratch_path(spark, "user-sample"))
+    return write_overwrite(sample, out or scratch_path(spark, "user-sample"))
 
 
 def restrict_train_to_validation_users(spark: SparkSession, folder: str) -> DataFrame:

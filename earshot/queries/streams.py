@@ -14,10 +14,10 @@ def _stream(data: Dataset, table: str = "play_log") -> DataFrame:
     return read_file_stream(data.spark, data.path(table), TABLES[table])
 
 
-def stream_play_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_play_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Turn the stream of single plays into running play counts per user and track."""
     events = _stream(Dataset(spark, folder))
-    return charts.count_plays(events, scratch_path(spark, "play-counts")).finish()
+    return charts.count_plays(events, out or scratch_path(spark, "play-counts")).finish()
 
 
 EVENT_COUNTS_SQL = f"""
@@ -27,20 +27,20 @@ SELECT user_id, track_id, count(*) AS play_count,
 FROM plays GROUP BY ALL"""
 
 
-def stream_top_tracks(spark: SparkSession, folder: str) -> DataFrame:
+def stream_top_tracks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Keep the popularity baseline's top 500 current as files of play counts arrive."""
     plays = _stream(Dataset(spark, folder), "plays_train")
-    return charts.track_top_list(plays, scratch_path(spark, "top-tracks")).finish()
+    return charts.track_top_list(plays, out or scratch_path(spark, "top-tracks")).finish()
 
 
 TOP_LIST_SQL = f"""
 WITH {sql.TRAIN} SELECT track_id, score, place::INT AS rank FROM chart WHERE place <= 500"""
 
 
-def stream_daily_chart(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_chart(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Chart each day's 20 most-played tracks by time of play, setting very late events aside."""
     events = _stream(Dataset(spark, folder))
-    return charts.chart_days(events, scratch_path(spark, "daily-chart")).finish()
+    return charts.chart_days(events, out or scratch_path(spark, "daily-chart")).finish()
 
 
 DAILY_CHART_SQL = f"""
@@ -52,11 +52,11 @@ FROM (SELECT make_timestamp(epoch_us(played_at))::DATE AS play_date, track_id,
 QUALIFY rank <= 20"""
 
 
-def stream_encode_plays(spark: SparkSession, folder: str) -> DataFrame:
+def stream_encode_plays(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Encode arriving plays with the saved model's dictionaries and flag those it can't use."""
     data = Dataset(spark, folder)
     codes = data.table("user_codes"), data.table("track_codes")
-    return serving.encode_events(_stream(data), *codes, scratch_path(spark, "encoded")).finish()
+    return serving.encode_events(_stream(data), *codes, out or scratch_path(spark, "encoded")).finish()
 
 
 ENCODED_EVENTS_SQL = """
@@ -67,16 +67,16 @@ SELECT DISTINCT event_id,
 FROM play_log LEFT JOIN user_codes u USING (user_id) LEFT JOIN track_codes t USING (track_id)"""
 
 
-def stream_fold_in_users(spark: SparkSession, folder: str) -> DataFrame:
+def stream_fold_in_users(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Give users that the saved model lacks a vector as their plays arrive, and keep it current."""
-    data, out = Dataset(spark, folder), scratch_path(spark, "folded-in")
+    data, out = Dataset(spark, folder), out or scratch_path(spark, "folded-in")
     known, tracks = data.table("user_codes"), data.vectors("track")
     return serving.fold_in_arrivals(_stream(data), known, tracks, SAVED_RANK, out).finish()
 
 
-def stream_unseen_popular_lists(spark: SparkSession, folder: str) -> DataFrame:
+def stream_unseen_popular_lists(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Keep each active user's list of unheard popular tracks current as they play them."""
-    data, out = Dataset(spark, folder), scratch_path(spark, "unseen-lists")
+    data, out = Dataset(spark, folder), out or scratch_path(spark, "unseen-lists")
     return serving.refresh_unseen_lists(_stream(data), data.plays("train"), out).finish()
 
 
@@ -92,11 +92,11 @@ SELECT user_id, coalesce(tracks[:500], []) AS tracks, coalesce(len(tracks), 0)::
 FROM users LEFT JOIN unheard USING (user_id)"""
 
 
-def stream_list_hits(spark: SparkSession, folder: str) -> DataFrame:
+def stream_list_hits(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Follow, day by day, how often users really play what each recommender listed for them."""
     data = Dataset(spark, folder)
     lists = track_lists(data.table("submitted_lists"))
-    return serving.follow_list_hits(_stream(data), lists, scratch_path(spark, "list-hits")).finish()
+    return serving.follow_list_hits(_stream(data), lists, out or scratch_path(spark, "list-hits")).finish()
 
 
 DAILY_LIST_HITS_SQL = f"""

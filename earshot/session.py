@@ -8,6 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 from urllib.parse import urlparse
 
@@ -68,6 +69,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` independent tables side by side."""
+    return run_together(frames[0].sparkSession, [partial(materialize, frame) for frame in frames])
+
+
 def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
     """How many tasks should share ``amount`` units of work.
 

@@ -1,8 +1,9 @@
 """Listings and small JSON files, on whichever file system Spark reaches a path through."""
 
 import json
+from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -33,6 +34,13 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} exists already")
 
 
+def reads_from(frame: DataFrame, folder: str) -> bool:
+    """Whether computing a table would read files under a folder."""
+    system, location = _locate(frame.sparkSession, folder)
+    prefix = f"{system.makeQualified(location).toUri().getRawPath()}/"
+    return system.exists(location) and any(urlparse(f).path.startswith(prefix) for f in frame.inputFiles())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
     system, location = _locate(spark, folder)

@@ -63,6 +63,8 @@ def save_model(model: FactorModel, path: str, overwrite: bool = False) -> Factor
     spark = model.user_factors.sparkSession
     if not overwrite:
         files.require_absent(spark, path)
+    elif any(files.reads_from(getattr(model, name), path) for name in TABLES):
+        raise ValueError(f"The model is read from {path}, so it can't overwrite that folder")
     # Withdraw the old metadata first: a stopped overwrite must not load as a mix of two models.
     files.write_json(spark, f"{path}/{METADATA}", {"complete": False})
     writes = [partial(write_overwrite, getattr(model, name), f"{path}/{name}") for name in TABLES]

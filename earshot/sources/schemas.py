@@ -10,6 +10,7 @@ GENRE_LINES = "line_no bigint, raw_line string"
 GENRE_TAGS = "track_id string, genre string"
 FACTORS = "id bigint, features array<float>"
 CODES = {"user": "id bigint, user_id string", "track": "id bigint, track_id string"}
+MAP_POINTS = "genre string, x double, y double"
 SUBMITTED_LISTS = (
     "user_id string, recommender string, "
     "recommendations array<struct<track_id: string, rating: float>>"

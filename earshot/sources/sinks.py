@@ -1,5 +1,6 @@
 """Parquet sinks. Each returns the table as stored, so later steps don't compute it again."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from earshot.sources import files
 
 # The marker tells a finished folder from a half-written one, so no cluster setting may drop it.
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# What Spark puts in a table's folder: markers, work folders, data files and partitions.
+TABLE_ENTRY = re.compile(r"[_.].*|part-.*\.parquet|\w+=.*")
 
 
 def _write(frame: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> DataFrame:
@@ -23,7 +26,9 @@ def write_new(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def write_overwrite(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table in place of an earlier one."""
+    """Write a table in place of an earlier one. A path that holds anything else is refused."""
+    if not all(map(TABLE_ENTRY.fullmatch, files.list_names(frame.sparkSession, path))):
+        raise FileExistsError(f"{path} holds files that don't belong to a Parquet table")
     return _write(frame, path, "overwrite", partition_by)
 
 

@@ -23,12 +23,14 @@ def arguments(spark, tiny, tmp_path_factory):
     """A value for each option that some job requires, and settings that keep the jobs short."""
     data, folder = Dataset(spark, tiny), tmp_path_factory.mktemp("cli")
     save_model(data.model(), f"{folder}/model")
+    spark.sql("SELECT 'Pop' AS genre, 1D AS x, 2D AS y").write.parquet(f"{folder}/points")
     (folder / "grid.json").write_text(json.dumps({"only": {"rank": 2, "iterations": 1, "alpha": 5}}))
     paths = {split: data.path(f"plays_{split}") for split in ("train", "validation", "test")} | {
         "genres": data.path("genre_lines"),
         "lists": data.path("submitted_lists"),
         "log": data.path("play_log"),
         "model": folder / "model",
+        "points": folder / "points",
         "grid": folder / "grid.json",
         "data": tiny,
     }
@@ -62,6 +64,15 @@ def test_the_report_is_printed_and_columns_can_be_renamed(spark, tmp_path, capsy
     assert "|test|1|1.0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_query_writes_where_it_is_told(spark, tiny, tmp_path):
+    line = ["query", "--data", tiny, "--outputs", str(tmp_path / "index"), "--name"]
+    cli.main([*line, "fit_user_index"])
+    with pytest.raises(SystemExit, match="exists already"):
+        cli.main([*line, "fit_user_index"])
+    with pytest.raises(SystemExit, match="writes no tables"):
+        cli.main([*line, "top_tracks"])
+
+
 def test_an_unknown_query_is_answered_with_the_known_ones(spark, tiny):
     with pytest.raises(SystemExit, match="no query nothing.*track_map_job"):
         cli.main(["query", "--name", "nothing", "--data", tiny])

@@ -52,6 +52,14 @@ def test_write_modes(spark, tmp_path):
     assert rows_of(sinks.write_overwrite(second, path)) == [(5,)]
 
 
+def test_only_tables_are_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            sinks.write_overwrite(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_half_written_folder_is_written_again(spark, tmp_path):
     path = str(tmp_path / "out")
     spark.range(1).write.option(sinks.SUCCESS_MARKER_OPTION, "false").parquet(path)
@@ -68,6 +76,8 @@ def test_a_saved_model_loads_unchanged(spark, awkward, tmp_path):
     assert spark.read.parquet(f"{path}/track_factors").columns == ["id", "features"]
     with pytest.raises(FileExistsError):
         models.save_model(model, path)
+    with pytest.raises(ValueError, match="can't overwrite"):
+        models.save_model(loaded, path, overwrite=True)
 
 
 def test_an_incomplete_model_is_rejected(spark, awkward, tmp_path, monkeypatch):
