@@ -14,19 +14,13 @@ from earshot.functions.matrices import from_matrix, row_dots, to_matrix
 
 def is_sound(vector: Column | str, rank: int) -> Column:
     """Whether a vector has exactly ``rank`` finite values."""
-    # array_contains is null, not false, for an array with a null element and no match.
-    sound = (
-        (F.size(vector) == rank)
-        & ~F.array_contains(vector, F.lit(math.nan).cast("float"))
-        & (F.array_min(vector) > -math.inf)
-        & (F.array_max(vector) < math.inf)
-    )
-    return F.coalesce(sound, F.lit(False))
+    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
+    return F.coalesce((F.size(vector) == rank) & finite, F.lit(False))
 
 
 def is_zero(vector: Column | str) -> Column:
     """Whether all values of a sound vector are zero."""
-    return (F.array_min(vector) == 0) & (F.array_max(vector) == 0)
+    return F.forall(vector, lambda value: value == 0)
 
 
 def has_direction(vector: Column | str, rank: int) -> Column:

@@ -149,7 +149,9 @@ def first_unheard(
         pages.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))),
         [*by, "page", "copy"],
         "left",
-    ).withColumn("free", F.slice(F.array_except(or_empty("content"), "heard"), 1, F.col("room")))
+    )
+    within_reach = F.slice(or_empty("content"), 1, F.col("room") + F.size("heard"))
+    read = read.withColumn("free", F.slice(F.array_except(within_reach, "heard"), 1, F.col("room")))
     last = F.array_position("content", F.try_element_at("free", F.lit(-1)))
     return read.groupBy(*users.columns).agg(
         F.flatten(ordered_list("free", "page")).alias("tracks"),

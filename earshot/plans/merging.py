@@ -1,6 +1,7 @@
 """Keeping the stored play counts that training reads up to date with the play log."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,11 @@ class PlayCountStore:
     spark: SparkSession
     path: str
 
-    @property
+    @cached_property
     def counts(self) -> VersionedTable:
         """``(user_id, track_id, play_count, last_played_at)``."""
-        return VersionedTable(self.spark, f"{self.path}/counts", COUNTS_SCHEMA, PAIR)
+        combine = {"play_count": F.sum("play_count"), "last_played_at": F.max("last_played_at")}
+        return VersionedTable(self.spark, f"{self.path}/counts", COUNTS_SCHEMA, PAIR, combine)
 
     def start_from(self, plays: DataFrame) -> None:
         """Write the starting counts, unless the store has been started before."""
@@ -35,7 +37,7 @@ class PlayCountStore:
         self.counts.replace(sums.withColumn("last_played_at", F.lit(None).cast("timestamp")), 0)
 
     def merge(self, events: DataFrame) -> None:
-        """Add one play for each event that no earlier merge has counted."""
+        """Add each event that no earlier merge has counted to its pair, which may be a new one."""
         version = self.counts.version() + 1
         if version == 0:
             raise ValueError(f"{self.path} has no starting counts yet")
@@ -44,11 +46,9 @@ class PlayCountStore:
             fresh = fresh.join(self._merged_events(events, version), "event_id", "left_anti")
         recorded = fresh.withColumn("received_at", F.unix_micros("received_at"))
         stored = write_overwrite(recorded, f"{self.path}/events/merge={version}")
-        if stored.isEmpty():
-            return
-        plays = stored.selectExpr(*PAIR, "1L AS play_count", "played_at AS last_played_at")
-        totals = [F.sum("play_count").alias("play_count"), F.max("last_played_at").alias("last_played_at")]
-        self.counts.accumulate(plays, totals, version)
+        if not stored.isEmpty():
+            totals = F.count("*").alias("play_count"), F.max("played_at").alias("last_played_at")
+            self.counts.upsert(stored.groupBy(PAIR).agg(*totals), version)
 
     def _merged_events(self, batch: DataFrame, version: int) -> DataFrame:
         """The earlier events that a batch could repeat.

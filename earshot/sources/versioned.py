@@ -6,7 +6,7 @@ A ``changes`` folder holds only upserted rows, so an upsert costs as much as its
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,6 +24,9 @@ FOLDER_NAME = re.compile(r"(\d{10})-(changes|snapshot)")
 class VersionedTable:
     """A table with one writer and non-null ``keys``.
 
+    An upserted row replaces the stored row of its key. With ``combine``, which gives an aggregate
+    for each other column, it is instead combined with that row, as when counts add up.
+
     After ``compact_every`` upserts the changes are folded into a new snapshot, which bounds the
     work of a reader. Superseded folders are left for readers that may still be using them.
     """
@@ -32,6 +35,7 @@ class VersionedTable:
     path: str
     schema: str
     keys: Sequence[str]
+    combine: Mapping[str, Column] | None = None
     compact_every: int = 16
 
     def version(self) -> int:
@@ -43,17 +47,17 @@ class VersionedTable:
         folders = self._in_force()
         if not folders:
             return small_table(self.spark, [], self.schema)
-        oldest = self._read(*folders[0])
-        if len(folders) == 1:
+        oldest, *later = (self._read(*folder) for folder in folders)
+        if not later:
             return oldest
-        changes = reduce(
-            DataFrame.unionByName,
-            (self._read(*folder).withColumn("_version", F.lit(folder[0])) for folder in folders[1:]),
-        )
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        newest = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        untouched = oldest.join(changes, list(self.keys), "left_anti")
-        return newest.select(oldest.columns).unionByName(untouched)
+        if self.combine:
+            groups = reduce(DataFrame.unionByName, later, oldest).groupBy(*self.keys)
+            return groups.agg(*(total.alias(name) for name, total in self.combine.items()))
+        numbered = (rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(later))
+        changes = reduce(DataFrame.unionByName, numbered)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_order")))
+        newest = changes.withColumn("_age", age).where(F.col("_age") == 1).select(oldest.columns)
+        return newest.unionByName(oldest.join(changes, list(self.keys), "left_anti"))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. A ``version`` that is committed already is skipped."""
@@ -65,11 +69,6 @@ class VersionedTable:
         if len(self._in_force()) > self.compact_every:
             write_overwrite(self.read(), self._folder(self.version(), "snapshot"))
 
-    def accumulate(self, rows: DataFrame, totals: Sequence[Column], version: int | None = None) -> None:
-        """Upsert the aggregates ``totals`` of each key's new rows together with its stored row."""
-        stored = self.read().join(rows, list(self.keys), "left_semi")
-        self.upsert(stored.unionByName(rows).groupBy(*self.keys).agg(*totals), version)
-
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""
         in_force = self._in_force()

@@ -59,14 +59,14 @@ def fold_in_arrivals(
     Each batch adds to the stored ``histories`` and solves only the users that it touches.
     """
     spark = events.sparkSession
-    histories = VersionedTable(spark, f"{out}/histories", HISTORIES_SCHEMA, PAIR)
+    histories = VersionedTable(spark, f"{out}/histories", HISTORIES_SCHEMA, PAIR, {"plays": F.sum("plays")})
     vectors = VersionedTable(spark, f"{out}/vectors", VECTORS_SCHEMA, ["user_id"])
     gram = gram_matrix(track_vectors, rank)
 
     def refresh(rows: DataFrame, batch_id: int) -> None:
         counts = rows.groupBy(PAIR).agg(F.count("*").alias("plays"))
         unknown = lookup(counts, user_codes.select("user_id"), "user_id", "left_anti")
-        histories.accumulate(unknown, [F.sum("plays").alias("plays")], batch_id)
+        histories.upsert(unknown, batch_id)
         solved = fold_in_users(restrict_to_users(histories.read(), rows), track_vectors, gram, objective)
         vectors.upsert(solved.select("user_id", F.col("plays").alias("n_events"), "features"), batch_id)
 
@@ -95,9 +95,10 @@ def refresh_unseen_lists(
 
     def refresh(active: DataFrame, batch_id: int) -> None:
         users = spread(active, "user_id").join(earlier.toDF("user_id", "earlier"), "user_id", "left")
-        left = F.array_except(pool_array(pool, "track_id"), F.concat("heard", or_empty("earlier")))
-        lists = users.select("user_id", left.alias("left")).select(
-            "user_id", F.slice("left", 1, k).alias("tracks"), F.size("left").alias("n_left")
+        heard, everything = F.array_union("heard", or_empty("earlier")), F.col("pool")
+        tracks = F.slice(F.array_except(F.slice(everything, 1, k + F.size(heard)), heard), 1, k)
+        lists = users.withColumn("pool", pool_array(pool, "track_id")).select(
+            "user_id", tracks.alias("tracks"), (F.size(everything) - F.size(heard)).alias("n_left")
         )
         table.upsert(lists, batch_id)
 
@@ -114,24 +115,22 @@ def follow_list_hits(
     ``lists`` is ``(recommender, user_id, tracks)``. Only users with a list count.
     """
     keys = ["recommender", "received_date"]
-    table = VersionedTable(events.sparkSession, f"{out}/daily", HITS_SCHEMA, keys)
     n_events = F.col("n_events")
-    totals = [
-        F.sum(n_events).alias("n_events"),
-        F.sum("n_hits").alias("n_hits"),
-        (F.sum(n_events * F.col("mean_reciprocal_rank")) / F.sum(n_events)).alias("mean_reciprocal_rank"),
-    ]
+    totals = {
+        "n_events": F.sum(n_events),
+        "n_hits": F.sum("n_hits"),
+        "mean_reciprocal_rank": F.sum(n_events * F.col("mean_reciprocal_rank")) / F.sum(n_events),
+    }
+    table = VersionedTable(events.sparkSession, f"{out}/daily", HITS_SCHEMA, keys, totals)
 
     def add(rows: DataFrame, batch_id: int) -> None:
-        day = utc_date("received_at").alias("received_date")
-        counts = rows.groupBy(*PAIR, day).agg(F.count("*").alias("n_events"))
-        hits = first_positions(counts, lists).withColumns(
-            {
-                "n_hits": F.when(F.col("position").isNotNull(), n_events).otherwise(0),
-                "mean_reciprocal_rank": F.coalesce(1 / F.col("position"), F.lit(0.0)),
-            }
+        dated = rows.select(*PAIR, utc_date("received_at").alias("received_date"))
+        days = first_positions(dated, lists).groupBy(keys).agg(
+            F.count("*").alias("n_events"),
+            F.count("position").alias("n_hits"),
+            F.avg(F.coalesce(1 / F.col("position"), F.lit(0.0))).alias("mean_reciprocal_rank"),
         )
-        table.accumulate(hits.groupBy(keys).agg(*totals), totals, batch_id)
+        table.upsert(days, batch_id)
 
     plays = first_deliveries(events.where(has_ids()))
     query = start_query(plays, add, f"{out}/checkpoints/daily", "append", interval)

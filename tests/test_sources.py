@@ -108,8 +108,12 @@ def test_versioned_table_upserts_skips_replays_and_compacts(spark, tmp_path):
         assert rows_of(table.read()) == sorted(expected.items())
     assert table.superseded() == [f"{tmp_path}/{version:010d}-changes" for version in range(4)]
 
-    table.accumulate(small_table(spark, [("a", 1), ("d", 1)], KEYED), [F.sum("n").alias("n")])
-    assert rows_of(table.read()) == [("a", 6), ("b", 3), ("c", 3), ("d", 1)]
+
+def test_versioned_table_combines_each_upsert_once(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), KEYED, ["key"], {"n": F.sum("n")}, compact_every=2)
+    for version in (0, 1, 1, 2, 2, 3):
+        table.upsert(small_table(spark, [("all", 1), (str(version), 1)], KEYED), version)
+    assert rows_of(table.read()) == [("0", 1), ("1", 1), ("2", 1), ("3", 1), ("all", 4)]
 
 
 def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
