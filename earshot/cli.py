@@ -27,7 +27,7 @@ from earshot.sources.models import load_model, save_model
 from earshot.sources.readers import SplitPaths, read_table
 from earshot.sources.sinks import write_new
 from earshot.streaming import charts, serving
-from earshot.streaming.runner import read_file_stream
+from earshot.streaming.runner import StreamOptions, read_file_stream
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
@@ -48,6 +48,7 @@ OPTIONS = {
     "grid": {"help": 'JSON file of named settings, such as {"wide": {"rank": 50}}'},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "files-per-batch": {"type": int, "help": "most files to read in one batch"},
+    "state-partitions": {"type": int, "help": "partitions of the state, fixed at the first start"},
     "name": {"required": True, "help": "a function of the earshot.queries modules"},
     "data": {"required": True, "help": "folder of tables in the standard layout"},
     "outputs": {"help": "where a query that writes puts its tables; by default a scratch folder"},
@@ -55,7 +56,7 @@ OPTIONS = {
     "iterations": {"type": int, "default": 3, "help": "number of ALS iterations"},
 }
 SETTINGS = {"als": FULL_SETTINGS, "map": MapSettings(), "sample": sampling.SampleSettings()}
-STREAM = "out interval files-per-batch"
+STREAM = "out interval files-per-batch state-partitions"
 
 COMMANDS: dict[str, tuple[Command, list[str], dict]] = {}
 
@@ -108,6 +109,10 @@ def _events(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_file_stream(spark, args.log, schemas.PLAY_LOG, args.files_per_batch)
 
 
+def _options(args: Arguments) -> StreamOptions:
+    return StreamOptions(args.interval, args.state_partitions)
+
+
 @command("train validation test out")
 def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Store the usable play rows and quarantine the others."""
@@ -227,20 +232,20 @@ def merge_log(spark: SparkSession, args: Arguments) -> DataFrame:
 @command(f"log {STREAM}")
 def stream_counts(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep running play counts per user and track."""
-    return charts.count_plays(_events(spark, args), args.out, args.interval).finish()
+    return charts.count_plays(_events(spark, args), args.out, _options(args)).finish()
 
 
 @command(f"train k {STREAM}")
 def stream_top(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep the list of most-played tracks current."""
     plays = read_file_stream(spark, args.train, schemas.PLAYS, args.files_per_batch)
-    return charts.track_top_list(plays, args.out, args.k, args.interval).finish()
+    return charts.track_top_list(plays, args.out, args.k, _options(args)).finish()
 
 
 @command(f"log k {STREAM}", k=20)
 def stream_chart(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep each day's chart current."""
-    return charts.chart_days(_events(spark, args), args.out, args.k, interval=args.interval).finish()
+    return charts.chart_days(_events(spark, args), args.out, args.k, options=_options(args)).finish()
 
 
 @command(f"log model {STREAM}")
@@ -248,7 +253,7 @@ def stream_encode(spark: SparkSession, args: Arguments) -> DataFrame:
     """Encode arriving plays with a saved model's dictionaries."""
     model = load_model(spark, args.model)
     codes = model.user_codes, model.track_codes
-    return serving.encode_events(_events(spark, args), *codes, args.out, args.interval).finish()
+    return serving.encode_events(_events(spark, args), *codes, args.out, _options(args)).finish()
 
 
 @command(f"log model {STREAM}")
@@ -256,21 +261,21 @@ def stream_fold_in(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep vectors for the users that a saved model lacks."""
     model = load_model(spark, args.model)
     known = model.user_codes, model.vectors("track"), model.rank
-    return serving.fold_in_arrivals(_events(spark, args), *known, args.out, interval=args.interval).finish()
+    return serving.fold_in_arrivals(_events(spark, args), *known, args.out, options=_options(args)).finish()
 
 
 @command(f"log train k pool {STREAM}")
 def stream_unseen(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep each active user's list of unheard popular tracks current."""
     events, plays = _events(spark, args), _train(spark, args)
-    return serving.refresh_unseen_lists(events, plays, args.out, args.k, args.pool, args.interval).finish()
+    return serving.refresh_unseen_lists(events, plays, args.out, args.k, args.pool, _options(args)).finish()
 
 
 @command(f"log lists {STREAM}")
 def stream_hits(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep daily counts of the plays that each recommender had listed."""
     events, lists = _events(spark, args), _lists(spark, args)
-    return serving.follow_list_hits(events, lists, args.out, args.interval).finish()
+    return serving.follow_list_hits(events, lists, args.out, _options(args)).finish()
 
 
 @command("name data outputs save")

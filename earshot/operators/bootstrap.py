@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from earshot.functions.hashing import bucket_of
 from earshot.functions.lists import ordered_list
-from earshot.operators.skew import lookup, spread
-from earshot.session import materialize
+from earshot.operators.skew import lookup
+from earshot.session import materialize, task_count
 
 USERS_PER_SHARD = 50_000
+FEWEST_USERS_PER_TASK = 5_000
+MOST_USERS_PER_TASK = 2_000_000
 PAIR = ["recommender_a", "recommender_b"]
 
 
@@ -48,9 +50,9 @@ def difference_intervals(
         return pa.array([_shard_means(*row, n_resamples, seed) for row in rows], pa.list_(pa.float64()))
 
     place = F.array_position("shards", F.col("shard")) - 1
-    parts = spread(lookup(values, sizes, PAIR), *PAIR, "shard").select(
-        *PAIR, F.posexplode(resampled("gaps", "sizes", place))
-    )
+    n_tasks = task_count(scores.sparkSession, gaps.count(), FEWEST_USERS_PER_TASK, MOST_USERS_PER_TASK)
+    work = lookup(values, sizes, PAIR).repartition(n_tasks, *PAIR, "shard")
+    parts = work.select(*PAIR, F.posexplode(resampled("gaps", "sizes", place)))
     means = parts.groupBy(*PAIR, "pos").agg(F.sum("col").alias("mean"))
     tail = (1 - confidence) / 2
     bounds = means.groupBy(PAIR).agg(

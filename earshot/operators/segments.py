@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.vectors import on_matrices
-from earshot.operators.skew import spread
-from earshot.session import materialize
+from earshot.session import materialize, task_count
+
+FEWEST_POINTS_PER_TASK = 2_500
+MOST_POINTS_PER_TASK = 200_000
 
 
 def taste_segments(
@@ -22,7 +24,8 @@ def taste_segments(
     and the segments ``(segment, n_members, mean)``.
     """
     # k-means draws its start by position, so the layout is fixed for reruns to agree.
-    ordered = spread(points, key).sortWithinPartitions(key)
+    n_tasks = task_count(points.sparkSession, points.count(), FEWEST_POINTS_PER_TASK, MOST_POINTS_PER_TASK)
+    ordered = points.repartition(n_tasks, F.xxhash64(key)).sortWithinPartitions(key)
     raw = ordered.select(key, array_to_vector("features").alias("raw"))
     unit = materialize(Normalizer(inputCol="raw", outputCol="features").transform(raw).drop("raw"))
     # MLlib fails unless there are two different points.

@@ -37,15 +37,15 @@ def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
-def split_hot_groups(rows: DataFrame, key: str, spread_by: str, limit: int) -> DataFrame:
-    """Add a ``shard`` number that cuts each key's rows into groups of about ``limit`` at most.
+def split_hot_groups(rows: DataFrame, key: str, spread_by: str, limit: int, shard_size: int) -> DataFrame:
+    """Add a ``shard`` number that cuts keys with over ``limit`` rows into groups of about ``shard_size``.
 
     ``hot_size`` is the number of rows of a key that was cut, and 0 for the others. ``spread_by``
     must differ among a key's rows.
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias("hot_size"))
     sized = lookup(rows, sizes.where(F.col("hot_size") > limit), key, "left")
-    shard = bucket_of(F.ceil(F.col("hot_size") / limit), spread_by)
+    shard = bucket_of(F.ceil(F.col("hot_size") / shard_size), spread_by)
     return sized.withColumn("shard", shard).fillna(0, ["hot_size", "shard"])
 
 

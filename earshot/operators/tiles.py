@@ -34,7 +34,8 @@ def by_tile(rows: DataFrame, n_tiles: int) -> GroupedData:
     rows = rows.toDF(*rows.columns)
     if n_tiles > MOST_PARTITIONS:
         return rows.repartition(MOST_PARTITIONS, "tile").groupBy("tile")
-    return rows.repartitionById(n_tiles, "tile").groupBy("tile")
+    # Spark would shuffle a single partition again before a cogroup; an empty second one costs nothing.
+    return rows.repartitionById(max(n_tiles, 2), "tile").groupBy("tile")
 
 
 def map_tiles(

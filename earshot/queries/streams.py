@@ -4,20 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators.evaluation import track_lists
 from earshot.queries import sql
-from earshot.session import scratch_path
+from earshot.session import scratch_path, task_count
 from earshot.sources.dataset import SAVED_RANK, TABLES, Dataset
 from earshot.streaming import charts, serving
-from earshot.streaming.runner import read_file_stream
+from earshot.streaming.runner import StreamOptions, read_file_stream
+
+BYTES_PER_PARTITION = 512 * 2**20
 
 
 def _stream(data: Dataset, table: str = "play_log") -> DataFrame:
     return read_file_stream(data.spark, data.path(table), TABLES[table])
 
 
+def _options(data: Dataset, table: str = "play_log") -> StreamOptions:
+    """A state partition per core, or more if the files that are there call for it."""
+    return StreamOptions(state_partitions=task_count(data.spark, data.size(table), 1, BYTES_PER_PARTITION))
+
+
 def stream_play_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Turn the stream of single plays into running play counts per user and track."""
-    events = _stream(Dataset(spark, folder))
-    return charts.count_plays(events, out or scratch_path(spark, "play-counts")).finish()
+    data, out = Dataset(spark, folder), out or scratch_path(spark, "play-counts")
+    return charts.count_plays(_stream(data), out, options=_options(data)).finish()
 
 
 EVENT_COUNTS_SQL = f"""
@@ -29,8 +36,9 @@ FROM plays GROUP BY ALL"""
 
 def stream_top_tracks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Keep the popularity baseline's top 500 current as files of play counts arrive."""
-    plays = _stream(Dataset(spark, folder), "plays_train")
-    return charts.track_top_list(plays, out or scratch_path(spark, "top-tracks")).finish()
+    data, out = Dataset(spark, folder), out or scratch_path(spark, "top-tracks")
+    plays, options = _stream(data, "plays_train"), _options(data, "plays_train")
+    return charts.track_top_list(plays, out, options=options).finish()
 
 
 TOP_LIST_SQL = f"""
@@ -39,8 +47,8 @@ WITH {sql.TRAIN} SELECT track_id, score, place::INT AS rank FROM chart WHERE pla
 
 def stream_daily_chart(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Chart each day's 20 most-played tracks by time of play, setting very late events aside."""
-    events = _stream(Dataset(spark, folder))
-    return charts.chart_days(events, out or scratch_path(spark, "daily-chart")).finish()
+    data, out = Dataset(spark, folder), out or scratch_path(spark, "daily-chart")
+    return charts.chart_days(_stream(data), out, options=_options(data)).finish()
 
 
 DAILY_CHART_SQL = f"""
@@ -54,9 +62,9 @@ QUALIFY rank <= 20"""
 
 def stream_encode_plays(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Encode arriving plays with the saved model's dictionaries and flag those it can't use."""
-    data = Dataset(spark, folder)
+    data, out = Dataset(spark, folder), out or scratch_path(spark, "encoded")
     codes = data.table("user_codes"), data.table("track_codes")
-    return serving.encode_events(_stream(data), *codes, out or scratch_path(spark, "encoded")).finish()
+    return serving.encode_events(_stream(data), *codes, out, _options(data)).finish()
 
 
 ENCODED_EVENTS_SQL = """
@@ -70,14 +78,15 @@ FROM play_log LEFT JOIN user_codes u USING (user_id) LEFT JOIN track_codes t USI
 def stream_fold_in_users(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Give users that the saved model lacks a vector as their plays arrive, and keep it current."""
     data, out = Dataset(spark, folder), out or scratch_path(spark, "folded-in")
-    known, tracks = data.table("user_codes"), data.vectors("track")
-    return serving.fold_in_arrivals(_stream(data), known, tracks, SAVED_RANK, out).finish()
+    model = data.table("user_codes"), data.vectors("track"), SAVED_RANK
+    return serving.fold_in_arrivals(_stream(data), *model, out, options=_options(data)).finish()
 
 
 def stream_unseen_popular_lists(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Keep each active user's list of unheard popular tracks current as they play them."""
     data, out = Dataset(spark, folder), out or scratch_path(spark, "unseen-lists")
-    return serving.refresh_unseen_lists(_stream(data), data.plays("train"), out).finish()
+    events, train = _stream(data), data.plays("train")
+    return serving.refresh_unseen_lists(events, train, out, options=_options(data)).finish()
 
 
 ACTIVE_UNSEEN_LISTS_SQL = f"""
@@ -94,9 +103,9 @@ FROM users LEFT JOIN unheard USING (user_id)"""
 
 def stream_list_hits(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Follow, day by day, how often users really play what each recommender listed for them."""
-    data = Dataset(spark, folder)
+    data, out = Dataset(spark, folder), out or scratch_path(spark, "list-hits")
     lists = track_lists(data.table("submitted_lists"))
-    return serving.follow_list_hits(_stream(data), lists, out or scratch_path(spark, "list-hits")).finish()
+    return serving.follow_list_hits(_stream(data), lists, out, _options(data)).finish()
 
 
 DAILY_LIST_HITS_SQL = f"""

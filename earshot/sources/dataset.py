@@ -37,6 +37,10 @@ class Dataset:
         """Where a table is stored."""
         return f"{self.folder}/{name}.parquet"
 
+    def size(self, name: str) -> int:
+        """How many bytes a table takes."""
+        return files.total_size(self.spark, self.path(name))
+
     def check(self) -> None:
         """Compare every table that the folder holds with its declared schema."""
         for name, schema in TABLES.items():

@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds a table whose write was committed."""
     return exists(spark, f"{path}/_SUCCESS")

@@ -8,7 +8,7 @@ from earshot.operators.plays import PAIR, has_ids
 from earshot.operators.popularity import LIST_LENGTH, top_tracks, track_scores
 from earshot.operators.ranking import top_k_per_group
 from earshot.sources.versioned import VersionedTable
-from earshot.streaming.runner import StreamJob, append_to_folder, first_deliveries, start_query
+from earshot.streaming.runner import StreamJob, StreamOptions, append_to_folder, first_deliveries, start_query
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -20,7 +20,7 @@ TOP_SCHEMA = "track_id string, score bigint, rank int"
 CHART_SCHEMA = "play_date date, track_id string, plays bigint, listeners bigint, rank int"
 
 
-def count_plays(events: DataFrame, out: str, interval: str | None = None) -> StreamJob:
+def count_plays(events: DataFrame, out: str, options: StreamOptions = StreamOptions()) -> StreamJob:
     """Keep ``out/counts``: each user's plays of each track. Events without ids go to ``quarantine``."""
     table = VersionedTable(events.sparkSession, f"{out}/counts", COUNTS_SCHEMA, PAIR)
     counts = (
@@ -32,13 +32,13 @@ def count_plays(events: DataFrame, out: str, interval: str | None = None) -> Str
             F.max("played_at").alias("last_played_at"),
         )
     )
-    counting = start_query(counts, table.upsert, f"{out}/checkpoints/counts", "update", interval)
-    aside = append_to_folder(first_deliveries(events.where(~has_ids())), out, "quarantine", interval)
+    counting = start_query(counts, table.upsert, f"{out}/checkpoints/counts", "update", options)
+    aside = append_to_folder(first_deliveries(events.where(~has_ids())), out, "quarantine", options)
     return StreamJob([counting, *aside.queries], table.read)
 
 
 def track_top_list(
-    plays: DataFrame, out: str, k: int = LIST_LENGTH, interval: str | None = None
+    plays: DataFrame, out: str, k: int = LIST_LENGTH, options: StreamOptions = StreamOptions()
 ) -> StreamJob:
     """Publish the ``k`` most-played tracks to ``out/top`` after each batch of play counts.
 
@@ -51,12 +51,12 @@ def track_top_list(
     def publish(rows: DataFrame, batch_id: int) -> None:
         table.replace(top_tracks(rows, k), batch_id)
 
-    query = start_query(leaders, publish, f"{out}/checkpoints/top", "complete", interval)
+    query = start_query(leaders, publish, f"{out}/checkpoints/top", "complete", options)
     return StreamJob([query], table.read)
 
 
 def chart_days(
-    events: DataFrame, out: str, k: int = 20, late_hours: int = 48, interval: str | None = None
+    events: DataFrame, out: str, k: int = 20, late_hours: int = 48, options: StreamOptions = StreamOptions()
 ) -> StreamJob:
     """Keep ``out/chart``: the ``k`` most-played tracks of each UTC day, by time of play.
 
@@ -88,6 +88,6 @@ def chart_days(
         contenders = charted.drop("rank").join(changed, day_track, "left_anti").unionByName(changed)
         table.upsert(top_k_per_group(contenders, ["play_date"], [F.desc("plays"), "track_id"], k), batch_id)
 
-    charting = start_query(totals, correct, f"{out}/checkpoints/chart", "update", interval)
-    aside = append_to_folder(first_deliveries(plays.where(~in_time)), out, "set_aside", interval)
+    charting = start_query(totals, correct, f"{out}/checkpoints/chart", "update", options)
+    aside = append_to_folder(first_deliveries(plays.where(~in_time)), out, "set_aside", options)
     return StreamJob([charting, *aside.queries], table.read)

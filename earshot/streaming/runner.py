@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.session import materialize, small_table
+from earshot.session import materialize, overridden, small_table
 from earshot.sources import files
 from earshot.sources.sinks import write_if_absent
 
@@ -23,6 +23,18 @@ STATE_DEFAULTS = {
 _start_lock = threading.Lock()
 
 
+@dataclass(frozen=True)
+class StreamOptions:
+    """How to run a stream.
+
+    Without an ``interval`` between batches, a query ends once it has read the files that are there.
+    ``state_partitions`` is fixed at the first start, by default to the session's shuffle partitions.
+    """
+
+    interval: str | None = None
+    state_partitions: int | None = None
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Running streaming queries, and the way to ``read`` the table that they keep current."""
@@ -66,12 +78,9 @@ def start_query(
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     mode: str,
-    interval: str | None,
+    options: StreamOptions,
 ) -> StreamingQuery:
-    """Call ``handle(rows, batch_id)`` for each batch, which may be replayed after a failure.
-
-    Without an ``interval`` the query ends once it has read the files that are there.
-    """
+    """Call ``handle(rows, batch_id)`` for each batch, which may be replayed after a failure."""
     spark = stream.sparkSession
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
@@ -80,9 +89,9 @@ def start_query(
         # commits the query's state even if the handler skips a replay.
         handle(materialize(small_table(spark, [], batch.schema).union(batch)), batch_id)
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    with _state_defaults(spark):
+    with _state_settings(spark, options):
         return writer.trigger(**trigger).foreachBatch(run_batch).start()
 
 
@@ -90,7 +99,7 @@ def append_to_folder(
     stream: DataFrame,
     out: str,
     name: str,
-    interval: str | None,
+    options: StreamOptions,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamJob:
     """Append each prepared batch to the Parquet folder ``out/name``.
@@ -108,18 +117,15 @@ def append_to_folder(
             return nothing
         return spark.read.schema(nothing.schema).parquet(path).drop("batch")
 
-    return StreamJob([start_query(stream, append, f"{out}/checkpoints/{name}", "append", interval)], read)
+    return StreamJob([start_query(stream, append, f"{out}/checkpoints/{name}", "append", options)], read)
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply ``STATE_DEFAULTS`` to the queries started inside, where the session makes no choice."""
+def _state_settings(spark: SparkSession, options: StreamOptions) -> Iterator[None]:
+    """Configure the queries started inside, which copy the session's settings, and then restore them."""
     with _start_lock:
-        unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, STATE_DEFAULTS[key])
-        try:
+        changes = {key: value for key, value in STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        if options.state_partitions:
+            changes["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+        with overridden(spark, changes):
             yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

@@ -22,7 +22,7 @@ from earshot.operators.popularity import (
 from earshot.operators.skew import lookup, spread
 from earshot.sources.sinks import write_if_absent
 from earshot.sources.versioned import VersionedTable
-from earshot.streaming.runner import StreamJob, append_to_folder, first_deliveries, start_query
+from earshot.streaming.runner import StreamJob, StreamOptions, append_to_folder, first_deliveries, start_query
 
 HISTORIES_SCHEMA = "user_id string, track_id string, plays bigint"
 VECTORS_SCHEMA = "user_id string, n_events bigint, features array<double>"
@@ -34,7 +34,11 @@ HITS_SCHEMA = (
 
 
 def encode_events(
-    events: DataFrame, user_codes: DataFrame, track_codes: DataFrame, out: str, interval: str | None = None
+    events: DataFrame,
+    user_codes: DataFrame,
+    track_codes: DataFrame,
+    out: str,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamJob:
     """Append each event to ``out/encoded`` under a model's numbers, flagging those it can't use."""
 
@@ -42,7 +46,7 @@ def encode_events(
         encoded = encode_plays(rows, user_codes, track_codes)
         return encoded.select("event_id", "user_idx", "track_idx", "played_at", "cold_start")
 
-    return append_to_folder(first_deliveries(events), out, "encoded", interval, encode)
+    return append_to_folder(first_deliveries(events), out, "encoded", options, encode)
 
 
 def fold_in_arrivals(
@@ -52,7 +56,7 @@ def fold_in_arrivals(
     rank: int,
     out: str,
     objective: LeastSquares = LeastSquares(),
-    interval: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamJob:
     """Keep ``out/vectors``: a vector for each user that the model lacks, from all their plays.
 
@@ -71,7 +75,7 @@ def fold_in_arrivals(
         vectors.upsert(solved.select("user_id", F.col("plays").alias("n_events"), "features"), batch_id)
 
     plays = first_deliveries(events.where(has_ids()).select("event_id", *PAIR))
-    query = start_query(plays, refresh, f"{out}/checkpoints/vectors", "append", interval)
+    query = start_query(plays, refresh, f"{out}/checkpoints/vectors", "append", options)
     return StreamJob([query], vectors.read)
 
 
@@ -81,7 +85,7 @@ def refresh_unseen_lists(
     out: str,
     k: int = LIST_LENGTH,
     pool_size: int = POOL_SIZE,
-    interval: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamJob:
     """Keep ``out/lists``: each active user's first ``k`` unheard tracks of the training pool.
 
@@ -103,12 +107,12 @@ def refresh_unseen_lists(
         table.upsert(lists, batch_id)
 
     played = heard_in_pool(events, pool, "track_id")
-    query = start_query(played, refresh, f"{out}/checkpoints/lists", "update", interval)
+    query = start_query(played, refresh, f"{out}/checkpoints/lists", "update", options)
     return StreamJob([query], table.read)
 
 
 def follow_list_hits(
-    events: DataFrame, lists: DataFrame, out: str, interval: str | None = None
+    events: DataFrame, lists: DataFrame, out: str, options: StreamOptions = StreamOptions()
 ) -> StreamJob:
     """Keep ``out/daily``: per recommender and day, how many plays were of a track it had listed.
 
@@ -133,5 +137,5 @@ def follow_list_hits(
         table.upsert(days, batch_id)
 
     plays = first_deliveries(events.where(has_ids()))
-    query = start_query(plays, add, f"{out}/checkpoints/daily", "append", interval)
+    query = start_query(plays, add, f"{out}/checkpoints/daily", "append", options)
     return StreamJob([query], table.read)

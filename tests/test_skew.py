@@ -3,8 +3,8 @@ from pyspark.sql import functions as F
 
 from earshot.operators.ranking import top_k_per_group
 from earshot.operators.skew import lookup, split_hot_groups
-from earshot.session import small_table
-from tests.helpers import assert_rows, physical_plan, rows_of, settings
+from earshot.session import overridden, small_table
+from tests.helpers import assert_rows, physical_plan, rows_of
 
 # A cluster in miniature: nothing is small enough to broadcast, and a few kilobytes are a lot.
 SCALED_DOWN = {
@@ -40,7 +40,7 @@ def test_lookup_matches_null_with_null(spark, how, expected):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_lookup_splits_a_hot_key_between_two_aggregations(spark, skewed, how):
-    with settings(spark, SCALED_DOWN):
+    with overridden(spark, SCALED_DOWN):
         joined = lookup(skewed, skewed.groupBy("key").count(), "key", how)
         result = joined.groupBy("key").agg(F.max(F.hash(*joined.columns)))
         assert len(result.collect()) == 40_001
@@ -53,7 +53,7 @@ def test_lookup_never_broadcasts_its_rows(spark):
 
 
 def test_only_hot_groups_are_cut_into_shards(skewed):
-    shards = split_hot_groups(skewed, "key", "value", 1000).groupBy("key", "shard", "hot_size").count()
+    shards = split_hot_groups(skewed, "key", "value", 5000, 1000).groupBy("key", "shard", "hot_size").count()
     hot = rows_of(shards.where("hot_size > 0 OR shard > 0"))
     assert [row[:3] for row in hot] == [(0, shard, 20_000) for shard in range(20)]
     assert max(row[3] for row in hot) < 1200

@@ -14,7 +14,7 @@ from earshot.queries.preparation import MERGED_COUNTS_SQL
 from earshot.sources.dataset import TABLES, Dataset
 from earshot.sources.versioned import VersionedTable
 from earshot.streaming import charts, serving
-from earshot.streaming.runner import STATE_DEFAULTS, read_file_stream
+from earshot.streaming.runner import STATE_DEFAULTS, StreamOptions, read_file_stream
 from tests import datasets
 from tests.helpers import (
     assert_matches_sql,
@@ -23,7 +23,6 @@ from tests.helpers import (
     fail,
     named_vectors,
     rows_of,
-    settings,
     stored_rows,
 )
 
@@ -37,7 +36,7 @@ def data(spark, awkward):
 def run_in_pieces(spark, awkward, tmp_path):
     """Feed a table to a job in three shuffled files, with a restart that replays the second."""
 
-    def run(start, table="play_log"):
+    def run(start, *inputs, table="play_log"):
         rows, inbox, out = stored_rows(awkward, table), tmp_path / "inbox", tmp_path / "out"
         random.Random(0).shuffle(rows)
         inbox.mkdir()
@@ -47,8 +46,8 @@ def run_in_pieces(spark, awkward, tmp_path):
             # As if the job had stopped after writing its tables but before recording the batch.
             for record in out.glob("checkpoints/*/commits/*1*"):
                 record.unlink()
-            with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-                result = start(read_file_stream(spark, str(inbox), TABLES[table], 1), str(out)).finish()
+            stream = read_file_stream(spark, str(inbox), TABLES[table], files_per_batch=1)
+            result = start(stream, *inputs, str(out), options=StreamOptions(state_partitions=2)).finish()
         return result
 
     return run
@@ -73,10 +72,12 @@ def test_play_counts(spark, awkward, run_in_pieces, tmp_path):
     assert_matches_sql(run_in_pieces(charts.count_plays), awkward, streams.EVENT_COUNTS_SQL)
     assert_side_output(spark, tmp_path / "out" / "quarantine", awkward, "user_id IS NULL OR track_id IS NULL")
     assert [spark.conf.get(key, None) for key in STATE_DEFAULTS] == [None] * len(STATE_DEFAULTS)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_top_list(awkward, run_in_pieces, tmp_path):
-    assert_matches_sql(run_in_pieces(charts.track_top_list, "plays_train"), awkward, streams.TOP_LIST_SQL)
+    result = run_in_pieces(charts.track_top_list, table="plays_train")
+    assert_matches_sql(result, awkward, streams.TOP_LIST_SQL)
     assert len(list((tmp_path / "out" / "top").iterdir())) == 3
 
 
@@ -89,24 +90,24 @@ def test_daily_chart(spark, awkward, run_in_pieces, tmp_path):
 
 def test_encoding(data, awkward, run_in_pieces):
     codes = data.table("user_codes"), data.table("track_codes")
-    result = run_in_pieces(lambda events, out: serving.encode_events(events, *codes, out))
+    result = run_in_pieces(serving.encode_events, *codes)
     assert_matches_sql(result, awkward, streams.ENCODED_EVENTS_SQL)
 
 
 def test_unseen_lists(data, awkward, run_in_pieces):
-    result = run_in_pieces(lambda events, out: serving.refresh_unseen_lists(events, data.plays("train"), out))
+    result = run_in_pieces(serving.refresh_unseen_lists, data.plays("train"))
     assert_matches_sql(result, awkward, streams.ACTIVE_UNSEEN_LISTS_SQL)
 
 
 def test_list_hits(data, awkward, run_in_pieces):
     lists = track_lists(data.table("submitted_lists"))
-    result = run_in_pieces(lambda events, out: serving.follow_list_hits(events, lists, out))
+    result = run_in_pieces(serving.follow_list_hits, lists)
     assert_matches_sql(result, awkward, streams.DAILY_LIST_HITS_SQL)
 
 
 def test_fold_in(data, awkward, run_in_pieces):
     model = data.table("user_codes"), data.vectors("track"), 100
-    result = run_in_pieces(lambda events, out: serving.fold_in_arrivals(events, *model, out))
+    result = run_in_pieces(serving.fold_in_arrivals, *model)
     assert_folded_in(result, awkward)
 
 
