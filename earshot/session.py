@@ -80,10 +80,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a table once and cut its lineage, in a way that survives the loss of executors."""
+def materialize(frame: DataFrame, drop_shuffles: bool = False) -> DataFrame:
+    """Compute a table once and cut its lineage, in a way that survives the loss of executors.
+
+    Loops should ``drop_shuffles``. Spark would keep those files until a garbage collection happens
+    to run, and meanwhile they fill the executors' disks.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if drop_shuffles:
+        frame.rdd.cleanShuffleDependencies()
+    return stored
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

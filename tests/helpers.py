@@ -2,12 +2,13 @@
 
 import math
 from collections import Counter
+from functools import partial
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 
-from earshot.session import small_table
+from earshot.session import run_together, small_table
 from earshot.sources import schemas
 from earshot.sources.dataset import TABLES
 
@@ -28,6 +29,15 @@ def rows_of(table):
     return sorted((tuple(row.values()) for row in table.to_pylist()), key=_sort_key)
 
 
+def run_queries(spark, cases):
+    """The rows of each ``(query, folder)``, a few at a time because each leaves most cores idle."""
+
+    def run(query, folder):
+        return rows_of(query(spark, folder))
+
+    return dict(zip(cases, run_together(spark, [partial(run, *case) for case in cases], at_once=5)))
+
+
 def stored_rows(folder, name):
     return rows_of(pq.read_table(f"{folder}/{name}.parquet"))
 
