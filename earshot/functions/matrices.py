@@ -50,6 +50,11 @@ def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", np.asarray(left, np.float64), np.asarray(right, np.float64))
 
 
+def with_ones(matrix: np.ndarray) -> np.ndarray:
+    """A first column of ones, which makes a Gram matrix hold the row count and the sums too."""
+    return np.column_stack([np.ones(len(matrix)), matrix])
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1. Zero rows stay zero."""
     lengths = np.sqrt(row_dots(matrix, matrix))[:, None]

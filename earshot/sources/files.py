@@ -24,9 +24,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def total_size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
+    """The bytes in a file, in a folder, or in all that a pattern matches."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    matches = system.globStatus(location) or []
+    return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
