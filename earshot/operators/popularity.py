@@ -82,7 +82,10 @@ def recommend_popular_unseen(
     pool = materialize(with_tie_rank(top_tracks(track_scores(plays), pool_size)))
     heard = heard_in_pool(plays, pool, "rank").join(users, "user_id", "left_semi")
     histories = spread(users.join(heard, "user_id", "left"), "user_id")
-    unheard = F.explode(F.array_except(pool_array(pool, "rank"), or_empty("heard")))
+    # A list ends at the latest with the tracks that tie with pool rank k + the number heard.
+    tie_ends = pool_array(pool.withColumn("end", F.max("rank").over(Window.partitionBy("score"))), "end")
+    reach = F.array_max(F.slice(tie_ends, 1, k + F.size(or_empty("heard"))))
+    unheard = F.explode(F.array_except(F.sequence(F.lit(1), reach), or_empty("heard")))
     entries = histories.withColumn("rank", unheard).join(F.broadcast(pool), "rank")
     rank = among_unheard("tie_rank" if keep_ties else "rank").alias("rank")
     return entries.select("user_id", "track_id", "score", rank).where(F.col("rank") <= k)

@@ -28,7 +28,7 @@ SCHEMAS = {
 }
 
 # The last two sort one way by code point and the other way in UTF-16.
-ODD_IDS = ["", " x", "x ", "X", "x", "é", "é", "～", "\U0001f3b5"]
+ODD_IDS = ["", " x", "x ", "X", "x", "é", "e\u0301", "\uff5e", "\U0001f3b5"]
 FIRST_DAY = datetime(2024, 3, 4, tzinfo=UTC)
 
 
@@ -97,7 +97,7 @@ def _genre_lines(rng, tracks):
     genres = ["Rock", "rock", "Rock ", "Pop", "霧歌", '"Jazz']
     lines = [f"{rng.choice(tracks)}\t{rng.choice(genres)}" for _ in range(450)]
     lines += ["# note", "#t1\tPop", "", " \t ", "t1", "t2\t", "\tPop", "t3 Pop", "t4\t\tPop", "t5\tPop\tRock"]
-    lines += ["﻿t6\tPop", " #t7\tPop", *lines[:9]]
+    lines += ["\ufefft6\tPop", " #t7\tPop", *lines[:9]]
     rng.shuffle(lines)
     return [(3 * number, line) for number, line in enumerate(lines)]
 
