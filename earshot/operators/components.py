@@ -1,9 +1,5 @@
-"""Islands of the listening graph, in which users and tracks are linked by plays."""
+"""Connected components, and the islands of the graph in which plays link users and tracks."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,74 +7,57 @@ from earshot.operators.plays import played_pairs
 from earshot.operators.skew import lookup
 from earshot.session import materialize
 
-EDGES_FOR_ONE_TASK = 500_000
-JOINS_PER_CHECKPOINT = 8
-LABEL = ["step", "root"]
-
 
-def listening_components(plays: DataFrame, edges_for_one_task: int = EDGES_FOR_ONE_TASK) -> DataFrame:
+def listening_components(plays: DataFrame) -> DataFrame:
     """``(user_id, component, n_users, n_tracks)`` for every user with a played track.
 
     A component is named after its smallest user id. Each track is first merged into one of its
     listeners, which leaves a graph of users with no more edges than there are played pairs.
     """
     pairs = materialize(played_pairs(plays).drop("plays"))
-    users = pairs.select("user_id").distinct().sortWithinPartitions("user_id")
-    users = materialize(users.withColumn("node", F.monotonically_increasing_id()))
-    links = lookup(pairs, users, "user_id")
-    owners = materialize(links.groupBy("track_id").agg(F.min("node").alias("owner")))
-    edges = lookup(links, owners, "track_id").select("node", "owner")
-    labels = connected_components(edges, edges_for_one_task)
-
-    owned = owners.groupBy(F.col("owner").alias("node")).count()
-    members = materialize(users.join(labels, "node", "left").join(owned, "node", "left"))
-    sizes = members.groupBy(LABEL).agg(
-        F.min("user_id").alias("component"),
-        F.count("*").alias("n_users"),
-        F.sum("count").alias("n_tracks"),
-    )
-    return lookup(members.select("user_id", *LABEL), sizes, LABEL).drop(*LABEL)
-
-
-def connected_components(edges: DataFrame, edges_for_one_task: int = EDGES_FOR_ONE_TASK) -> DataFrame:
-    """``(node, step, root)`` for the nodes in a two-column table of ``bigint`` edges.
-
-    Nodes agree in ``step`` and ``root`` exactly if they are connected. This is randomised
-    contraction (Bögeholz, Brand and Todor, ICDE 2020): each node takes the smallest hash in its
-    neighbourhood as its new number, which merges a constant share of the nodes per step however
-    long the chains are. ``xxhash64`` of one ``bigint`` is a bijection, so strangers never merge.
-    Once few edges are left, one task saves the remaining steps.
+    owners = materialize(pairs.groupBy("track_id").agg(F.min("user_id").alias("owner")))
+    roots = connected_components(lookup(pairs, owners, "track_id").select("user_id", "owner"))
+
+    owned = owners.groupBy(F.col("owner").alias("user_id")).count()
+    users = pairs.select("user_id").distinct().join(owned, "user_id", "left")
+    rooted = users.join(roots.withColumnRenamed("node", "user_id"), "user_id", "left")
+    members = materialize(rooted.select("user_id", F.coalesce("root", "user_id").alias("component"), "count"))
+    sizes = members.groupBy("component").agg(F.count("*").alias("n_users"), F.sum("count").alias("n_tracks"))
+    return lookup(members.drop("count"), sizes, "component")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, root)`` from a two-column table of edges; ``root`` is the smallest node reachable.
+
+    Nodes that are their own root get no row. Two rewiring steps alternate until every component is
+    a star (Kiveris et al., *Connected Components in MapReduce and Beyond*, SoCC 2014). Neither adds
+    edges or gathers a node's neighbours, and even a long chain takes logarithmically many steps.
     """
-    steps, edges = [], materialize(edges.toDF("a", "b"))
-    while not steps or edges.count() > edges_for_one_task:
-        smaller_hash = F.least(F.xxhash64("a"), F.xxhash64("b")).alias("hash")
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), smaller_hash)
-        leaders = materialize(ends.groupBy("node").agg(F.min("hash").alias("leader")))
-        steps.append(leaders)
-        moved = lookup(lookup(edges, leaders.toDF("a", "c"), "a"), leaders.toDF("b", "d"), "b")
-        ordered = moved.select(F.least("c", "d").alias("a"), F.greatest("c", "d").alias("b"))
-        edges = materialize(ordered.where("a < b").distinct())
-
-    roots = edges.repartition(1).mapInArrow(_roots, "node bigint, root bigint")
-    labels = roots.withColumn("step", F.lit(len(steps)))
-    for step, leaders in reversed(list(enumerate(steps))):
-        labels = lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader", "left").select(
-            "node", F.coalesce("step", F.lit(step)).alias("step"), F.coalesce("root", "leader").alias("root")
-        )
-        if step and step % JOINS_PER_CHECKPOINT == 0:
-            labels = materialize(labels)
-    return labels
-
-
-def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The smallest node that each node is connected to, by hooking trees and flattening them."""
-    edges = np.hstack([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
-    nodes, ends = np.unique(edges, return_inverse=True)
-    parents = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(grandparents := parents[parents], parents):
-            parents = grandparents
-        ends = parents[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": nodes, "root": nodes[parents]})
+    ordered = edges.toDF("a", "b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    links = materialize(ordered.where("root < node").distinct())
+    while not _only_stars(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links
+
+
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every node hands its larger neighbours to its smallest one."""
+    joined = lookup(links, _lowest_neighbours(links).toDF("root", "lowest"), "root", "left")
+    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Every node keeps the link to its smallest neighbour, and hands it the other smaller ones."""
+    joined = lookup(links, _lowest_neighbours(links), "node")
+    return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other neighbour."""
+    ends = links.select(F.posexplode(F.array("root", "node")).alias("is_larger", "end"))
+    degrees = ends.groupBy("end").agg(F.max("is_larger").alias("is_larger"), F.count("*").alias("degree"))
+    return degrees.where("is_larger = 1 AND degree > 1").count() == 0

@@ -59,11 +59,9 @@ def test_components_equal_a_search(spark, request, data):
     assert_rows(profiling.listening_graph_components(spark, folder), expected)
 
 
-@pytest.mark.parametrize("edges_for_one_task", [3, 10_000])
-def test_components_follow_long_chains_and_only_positive_links(spark, edges_for_one_task):
+def test_components_follow_long_chains_and_only_positive_links(spark):
     rng = random.Random(1)
     rows = [(f"c{i}", f"c{i + step}", 1) for i in range(2000) for step in (0, 1)]
     rows += [(f"u{rng.randrange(400)}", f"u{rng.randrange(400)}", rng.choice([1, 1, 0])) for _ in range(600)]
     rows += [("c700", "c701", -1), ("alone", "own", 1)]
-    found = listening_components(plays_table(spark, rows), edges_for_one_task)
-    assert_rows(found, components_by_search(rows))
+    assert_rows(listening_components(plays_table(spark, rows)), components_by_search(rows))
