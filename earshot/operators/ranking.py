@@ -29,6 +29,24 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return placed.withColumn(name, first + place)
 
 
+def running_totals(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over each group's rows up to and including this one.
+
+    The rows are cut into ranges, so a hot group is summed by many tasks. Only one total per range
+    goes through a group's own window. Integer and decimal sums don't depend on where the cuts fall.
+    """
+    ranges = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    totals = ranges.groupBy(*by, "_range").agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before")
+    so_far = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = ranges.withColumn(name, F.sum(value).over(so_far))
+    joined = lookup(within, totals.select(*by, "_range", before), [*by, "_range"])
+    return joined.withColumn(name, F.col(name) + F.col("_before")).drop("_range", "_before")
+
+
 def top_n(rows: DataFrame, score: str, key: str, n: int) -> DataFrame:
     """``(key, score, rank)`` for the first ``n`` rows by descending score, then by key."""
     best = rows.orderBy(F.desc(score), key).limit(n)

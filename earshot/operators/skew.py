@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.hashing import bucket_of
+from earshot.session import materialize
+
+BROADCAST_ROWS = 1_000_000
 
 
 def lookup(
@@ -31,6 +34,15 @@ def lookup(
     return joined.where(f"_matched <=> ({equal})").drop("_matched", *aliases.values())
 
 
+def broadcast_if_small(table: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Store and count a table of narrow rows, and have it broadcast only if it has few of them.
+
+    Left to itself, Spark starts to shuffle the other side of a join before it knows this one's size.
+    """
+    stored = materialize(table)
+    return F.broadcast(stored) if stored.count() <= most_rows else stored.hint("merge")
+
+
 def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     """Add a boolean column that tells whether a row's key is among the distinct ``members``."""
     joined = lookup(rows, members.withColumn(flag, F.lit(True)), members.columns, "left")
