@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from functools import partial
 
 import duckdb
@@ -12,6 +13,14 @@ from earshot.session import run_together, small_table
 from earshot.sources import schemas
 from earshot.sources.dataset import TABLES
 
+# A cluster in miniature: nothing is small enough to broadcast, and a few kilobytes are a lot.
+SCALED_DOWN = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+
 
 def plays_table(spark, rows):
     return small_table(spark, rows, schemas.PLAYS)
@@ -87,6 +96,21 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark):
+    """Fills a list with the final plans of all that ran in a block, checkpoints and writes included."""
+    bus, store = spark._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+
+    def last_id():
+        bus.waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before, plans = last_id(), []
+    yield plans
+    executions = (store.execution(number) for number in range(before + 1, last_id() + 1))
+    plans += [found.get().physicalPlanDescription() for found in executions if found.isDefined()]
+
+
 def fail(*_args, **_kwargs):
     """Stands in for a step at which a run is stopped, or one that must not run."""
     raise RuntimeError("stopped")
