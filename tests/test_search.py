@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,11 +8,12 @@ from hypothesis import strategies as st
 
 from earshot.functions.matrices import from_matrix
 from earshot.operators import approximate, model_quality
+from earshot.operators.cells import CellIndex
 from earshot.operators.plays import stack
 from earshot.operators.search import Search, _search_tile, best_matches
 from earshot.queries import maps, scoring
 from earshot.sources.dataset import Dataset
-from tests.helpers import assert_matches_sql, assert_rows, clusters, rows_of, unit, vector_table
+from tests.helpers import assert_matches_sql, assert_rows, clusters, rows_of, run_sql, unit, vector_table
 
 
 def brute_force(queries, catalog, search, excluded=frozenset()):
@@ -73,39 +76,81 @@ def test_an_empty_catalog_gives_empty_lists(spark):
     assert rows_of(best_matches(table.limit(0), table, Search(3))) == []
 
 
+@pytest.fixture
+def probed(monkeypatch):
+    """For each approximate search of a test, the share of its index's cells that a query visits."""
+    shares, search_shelves = [], approximate._search_shelves
+
+    def recorded(routed, index, search):
+        n_cells = index.centres.count()
+        assert n_cells >= 40
+        shares.append(len(routed.first().cells) / n_cells)
+        return search_shelves(routed, index, search)
+
+    monkeypatch.setattr(approximate, "_search_shelves", recorded)
+    return shares
+
+
 @pytest.mark.parametrize(
-    ("search", "noise", "most_probes"),
+    ("search", "noise", "most_probed"),
     [
-        (Search(10, cosine=True, skip_self=True, block_size=150), 0.4, 3),
-        (Search(20), 0.4, 8),
-        (Search(10, cosine=True, skip_self=True), 50, 16),
+        (Search(10, cosine=True, skip_self=True, block_size=400), 0.4, 0.15),
+        (Search(20), 0.4, 0.4),
+        (Search(10, cosine=True, skip_self=True), 50, 0.8),
     ],
     ids=["clustered", "dot product", "without structure"],
 )
-def test_approximate_search_reaches_its_recall(spark, monkeypatch, search, noise, most_probes):
-    probes, measure = [], approximate._probes_needed
-
-    def recorded(*args):
-        probes.append(measure(*args))
-        return probes[-1]
-
-    monkeypatch.setattr(approximate, "_probes_needed", recorded)
+def test_approximate_search_reaches_its_recall(spark, probed, search, noise, most_probed):
     points, _ = clusters(2000, 40, 16, noise)
     table = vector_table(spark, points)
-    found = rows_of(approximate.approximate_matches(table, table, search, cell_size=100, fewest_pairs=0))
+    found = rows_of(approximate.approximate_matches(table, table, search))
     recalls, expected = [], brute_force(points, points, search)
     for (_, matches, scores), (_, best, exact) in zip(found, expected, strict=True):
         assert len(set(matches)) == len(matches) and scores == sorted(scores, reverse=True)
         kept = [score for match, score in zip(best, exact) if match in matches]
         assert np.allclose(scores[: len(kept)], kept, rtol=1e-12)
         recalls.append(len(kept) / search.k)
-    assert np.mean(recalls) >= 0.93 and probes[0] <= most_probes
+    assert np.mean(recalls) >= 0.93 and probed[0] <= most_probed
 
 
-def test_approximate_queries_are_exact_on_small_catalogs(spark, awkward):
-    assert_matches_sql(maps.track_neighbours_approx(spark, awkward), awkward, maps.TRACK_NEIGHBOURS_SQL)
-    for_test_users = scoring.MODEL_RECOMMENDATIONS_SQL.replace("JOIN validation_users", "JOIN test_users")
-    assert_matches_sql(scoring.recommend_from_factors_approx(spark, awkward), awkward, for_test_users)
+def test_a_third_of_the_catalog_as_one_vector_is_dealt_over_shelves(spark):
+    points, _ = clusters(1500, 30, 16, noise=0.4)
+    points[::3] = points[0]
+    index = CellIndex.of(vector_table(spark, points), shelf_size=100)
+    sizes = [size for _, size in rows_of(index.entries.groupBy(index.shelf_of(index.entries.cell)).count())]
+    assert sum(sizes) == 1500 and max(sizes) < 135
+
+
+@pytest.mark.parametrize("data", ["typical", "awkward"])
+@pytest.mark.parametrize(
+    ("query", "exact", "sign"),
+    [
+        (maps.track_neighbours_approx, maps.TRACK_NEIGHBOURS_SQL, -1),
+        (
+            scoring.recommend_from_factors_approx,
+            scoring.MODEL_RECOMMENDATIONS_SQL.replace("JOIN validation_users", "JOIN test_users"),
+            1,
+        ),
+    ],
+    ids=["neighbours", "recommendations"],
+)
+def test_approximate_queries_reach_their_recall_through_the_index(spark, request, probed, query, exact, sign, data):
+    def by_query(rows):
+        lists = defaultdict(dict)
+        for asker, match, _, value in sorted(rows, key=lambda row: row[2]):
+            lists[asker][match] = sign * value
+        return lists
+
+    folder = request.getfixturevalue(data)
+    found, best = by_query(rows_of(query(spark, folder))), by_query(rows_of(run_sql(folder, exact)))
+    assert found.keys() == best.keys() and probed[0] < 1
+    recalls = []
+    for asker, scores in found.items():
+        cut = min(best[asker].values())
+        assert list(scores) == sorted(scores, key=lambda match: (-scores[match], match))
+        assert all(abs(score - best[asker].get(match, min(score, cut))) < 1e-8 for match, score in scores.items())
+        recalls.append(sum(score >= cut - 1e-9 for score in scores.values()) / len(best[asker]))
+    assert np.mean(recalls) >= 0.93
 
 
 def test_percentile_rank_adds_up_over_blocks_and_shards(spark, awkward):
