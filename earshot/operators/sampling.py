@@ -5,8 +5,10 @@ order or file layout, and samples with one seed nest: a smaller one lies within
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,11 @@ from pyspark.sql import functions as F
 from earshot.functions.hashing import uniform_draw
 from earshot.operators.plays import distinct_users, restrict_to_users
 from earshot.operators.ranking import number_rows
+from earshot.operators.skew import broadcast_if_small, lookup, spread
+from earshot.session import materialize
+
+COPIES_PER_CHUNK = 100_000
+HISTOGRAM_BINS = 1024
 
 
 def _check_fraction(fraction: float) -> None:
@@ -25,26 +32,57 @@ def _row_draw(rows: DataFrame, seed: int) -> Column:
     return uniform_draw(seed, *sorted(rows.columns))
 
 
+def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Add an independent ``_draw`` to every row, also to each copy of a repeated one.
+
+    Repeats are found by counting a hash, so the other rows aren't moved for it. A repeated row is
+    reduced to its count, and its copies are made again, numbered, in chunks that any task can take.
+    """
+    drawn = rows.withColumn("_draw", _row_draw(rows, seed))
+    repeated = broadcast_if_small(drawn.groupBy("_draw").count().where("count > 1").select("_draw"))
+    groups = lookup(drawn, repeated, "_draw", "left_semi").groupBy(drawn.columns).agg(F.count("*").alias("_n"))
+    chunks = groups.withColumn("_first", F.explode(F.sequence(F.lit(1), "_n", F.lit(COPIES_PER_CHUNK))))
+    numbers = F.sequence("_first", F.least("_n", F.col("_first") + COPIES_PER_CHUNK - 1))
+    copies = spread(chunks, "_draw", "_first").withColumn("_copy", F.explode(numbers))
+    redrawn = copies.withColumn("_draw", uniform_draw(seed, "_draw", "_copy")).select(drawn.columns)
+    return lookup(drawn, repeated, "_draw", "left_anti").union(redrawn)
+
+
 def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row with probability ``fraction``. Identical rows share their fate."""
+    """Keep each row with probability ``fraction``. Identical rows are drawn independently."""
     _check_fraction(fraction)
-    return rows.where(_row_draw(rows, seed) < fraction)
+    return _with_draws(rows, seed).where(F.col("_draw") < fraction).drop("_draw")
 
 
 def sample_ladder(rows: DataFrame, fractions: Sequence[float], seed: int) -> DataFrame:
-    """Nested row samples in one scan: ``tier`` is the smallest fraction whose sample has the row."""
-    _check_fraction(min(fractions))
-    draw = _row_draw(rows, seed)
+    """Nested row samples from one draw: ``tier`` is the smallest fraction whose sample has the row."""
+    for fraction in fractions:
+        _check_fraction(fraction)
+    draw = F.col("_draw")
     tier = F.coalesce(*(F.when(draw < fraction, float(fraction)) for fraction in sorted(fractions)))
-    return sample_rows(rows, max(fractions), seed).withColumn("tier", tier)
+    return _with_draws(rows, seed).where(draw < max(fractions)).withColumn("tier", tier).drop("_draw")
 
 
-def sample_keys(keys: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Exactly ``floor(fraction * n)`` of ``n`` distinct rows, each with the same chance."""
+def exact_share(fraction: float, n: int) -> int:
+    """``floor(fraction * n)``, with the fraction taken as the decimal that it is written as."""
     _check_fraction(fraction)
-    shuffled = number_rows(keys, [_row_draw(keys, seed), *keys.columns], "_place")
-    size = math.floor(Fraction(str(fraction)) * shuffled.count())
-    return shuffled.where(F.col("_place") < size).drop("_place")
+    return math.floor(Fraction(str(fraction)) * n)
+
+
+def sample_keys(keys: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Exactly ``floor(fraction * n)`` of ``n`` distinct rows, each with the same chance.
+
+    They are those with the lowest draws. A histogram locates the cut, so only one bin is sorted.
+    """
+    keys, draw = materialize(keys), _row_draw(keys, seed)
+    bin_number = F.floor(draw * HISTOGRAM_BINS)
+    counts = dict(keys.groupBy(bin_number).count().collect())
+    below = list(accumulate((counts.get(number, 0) for number in range(HISTOGRAM_BINS)), initial=0))
+    size = exact_share(fraction, below[-1])
+    cut_bin = bisect_right(below, size) - 1
+    border = number_rows(keys.where(bin_number == cut_bin), [draw, *keys.columns], "_place")
+    admitted = border.where(F.col("_place") < size - below[cut_bin]).drop("_place")
+    return keys.where(bin_number < cut_bin).union(admitted)
 
 
 def downsample_users(train: DataFrame, holdout: DataFrame, fraction: float, seed: int) -> DataFrame:
