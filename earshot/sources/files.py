@@ -48,12 +48,23 @@ def reads_from(frame: DataFrame, folder: str) -> bool:
     return system.exists(location) and any(urlparse(f).path.startswith(prefix) for f in frame.inputFiles())
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if there is no such folder."""
+def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
+    """The sorted names in a folder, and whether each is a folder; none if there is no such folder."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return sorted((status.getPath().getName(), status.isDirectory()) for status in system.listStatus(location))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if there is no such folder."""
+    return [name for name, _ in list_entries(spark, folder)]
+
+
+def fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A number that changes with the name, size or modification time of any data file under a path."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def write_json(spark: SparkSession, path: str, content: dict) -> None:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +10,20 @@ from earshot.sources import files
 
 # The marker tells a finished folder from a half-written one, so no cluster setting may drop it.
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-# What Spark puts in a table's folder: markers, work folders, data files and partitions.
-TABLE_ENTRY = re.compile(r"[_.].*|part-.*\.parquet|\w+=.*")
+# What Spark puts in a table's folder: data files and markers with their checksums, and the work
+# folders of a write that was stopped.
+TABLE_FILE = re.compile(r"(part-.*\.parquet|_SUCCESS)|\.(part-.*\.parquet|_SUCCESS)\.crc")
+WORK_FOLDER = re.compile(r"_temporary|\.spark-staging-[0-9a-f-]+")
+PARTITION = re.compile(r"\w+=.*")
+
+
+def _holds_only_a_table(spark: SparkSession, path: str) -> bool:
+    def belongs(name: str, is_folder: bool) -> bool:
+        if is_folder and PARTITION.fullmatch(name):
+            return _holds_only_a_table(spark, f"{path}/{name}")
+        return bool((WORK_FOLDER if is_folder else TABLE_FILE).fullmatch(name))
+
+    return not files.is_file(spark, path) and all(starmap(belongs, files.list_entries(spark, path)))
 
 
 def _write(frame: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> DataFrame:
@@ -27,7 +40,7 @@ def write_new(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def write_overwrite(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table in place of an earlier one. A path that holds anything else is refused."""
-    if not all(map(TABLE_ENTRY.fullmatch, files.list_names(frame.sparkSession, path))):
+    if not _holds_only_a_table(frame.sparkSession, path):
         raise FileExistsError(f"{path} holds files that don't belong to a Parquet table")
     return _write(frame, path, "overwrite", partition_by)
 
