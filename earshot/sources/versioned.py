@@ -7,7 +7,7 @@ A ``changes`` folder holds only upserted rows, so an upsert costs as much as its
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +18,7 @@ from earshot.sources import files
 from earshot.sources.sinks import write_overwrite
 
 FOLDER_NAME = re.compile(r"(\d{10})-(changes|snapshot)")
+PARTITION_NAME = re.compile(r"part=(-?\d+)")
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ class VersionedTable:
         """Update or insert one row per key. A ``version`` that is committed already is skipped."""
         self._commit(rows, version, "changes")
         if len(self._in_force()) > self.compact_every:
-            write_overwrite(self.read(), self._folder(self.version(), "snapshot"))
+            self._compact()
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""
@@ -79,7 +80,13 @@ class VersionedTable:
         last = self.version()
         version = last + 1 if version is None else version
         if version > last:
-            write_overwrite(rows, self._folder(version, kind))
+            self._write(rows, self._folder(version, kind))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        write_overwrite(rows, folder)
+
+    def _compact(self) -> None:
+        self._write(self.read(), self._folder(self.version(), "snapshot"))
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}-{kind}"
@@ -100,3 +107,51 @@ class VersionedTable:
                 if kind == "snapshot":
                     break
         return folders[::-1]
+
+
+@dataclass(frozen=True, kw_only=True)
+class PartitionedTable(VersionedTable):
+    """A versioned table whose work follows the partitions that are touched, not its whole size.
+
+    ``partition`` computes an integer from the keys. Compaction rewrites only the partitions that
+    have changed, and a small file beside the snapshot says which older snapshots hold the others.
+    With ``only``, the table shows just those partitions.
+    """
+
+    partition: Column
+    only: frozenset[int] | None = None
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that some of ``rows`` belong to."""
+        touched = frozenset(row[0] for row in rows.select(self.partition).distinct().collect())
+        return replace(self, only=touched).read()
+
+    def superseded(self) -> list[str]:
+        """The folders of which new readers need no partition."""
+        needed = {name for folder in self._in_force() for name in self._homes(*folder).values()}
+        return [folder for folder in super().superseded() if folder.rpartition("/")[2] not in needed]
+
+    def _homes(self, version: int, kind: str) -> dict[int, str]:
+        """For each partition of a version, the name of the folder that holds it."""
+        folder = self._folder(version, kind)
+        inherited = files.read_json(self.spark, f"{folder}.json") or {}
+        written = filter(None, map(PARTITION_NAME.fullmatch, files.list_names(self.spark, folder)))
+        homes = inherited | {name[1]: folder.rpartition("/")[2] for name in written}
+        return {int(part): home for part, home in homes.items()}
+
+    def _read(self, version: int, kind: str) -> DataFrame:
+        homes = self._homes(version, kind)
+        parts = homes.keys() if self.only is None else homes.keys() & self.only
+        paths = [f"{self.path}/{homes[part]}/part={part}" for part in sorted(parts)]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        write_overwrite(rows.withColumn("part", self.partition).hint("rebalance", "part"), folder, ["part"])
+
+    def _compact(self) -> None:
+        homes = {"snapshot": {}, "changes": {}}
+        for version, kind in self._in_force():
+            homes[kind] |= self._homes(version, kind)
+        folder = self._folder(self.version(), "snapshot")
+        files.write_json(self.spark, f"{folder}.json", homes["snapshot"])
+        self._write(replace(self, only=frozenset(homes["changes"])).read(), folder)

@@ -7,7 +7,7 @@ from earshot.functions.dates import utc_date
 from earshot.operators.plays import PAIR, has_ids
 from earshot.operators.popularity import LIST_LENGTH, top_tracks, track_scores
 from earshot.operators.ranking import top_k_per_group
-from earshot.sources.versioned import VersionedTable
+from earshot.sources.versioned import PartitionedTable, VersionedTable
 from earshot.streaming.runner import StreamJob, StreamOptions, append_to_folder, first_deliveries, start_query
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -17,6 +17,7 @@ COUNTS_SCHEMA = (
     "first_played_at timestamp, last_played_at timestamp"
 )
 TOP_SCHEMA = "track_id string, score bigint, rank int"
+LISTENS_SCHEMA = "play_date date, track_id string, user_id string, plays bigint"
 CHART_SCHEMA = "play_date date, track_id string, plays bigint, listeners bigint, rank int"
 
 
@@ -63,31 +64,31 @@ def chart_days(
     Events that are undated, or were received over ``late_hours`` after they were played, go to
     ``out/set_aside``. That is decided from the event alone, because a watermark would make the
     chart depend on the order of arrival and on devices whose clocks run ahead.
+
+    Events are spread by their id and counted per day, track and user before they are brought
+    together, so no key is hot. ``out/listens`` holds those counts, and a batch rolls up its own days.
     """
-    day_track = ["play_date", "track_id"]
-    table = VersionedTable(events.sparkSession, f"{out}/chart", CHART_SCHEMA, ["play_date", "rank"])
+    spark, day_track = events.sparkSession, ["play_date", "track_id"]
+    table = VersionedTable(spark, f"{out}/chart", CHART_SCHEMA, ["play_date", "rank"])
+    listens = PartitionedTable(
+        spark, f"{out}/listens", LISTENS_SCHEMA, [*day_track, "user_id"], partition=F.unix_date("play_date")
+    )
     delay = F.unix_micros("received_at") - F.unix_micros("played_at")
     in_time = F.coalesce(delay <= late_hours * MICROS_PER_HOUR, F.lit(False))
     plays = events.where(has_ids())
 
-    # An event leaves one mark for the play and one for its listener; repeated marks are dropped.
-    marks = plays.where(in_time).withColumn("is_play", F.explode(F.lit([True, False])))
-    distinct_marks = marks.select(
-        utc_date("played_at").alias("play_date"),
-        "track_id",
-        F.when(F.col("is_play"), F.col("event_id")).alias("play"),
-        F.when(~F.col("is_play"), F.col("user_id")).alias("listener"),
-    ).dropDuplicates()
-    totals = distinct_marks.groupBy(day_track).agg(
-        F.count("play").alias("plays"), F.count("listener").alias("listeners")
+    counts = (
+        first_deliveries(plays.where(in_time))
+        .groupBy(utc_date("played_at").alias("play_date"), "track_id", "user_id")
+        .agg(F.count("*").alias("plays"))
     )
 
-    def correct(changed: DataFrame, batch_id: int) -> None:
-        # Totals only grow, so a day's new chart lies within its old one and what changed.
-        charted = table.read().join(changed.select("play_date").distinct(), "play_date", "left_semi")
-        contenders = charted.drop("rank").join(changed, day_track, "left_anti").unionByName(changed)
-        table.upsert(top_k_per_group(contenders, ["play_date"], [F.desc("plays"), "track_id"], k), batch_id)
+    def correct(updated: DataFrame, batch_id: int) -> None:
+        listens.upsert(updated, batch_id)
+        totals = listens.read_around(updated).groupBy(day_track)
+        totals = totals.agg(F.sum("plays").alias("plays"), F.count("*").alias("listeners"))
+        table.upsert(top_k_per_group(totals, ["play_date"], [F.desc("plays"), "track_id"], k), batch_id)
 
-    charting = start_query(totals, correct, f"{out}/checkpoints/chart", "update", options)
+    charting = start_query(counts, correct, f"{out}/checkpoints/chart", "update", options)
     aside = append_to_folder(first_deliveries(plays.where(~in_time)), out, "set_aside", options)
     return StreamJob([charting, *aside.queries], table.read)

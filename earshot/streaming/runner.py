@@ -20,6 +20,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BYTES_PER_BATCH = 64 * 2**30
+
 _start_lock = threading.Lock()
 
 
@@ -60,10 +62,15 @@ class StreamJob:
 def read_file_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that appear in a folder. The path may also be a single file."""
+    """Stream the Parquet files that appear in a folder. The path may also be a single file.
+
+    A backlog is worked off in batches of ``files_per_batch`` files, or else of ``BYTES_PER_BATCH``.
+    """
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # The file source takes folders and patterns but not files, so a file is named as a pattern.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.dates import utc_date
+from earshot.functions.hashing import bucket_of
 from earshot.functions.lists import or_empty
 from earshot.operators.als import fold_in_users
 from earshot.operators.evaluation import first_positions
@@ -20,10 +21,13 @@ from earshot.operators.popularity import (
     track_scores,
 )
 from earshot.operators.skew import lookup, spread
+from earshot.session import materialize, small_table
 from earshot.sources.sinks import write_if_absent
-from earshot.sources.versioned import VersionedTable
+from earshot.sources.versioned import PartitionedTable, VersionedTable
 from earshot.streaming.runner import StreamJob, StreamOptions, append_to_folder, first_deliveries, start_query
 
+USER_BUCKETS = 32
+
 HISTORIES_SCHEMA = "user_id string, track_id string, plays bigint"
 VECTORS_SCHEMA = "user_id string, n_events bigint, features array<double>"
 LISTS_SCHEMA = "user_id string, tracks array<string>, n_left int"
@@ -57,21 +61,30 @@ def fold_in_arrivals(
     out: str,
     objective: LeastSquares = LeastSquares(),
     options: StreamOptions = StreamOptions(),
+    n_buckets: int = USER_BUCKETS,
 ) -> StreamJob:
     """Keep ``out/vectors``: a vector for each user that the model lacks, from all their plays.
 
-    Each batch adds to the stored ``histories`` and solves only the users that it touches.
+    Each batch adds to the stored ``histories``, reads only the buckets of its own users, and solves
+    only those users. The first start stores the model's tracks and users, and fixes ``n_buckets``.
     """
     spark = events.sparkSession
-    histories = VersionedTable(spark, f"{out}/histories", HISTORIES_SCHEMA, PAIR, {"plays": F.sum("plays")})
-    vectors = VersionedTable(spark, f"{out}/vectors", VECTORS_SCHEMA, ["user_id"])
-    gram = gram_matrix(track_vectors, rank)
+    tracks = write_if_absent(spark, f"{out}/tracks", lambda: track_vectors.select("track_id", "features"))
+    known = write_if_absent(spark, f"{out}/known_users", lambda: user_codes.select("user_id"))
+    layout = write_if_absent(spark, f"{out}/layout", lambda: small_table(spark, [(n_buckets,)], "n_buckets int"))
+    bucket = bucket_of(layout.first().n_buckets, "user_id")
+    histories = PartitionedTable(
+        spark, f"{out}/histories", HISTORIES_SCHEMA, PAIR, {"plays": F.sum("plays")}, partition=bucket
+    )
+    vectors = PartitionedTable(spark, f"{out}/vectors", VECTORS_SCHEMA, ["user_id"], partition=bucket)
+    gram = gram_matrix(tracks, rank)
 
     def refresh(rows: DataFrame, batch_id: int) -> None:
         counts = rows.groupBy(PAIR).agg(F.count("*").alias("plays"))
-        unknown = lookup(counts, user_codes.select("user_id"), "user_id", "left_anti")
+        unknown = materialize(lookup(counts, known, "user_id", "left_anti"))
         histories.upsert(unknown, batch_id)
-        solved = fold_in_users(restrict_to_users(histories.read(), rows), track_vectors, gram, objective)
+        played = restrict_to_users(histories.read_around(unknown), unknown)
+        solved = fold_in_users(played, tracks, gram, objective)
         vectors.upsert(solved.select("user_id", F.col("plays").alias("n_events"), "features"), batch_id)
 
     plays = first_deliveries(events.where(has_ids()).select("event_id", *PAIR))

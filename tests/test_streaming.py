@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import UTC, datetime
 
 import numpy as np
 import pytest
@@ -88,6 +89,19 @@ def test_daily_chart(spark, awkward, run_in_pieces, tmp_path):
     assert_side_output(spark, tmp_path / "out" / "set_aside", awkward, f"{has_ids} AND {late}")
 
 
+def test_daily_chart_spreads_one_user_replaying_one_track(spark, tmp_path):
+    noon = datetime(2024, 3, 4, 12, tzinfo=UTC)
+    log = [(n, f"u{n % 97}" if n % 3 else "fan", f"t{n % 31}" if n % 3 else "hit", noon, noon) for n in range(6000)]
+    folder = datasets.write_folder(tmp_path, {"play_log": log + log[:500]})
+    events = read_file_stream(spark, f"{folder}/play_log.parquet", TABLES["play_log"])
+    job = charts.chart_days(events, f"{folder}/out", options=StreamOptions(state_partitions=4))
+    assert_matches_sql(job.finish(), folder, streams.DAILY_CHART_SQL)
+    # Only redeliveries meet a key that is known already; the fan's plays arrive as one count per task.
+    counting, deduplicating = job.queries[0].recentProgress[0].stateOperators
+    assert deduplicating.customMetrics["numDroppedDuplicateRows"] == 500
+    assert counting.numRowsUpdated == len({event[1:3] for event in log})
+
+
 def test_encoding(data, awkward, run_in_pieces):
     codes = data.table("user_codes"), data.table("track_codes")
     result = run_in_pieces(serving.encode_events, *codes)
