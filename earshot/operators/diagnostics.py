@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.operators.evaluation import first_positions, score_lists
-from earshot.operators.plays import distinct_pairs, listeners, played_tracks, restrict_to_users
+from earshot.operators.plays import PAIR, distinct_pairs, listeners, played_tracks, restrict_to_users
 from earshot.operators.popularity import top_tracks, track_scores, with_pool_rank
 from earshot.operators.skew import flag_members, lookup
 from earshot.session import materialize
@@ -77,10 +77,11 @@ def popularity_bias(lists: DataFrame, plays: DataFrame, head_size: int) -> DataF
 
 def cold_start_report(truth: DataFrame, plays: DataFrame) -> DataFrame:
     """``(split_name, status, n_pairs, n_users, n_tracks, share)``: which pairs can be predicted."""
-    histories = restrict_to_users(plays, truth)
+    truth = materialize(truth)
+    histories = materialize(distinct_pairs(restrict_to_users(plays, truth)))
     flagged = flag_members(truth, listeners(histories), "knows_user")
     flagged = flag_members(flagged, played_tracks(plays), "knows_track")
-    flagged = flag_members(flagged, distinct_pairs(histories), "heard")
+    flagged = flagged.join(histories.withColumn("heard", F.lit(True)), PAIR, "left")
     status = (
         F.when(~F.col("knows_user") & ~F.col("knows_track"), "both_unknown")
         .when(~F.col("knows_user"), "unknown_user")

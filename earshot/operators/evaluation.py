@@ -14,6 +14,7 @@ from earshot.functions.lists import average_precision, discounted_gain, list_fie
 from earshot.operators.plays import PAIR, distinct_pairs, restrict_to_users
 from earshot.operators.ranking import ranked_lists
 from earshot.operators.skew import flag_members, lookup
+from earshot.session import materialize
 
 
 def track_lists(submitted: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def exclude_heard(lists: DataFrame, plays: DataFrame, by: Sequence[str] = ()) ->
     """Strike from each list the tracks that its user has a play row for. The rest close ranks."""
     keys = [*by, "user_id"]
     entries = lists.select(*keys, F.posexplode("tracks").alias("rank", "track_id"))
-    unheard = lookup(entries, distinct_pairs(restrict_to_users(plays, lists)), PAIR, "left_anti")
+    unheard = entries.join(distinct_pairs(restrict_to_users(plays, lists)), PAIR, "left_anti")
     shortened = lists.drop("tracks").join(ranked_lists(unheard, *by), keys, "left")
     return shortened.withColumn("tracks", or_empty("tracks"))
 
@@ -45,7 +46,8 @@ def pair_with_truth(lists: DataFrame, truth: DataFrame, keep_unlisted: bool = Fa
 
     Held-out users without a list drop out, or get an empty one with ``keep_unlisted``.
     """
-    paired = truth_sets(truth).join(lists, "user_id", "left" if keep_unlisted else "inner")
+    wanted = truth if keep_unlisted else restrict_to_users(truth, lists)
+    paired = truth_sets(wanted).join(lists, "user_id", "left")
     return paired.withColumn("tracks", or_empty("tracks"))
 
 
@@ -108,7 +110,7 @@ def mean_average_precision(truth: DataFrame, lists: DataFrame, splits: Sequence[
 
     ``map_scored`` leaves out the users it has no list for; ``map_all`` counts them as zero.
     """
-    by = ["recommender", "split_name"]
+    by, truth = ["recommender", "split_name"], materialize(truth)
     totals = score_lists(truth, lists, by).groupBy(by)
     totals = totals.agg(F.count("*").alias("n_scored"), F.sum("ap").alias("ap"))
     sizes = truth.groupBy("split_name").agg(F.count_distinct("user_id").alias("n_users"))

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from earshot.functions.hashing import bucket_of
 from earshot.functions.lists import or_empty, ordered_list
-from earshot.operators.plays import has_ids, listeners, pair_plays, total_plays
+from earshot.operators.plays import has_ids, pair_plays, restrict_to_users, total_plays
 from earshot.operators.ranking import number_rows, top_k_per_group, top_n
 from earshot.operators.skew import flag_members, lookup, spread
 from earshot.session import materialize
 
 LIST_LENGTH = 500
 POOL_SIZE = 1000
+LARGEST_POOL = 100_000
 
 
 def track_scores(plays: DataFrame) -> DataFrame:
@@ -35,6 +36,8 @@ def popularity_signals(plays: DataFrame, damping: float = 100) -> DataFrame:
 
 def top_tracks(scores: DataFrame, n: int) -> DataFrame:
     """The pool of the first ``n`` tracks by descending score, then by track id."""
+    if not 0 < n <= LARGEST_POOL:
+        raise ValueError(f"A pool is broadcast, so it must hold 1 to {LARGEST_POOL} tracks, not {n}")
     return top_n(scores, "score", "track_id", n)
 
 
@@ -80,7 +83,7 @@ def recommend_popular_unseen(
     than ``k``. A user who has heard most of the pool gets a shorter one.
     """
     pool = materialize(with_tie_rank(top_tracks(track_scores(plays), pool_size)))
-    heard = heard_in_pool(plays, pool, "rank").join(users, "user_id", "left_semi")
+    heard = heard_in_pool(restrict_to_users(plays, users), pool, "rank")
     histories = spread(users.join(heard, "user_id", "left"), "user_id")
     # A list ends at the latest with the tracks that tie with pool rank k + the number heard.
     tie_ends = pool_array(pool.withColumn("end", F.max("rank").over(Window.partitionBy("score"))), "end")
@@ -101,7 +104,7 @@ def locate_in_unseen_lists(
     """
     scores = materialize(track_scores(plays))
     pool = with_tie_rank(top_tracks(scores, pool_size))
-    heard = heard_in_pool(plays, pool, "rank").join(listeners(held_out), "user_id", "left_semi")
+    heard = heard_in_pool(restrict_to_users(plays, held_out), pool, "rank")
     rows = flag_members(with_pool_rank(held_out, pool), scores.select("track_id"), "known")
     rows = lookup(rows, heard, "user_id", "left")
 
