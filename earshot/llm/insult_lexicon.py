@@ -6,6 +6,8 @@ An entry of the lexicon is a lower-case word, or a stem followed by ``*``.
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,11 @@ WORD = re.compile(r"\w+(?:'\w+)?")
 STEM_LENGTHS = range(4, 10)
 LONGEST_WORD = 40
 MOST_CANDIDATES = 5000
+REMEMBERED_WORDS = 1 << 18
 LEAST_SUPPORT = 2
 LEAST_PRECISION = 0.5
 # The log-likelihood that an entry must add. Less is reached by chance among so many words.
-LEAST_GAIN = 6.0
+LEAST_GAIN = 9.0
 
 
 def normalise(text: str) -> str:
@@ -36,26 +39,33 @@ def entries_for(word: str) -> list[str]:
 
 
 def learn_insults(examples: DataFrame) -> dict[str, float]:
-    """Entries for a bounded sample of ``(text, toxic)``, each with the share of its documents that is toxic."""
+    """Entries for a bounded sample of ``(text, toxic)``, each with the share of its uses that is toxic.
+
+    A *use* is a distinct word of a document, so repeating a word proves nothing more.
+    """
     candidates = _candidates(examples)
     if not candidates:
         return {}
     numbers = {entry: number for number, entry in enumerate(candidates)}
 
     def start() -> Analysis:
-        def occurrences(texts: pa.Array) -> Iterator[tuple[list[int], list[int]]]:
-            documents = [WORD.findall(normalise(text)) for text in as_strings(texts)]
-            fitting = {word: numbers.keys() & entries_for(word) for word in set().union(*documents)}
-            for words in documents:
-                found = Counter(numbers[entry] for word in words for entry in fitting[word])
-                yield list(found), list(found.values())
+        @lru_cache(REMEMBERED_WORDS)
+        def fitting(word: str) -> list[int]:
+            return [numbers[entry] for entry in entries_for(word) if entry in numbers]
+
+        def uses(texts: pa.Array) -> Iterator[tuple[int, list[int], list[int]]]:
+            for words in map(_vocabulary, as_strings(texts)):
+                found = Counter(chain.from_iterable(map(fitting, words)))
+                yield len(words), list(found), list(found.values())
+
+        return uses
+
+    counted = map_texts(examples, "n_words int, entries array<smallint>, counts array<int>", start)
+    return _select(candidates, counted.drop("text").toArrow())
 
-        return occurrences
 
-    found = map_texts(examples, "entries array<int>, counts array<int>", start).drop("text").toArrow()
-    documents = pc.list_parent_indices(found["entries"]).to_numpy()
-    entries, counts = (pc.list_flatten(found[name]).to_numpy() for name in ("entries", "counts"))
-    return _select(candidates, found["toxic"].to_numpy(), documents, entries, counts)
+def _vocabulary(text: str) -> set[str]:
+    return set(WORD.findall(normalise(text)))
 
 
 def _candidates(examples: DataFrame) -> list[str]:
@@ -65,7 +75,7 @@ def _candidates(examples: DataFrame) -> list[str]:
         for batch in slices(batches):
             holders = {False: Counter(), True: Counter()}
             for text, toxic in zip(as_strings(batch["text"]), batch["toxic"].to_pylist()):
-                holders[toxic].update(set(WORD.findall(normalise(text))))
+                holders[toxic].update(_vocabulary(text))
             for toxic, counts in holders.items():
                 words, n = pa.array(counts, pa.string()), np.fromiter(counts.values(), np.int64)
                 yield pa.record_batch({"word": words, "n": n, "n_toxic": n * toxic})
@@ -77,44 +87,44 @@ def _candidates(examples: DataFrame) -> list[str]:
     entries = words.withColumn("entry", F.explode(F.array("word", *stems))).dropna().groupBy("entry").agg(*sums)
     n, n_toxic = F.col("n"), F.col("n_toxic")
     likely = entries.where((n_toxic >= LEAST_SUPPORT) & (n_toxic >= LEAST_PRECISION * n))
-    return [row.entry for row in likely.orderBy(F.desc(n_toxic * n_toxic / n), "entry").take(MOST_CANDIDATES)]
+    # Of entries with the same uses, the most specific is the safest.
+    order = F.desc(n_toxic * n_toxic / n), F.col("entry").endswith("*"), F.desc(F.length("entry")), "entry"
+    return [row.entry for row in likely.orderBy(*order).take(MOST_CANDIDATES)]
 
 
-def _select(
-    candidates: list[str], toxic: np.ndarray, documents: np.ndarray, entries: np.ndarray, counts: np.ndarray
-) -> dict[str, float]:
-    """Choose entries one by one, each time the one that best explains what is still unexplained.
+def _select(candidates: list[str], uses: pa.Table) -> dict[str, float]:
+    """Choose entries one by one, each time the one whose uses are least likely to be toxic by chance.
 
-    Every occurrence of a chosen entry halves the weight of a toxic document. Otherwise all rare
-    words of a much-copied toxic document would pass for insults.
+    Every use of a chosen entry halves the weight of a toxic document. Otherwise all rare words of a
+    much-copied toxic document would pass for insults.
     """
+    toxic, n_words = uses["toxic"].to_numpy(), uses["n_words"].to_numpy()
+    documents = pc.list_parent_indices(uses["entries"]).to_numpy()
+    entries, counts = (pc.list_flatten(uses[name]).to_numpy() for name in ("entries", "counts"))
 
-    def per_entry(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(entries, weights[documents], len(candidates))
+    def per_entry(weights: np.ndarray, times: np.ndarray | int = counts) -> np.ndarray:
+        return np.bincount(entries, weights[documents] * times, len(candidates))
 
-    n_toxic, n_clean = per_entry(toxic), per_entry(~toxic)
-    precision = n_toxic / (n_toxic + n_clean + 1)
+    n_clean, clean_words = per_entry(~toxic), n_words[~toxic].sum()
+    precision = per_entry(toxic) / (per_entry(toxic) + n_clean + 1)
     available, unexplained, lexicon = precision >= LEAST_PRECISION, toxic.astype(float), {}
-    while available.any():
-        support = per_entry(unexplained)
-        inside = _log_likelihood(support, n_clean)
-        outside = _log_likelihood(unexplained.sum() - support, (~toxic).sum() - n_clean)
-        gains = inside + outside - _log_likelihood(unexplained.sum(), (~toxic).sum())
-        leans_toxic = support * (~toxic).sum() > n_clean * unexplained.sum()
-        gains = np.where(available & leans_toxic & (support >= LEAST_SUPPORT), gains.round(6), 0)
-        best = gains.argmax()
-        if gains[best] < LEAST_GAIN:
+    while (open_entries := np.flatnonzero(available & (per_entry(unexplained, 1) >= LEAST_SUPPORT))).size:
+        toxic_words = unexplained @ n_words
+        chance = toxic_words / (toxic_words + clean_words + 1)
+        gains = _surprise(per_entry(unexplained)[open_entries], n_clean[open_entries], chance).round(6)
+        if gains.max() < LEAST_GAIN:
             break
+        best = open_entries[gains.argmax()]
         lexicon[candidates[best]] = float(precision[best])
         unexplained[documents[entries == best]] *= 0.5 ** counts[entries == best]
         available &= [not _overlap(candidates[best], other) for other in candidates]
     return lexicon
 
 
-def _log_likelihood(n_toxic: np.ndarray, n_clean: np.ndarray) -> np.ndarray:
-    """The log-likelihood of so many labels of each kind, under their own proportion."""
-    n_toxic, n_clean = np.maximum(n_toxic, 1e-12), np.maximum(n_clean, 1e-12)
-    return sum(n * np.log(n / (n_toxic + n_clean)) for n in (n_toxic, n_clean))
+def _surprise(n_toxic: np.ndarray, n_clean: np.ndarray, chance: float) -> np.ndarray:
+    """The log-likelihood ratio of a higher toxic share than ``chance``; 0 if the share is lower."""
+    share = np.clip(n_toxic / (n_toxic + n_clean), chance, 1 - 1e-12)
+    return n_toxic * np.log(share / chance) + n_clean * np.log((1 - share) / (1 - chance))
 
 
 def _overlap(first: str, second: str) -> bool:

@@ -21,14 +21,13 @@ from earshot.functions.matrices import to_matrix
 from earshot.llm.abuse_grammar import CLASSES, HARM, INSULT, OTHER, QUOTE, TAG_WEIGHTS, build_grammar, is_hit
 from earshot.llm.batches import Analysis, as_strings, map_texts
 from earshot.llm.columns import or_blank, reads
-from earshot.llm.insult_lexicon import WORD, entries_for, learn_insults, normalise
+from earshot.llm.insult_lexicon import REMEMBERED_WORDS, WORD, entries_for, learn_insults, normalise
 from earshot.session import materialize
 
 CLAUSE = re.compile(r"[^.!?;\n]+|\n")
 TOKEN = re.compile(rf"{WORD.pattern}|[\"“”„«»,:]")
 MATCHES = "matches array<struct<start: int, end: int, word: string, tags: array<string>, weight: double>>"
 BUILT_IN_INSULT_WEIGHT = 0.9
-REMEMBERED_WORDS = 1 << 18
 # A built-in tag weight counts as much as this many labelled hits.
 PRIOR_HITS = 5
 # How far labels may pull the coefficients from the built-in ones, as a standard deviation.
