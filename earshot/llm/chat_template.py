@@ -18,6 +18,8 @@ TAG_START, ESCAPED_TAG_START = re.compile(f"<{REST_OF_TAG}"), re.compile(rf"<\\{
 TURN = re.compile(f"{TURN_START}(.*?){ROLE_END}(.*?){TURN_END}", re.DOTALL)
 # The four tags around a turn and the line break after it.
 TOKENS_PER_TURN = 5
+# Pixels, seconds or pages beyond this can only be damaged data, and count as unknown.
+LARGEST_MEASURE = 10**9
 
 Part = Mapping[str, object]
 
@@ -109,4 +111,4 @@ class TurnWriter:
 
 def _measure(part: Part, name: str) -> float:
     value = part.get(name) or 0
-    return value if 0 < value < math.inf else 0
+    return value if 0 < value <= LARGEST_MEASURE else 0

@@ -12,13 +12,14 @@ from earshot.session import small_table
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpora import with_clashes
 
-FRAGMENTS = st.sampled_from(["<", "\\", "/", "turn>", "role>", "image>", "</turn>\n", "<turn><role>", "a < b", "\n", "😀"])
+FRAGMENTS = st.sampled_from([*"<\\/\n😀", "turn>", "role>", "image>", "</turn>\n", "<turn><role>", "a < b"])
 
 
 def audit_by_hand(conv_id, turns):
     learned = "".join(text for role, text in turns if role == "assistant")
     whole = "".join(f"{role}\n{text}\n" for role, text in turns)
-    return conv_id, len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest()
+    of_turns, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, learned))
+    return conv_id, len(turns), of_turns, len(learned), of_loss
 
 
 def digests(segments):
@@ -48,7 +49,8 @@ def test_parts_become_placeholders_in_order(spark):
         {"type": "video", "uri": "d.mp4"},
         {"type": "audio", "seconds": float("nan")},
     ]
-    answer = [{"type": "text", "text": "one"}, {"type": "image", "width": 9999, "height": 9999}, {"type": "text", "text": "two"}]
+    huge = {"type": "image", "width": 9999, "height": 9999}
+    answer = [{"type": "text", "text": "one"}, huge, {"type": "text", "text": "two"}]
     rows = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", None)]
     (segment,) = format_chats(small_table(spark, rows, f"conv_id int, turn int, role string, parts {PARTS}")).collect()
     assert segment.formatted == (
@@ -58,8 +60,8 @@ def test_parts_become_placeholders_in_order(spark):
     )
     assert [segment.formatted[start:end] for start, end in segment.loss_spans] == ["one", "two"]
     found = [(segment.formatted[start : start + 4], uri, cost) for _, uri, start, cost in segment.attachments]
-    costs = [3, 51, 3072, 1, 1, 4096]
-    assert found == list(zip("<ima <aud <doc <att <aud <ima".split(), ["a.png", "b.wav", "c.pdf", "d.mp4", None, None], costs))
+    uris, costs = ["a.png", "b.wav", "c.pdf", "d.mp4", None, None], [3, 51, 3072, 1, 1, 4096]
+    assert found == list(zip("<ima <aud <doc <att <aud <ima".split(), uris, costs))
     # "assistant" is two tokens, and the other five words are one each.
     assert segment.n_tokens == sum(costs) + 3 * TOKENS_PER_TURN + 7
 
@@ -69,14 +71,16 @@ def test_odd_rows(spark):
     rows = [(1, None, "assistant", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, None, "c")]
     rows += [(1, -300, "assistant", None), (1, 1, "assistant", long), (1, 1, "assistant", long), (None, 0, "user", "")]
     turns = with_clashes(small_table(spark, rows, SCHEMAS["conversations"]), "parts", "block")
-    ordered = [("assistant", ""), ("", "c"), ("user", "a"), ("user", "b"), *[("assistant", long)] * 2, ("assistant", "last")]
-    assert_rows(digests(format_chats(text_messages(turns))), [audit_by_hand(1, ordered), audit_by_hand(None, [("user", "")])])
+    ordered = [("assistant", ""), ("", "c"), ("user", "a"), ("user", "b"), *[("assistant", long)] * 2]
+    expected = [audit_by_hand(1, [*ordered, ("assistant", "last")]), audit_by_hand(None, [("user", "")])]
+    assert_rows(digests(format_chats(text_messages(turns))), expected)
     assert digests(format_chats(text_messages(turns.limit(0)))).count() == 0
 
 
 def test_a_long_conversation_is_cut_into_bounded_segments(spark):
     turns = [(("user", "assistant")[i % 2], f"turn {i}") for i in range(3000)]
-    messages = text_messages(small_table(spark, [(1, i, *turn) for i, turn in enumerate(turns)], SCHEMAS["conversations"]))
+    rows = [(1, i, *turn) for i, turn in enumerate(turns)]
+    messages = text_messages(small_table(spark, rows, SCHEMAS["conversations"]))
     segments = format_chats(messages.repartition(4), ChatFormat(block_turns=100, segment_chars=1000))
     ((n_blocks, longest),) = rows_of(segments.selectExpr("count(DISTINCT block)", "max(length(formatted))"))
     assert n_blocks == 30 and longest < 1100

@@ -58,13 +58,15 @@ def test_expectation_maximisation_finds_the_best_mixture():
     likelihoods = np.random.default_rng(0).dirichlet(np.full(50, 0.2), size=2).T
     shares, fit = fit_shares(likelihoods, counts := 1000 * likelihoods @ [0.25, 0.75])
     assert shares == pytest.approx([0.25, 0.75], abs=0.01)
-    assert fit == pytest.approx(max(counts @ np.log(likelihoods @ [p, 1 - p]) for p in np.linspace(0.01, 0.99, 99)), abs=0.1)
+    best = max(counts @ np.log(likelihoods @ [p, 1 - p]) for p in np.linspace(0.01, 0.99, 99))
+    assert fit == pytest.approx(best, abs=0.1)
 
 
 def test_odd_rows(spark, model, unseen):
     long = f"{unseen['en'][:2000]} {unseen['de'] * 60}"
     babel = " ".join(text[:1500] for text in unseen.values())
-    docs = with_clashes(texts_table(spark, [(1, None), (2, ""), (3, "12 ?! 😀"), (None, long), (None, long), (4, babel)]))
+    rows = [(1, None), (2, ""), (3, "12 ?! 😀"), (None, long), (None, long), (4, babel)]
+    docs = with_clashes(texts_table(spark, rows))
     found = identify_languages(docs.withColumn("lang_pred", F.lit(0)), model).where("doc_id IS DISTINCT FROM 4")
     expected = [(1, "und", 0.0), (2, "und", 0.0), (3, "und", 0.0), (None, "de", 1.0), (None, "de", 1.0)]
     assert_rows(found.select("doc_id", "lang_pred", F.round("lang_score", 1)), expected)

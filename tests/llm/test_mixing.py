@@ -27,7 +27,8 @@ def targets_by_resharing(sizes, weights):
 @pytest.mark.parametrize("data", ["typical", "awkward_corpus"])
 def test_every_source_comes_near_its_target(spark, request, data):
     folder = request.getfixturevalue(data)
-    docs = {i: (source, len(spaced_words(text))) for i, source, text in stored(folder, "documents", "doc_id", "source", "text")}
+    texts = stored(folder, "documents", "doc_id", "source", "text")
+    docs = {doc_id: (source, len(spaced_words(text))) for doc_id, source, text in texts}
     lengths = defaultdict(list)
     for source, size in docs.values():
         lengths[source].append(size)
@@ -47,7 +48,8 @@ def test_every_source_comes_near_its_target(spark, request, data):
 
 def test_excess_is_reshared_until_no_source_is_over(spark):
     sizes = [("a", 10), ("b", 100), ("c", 880), ("empty", 0), ("unweighted", 10)]
-    weights = small_table(spark, [("a", 1.0), ("b", 0.5), ("b", 0.5), ("c", 1.0), ("empty", 1.0), ("absent", 9.0)], WEIGHTS)
+    given = [("a", 1.0), ("b", 0.5), ("b", 0.5), ("c", 1.0), ("empty", 1.0), ("absent", 9.0)]
+    weights = small_table(spark, given, WEIGHTS)
     table = small_table(spark, sizes, "source string, source_size bigint")
     for budget, last in ((1.0, 670.0), (10.0, 2640.0)):
         found = source_targets(table, weights, MixSettings(budget)).select("source", "target")

@@ -77,7 +77,8 @@ def test_signatures_agree_as_often_as_the_sets_overlap(size):
 def test_pairs_at_the_threshold_share_a_bucket():
     similarity = Similarity(3, 85)
     values = np.random.default_rng(0).integers(2**63, size=(3000, 200), dtype=np.uint64)
-    keys = [band_keys(list(part), similarity.n_bands, similarity.band_size) for part in (values[:, 15:], values[:, :-15])]
+    sides = values[:, 15:], values[:, :-15]
+    keys = [band_keys(list(side), similarity.n_bands, similarity.band_size) for side in sides]
     assert (keys[0] == keys[1]).any(axis=1).mean() >= 0.999
 
 

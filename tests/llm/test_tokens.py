@@ -53,13 +53,15 @@ def test_splitting_never_changes_a_count(name, splits):
 @pytest.mark.parametrize("data", ["tiny", "awkward_corpus"])
 def test_the_report_equals_the_library(spark, request, data):
     folder, whole = request.getfixturevalue(data), whole_text_counter(USUAL_TOKENIZER)
-    counted = [(i, len((text or "").encode()), whole(text)) for i, text in stored(folder, "documents", "doc_id", "text")]
+    docs = stored(folder, "documents", "doc_id", "text")
+    counted = [(doc_id, len((text or "").encode()), whole(text)) for doc_id, text in docs]
     assert_rows(queries.token_count_report(spark, folder), [(*row, row[2] > 512) for row in counted])
 
 
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "the end"), (None, "the end"), (3, "the" + " end" * 600_000)]
-    counted = count_tokens(with_clashes(texts_table(spark, rows), "n_tokens"), str(tokenizer_path("piece_bpe_32k.model")))
+    docs = with_clashes(texts_table(spark, rows), "n_tokens")
+    counted = count_tokens(docs, str(tokenizer_path("piece_bpe_32k.model")))
     expected = [(1, 0, 0), (2, 0, 0), (None, 7, 2), (None, 7, 2), (3, 2_400_003, 600_001)]
     assert_rows(counted.select("doc_id", "n_bytes", "n_tokens"), expected)
     assert_carries_clashes(counted)

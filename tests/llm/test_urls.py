@@ -17,7 +17,8 @@ def test_the_automaton_agrees_with_regular_expressions(n_patterns):
     rng = random.Random(n_patterns)
     drawn = [(rng.choices(list(AS_REGEX), k=rng.randrange(2, 9)), rng.randrange(3)) for _ in range(n_patterns)]
     globs = ["".join(elements) + "*" * stars for elements, stars in drawn]
-    regexes = [re.compile("".join(map(AS_REGEX.get, elements)) + ["", "[^/]*", ".*"][stars]) for elements, stars in drawn]
+    endings = "", "[^/]*", ".*"
+    regexes = [re.compile("".join(map(AS_REGEX.get, elements)) + endings[stars]) for elements, stars in drawn]
     texts = ["".join(rng.choices("aabb/é*z", k=rng.randrange(12))) for _ in range(3000)]
     expected = [next((i for i, regex in enumerate(regexes) if regex.fullmatch(text)), -1) for text in texts]
     assert WildcardAutomaton.compile(globs).first_matches(texts).tolist() == expected
