@@ -15,15 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot import queries
 from earshot.operators.als import FULL_SETTINGS, TrainingSet, refresh_model
+from earshot.operators.co_listening import N_SIMILAR
 from earshot.operators.evaluation import mean_average_precision, track_lists
+from earshot.operators.explanations import explain
 from earshot.operators.layout import MapSettings, density_grid
-from earshot.operators.plays import split_pairs
+from earshot.operators.model_quality import model_health
+from earshot.operators.plays import listeners, split_pairs
 from earshot.operators.popularity import LIST_LENGTH, POOL_SIZE
-from earshot.plans import baselines, maps, merging, preparation, publishing, sampling, training
+from earshot.operators.splitting import SplitSettings
+from earshot.plans import baselines, maps, merging, preparation, publishing, retraining, sampling, training
 from earshot.session import build_session
 from earshot.sources import files, schemas
+from earshot.sources.als_folders import AlsFolder, load_als_folder, save_als_folder
 from earshot.sources.dataset import Dataset
-from earshot.sources.models import load_model, save_model
+from earshot.sources.models import load_model, locate_model, put_in_service, save_model
 from earshot.sources.readers import SplitPaths, read_table
 from earshot.sources.sinks import write_new
 from earshot.streaming import charts, serving
@@ -37,7 +42,16 @@ OPTIONS = {
     "validation": {"required": True, "help": "Parquet play counts of the validation split"},
     "test": {"required": True, "help": "Parquet play counts of the test split"},
     "genres": {"required": True, "help": "headerless tab-separated text of track id and genre"},
-    "model": {"required": True, "help": "folder of a saved model"},
+    "model": {"required": True, "help": "folder of a saved model, or a service folder"},
+    "service": {"required": True, "help": "folder whose newest model is the one in service"},
+    "mllib-model": {"required": True, "help": "folder of an MLlib ALSModel"},
+    "user-codes": {"required": True, "help": "Parquet (id, user_id) of the ALSModel's numbers"},
+    "track-codes": {"required": True, "help": "Parquet (id, track_id) of the ALSModel's numbers"},
+    "plays": {"required": True, "nargs": "+", "help": "Parquet play counts to pool"},
+    "catalog": {"required": True, "help": "a tagged catalog, as the tag job writes it"},
+    "similar": {"type": int, "default": N_SIMILAR, "help": "number of similar tracks kept per track"},
+    "reasons": {"type": int, "default": 3, "help": "played tracks to name per recommendation"},
+    "hours": {"type": int, "default": retraining.HELD_OUT_HOURS, "help": "end of the log to test on"},
     "lists": {"required": True, "help": "Parquet ranked lists by user and recommender"},
     "log": {"required": True, "help": "Parquet play events"},
     "points": {"required": True, "help": "the points folder of a map"},
@@ -55,7 +69,12 @@ OPTIONS = {
     "save": {"help": "also write the result to this new Parquet folder"},
     "iterations": {"type": int, "default": 3, "help": "number of ALS iterations"},
 }
-SETTINGS = {"als": FULL_SETTINGS, "map": MapSettings(), "sample": sampling.SampleSettings()}
+SETTINGS = {
+    "als": FULL_SETTINGS,
+    "map": MapSettings(),
+    "sample": sampling.SampleSettings(),
+    "split": SplitSettings(),
+}
 STREAM = "out interval files-per-batch state-partitions"
 
 COMMANDS: dict[str, tuple[Command, list[str], dict]] = {}
@@ -82,9 +101,13 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _renames(args: Arguments) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in args.rename)
+
+
 def _splits(args: Arguments) -> SplitPaths:
     paths = (getattr(args, split, None) for split in schemas.SPLITS)
-    return SplitPaths(*paths, renames=dict(pair.split("=", 1) for pair in args.rename))
+    return SplitPaths(*paths, renames=_renames(args))
 
 
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -97,8 +120,8 @@ def _settings(args: Arguments, kind: str):
 
 
 def _vectors(spark: SparkSession, model: str, side: str) -> maps.VectorPaths:
-    rank = load_model(spark, model).rank
-    return maps.VectorPaths(f"{model}/{side}_factors", f"{model}/{side}_codes", rank)
+    folder = locate_model(spark, model)
+    return maps.VectorPaths(f"{folder}/{side}_factors", f"{folder}/{side}_codes", load_model(spark, folder).rank)
 
 
 def _lists(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -125,6 +148,12 @@ def encode(spark: SparkSession, args: Arguments) -> DataFrame:
     return preparation.encode_splits(spark, _splits(args), args.out)
 
 
+@command("plays out split")
+def make_splits(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Cut play counts into training, validation and test splits."""
+    return sampling.write_splits(spark, args.plays, args.out, _settings(args, "split"), _renames(args))
+
+
 @command("train validation test out sample")
 def sample(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write development samples of the splits."""
@@ -143,6 +172,12 @@ def unseen_baseline(spark: SparkSession, args: Arguments) -> DataFrame:
     return baselines.score_unseen_popularity(spark, _splits(args), args.k, args.pool)
 
 
+@command("train validation test out k similar")
+def co_listening(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write and score lists of tracks that share listeners with a user's own."""
+    return baselines.score_co_listening(spark, _splits(args), args.out, args.k, args.similar)
+
+
 @command("train validation test out k als")
 def train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train and save a model, and score it on both holdouts."""
@@ -168,6 +203,43 @@ def refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     return save_model(new, args.out).vectors("track")
 
 
+@command("model service")
+def promote(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Put a saved model into service."""
+    return model_health(load_model(spark, put_in_service(load_model(spark, args.model), args.service)))
+
+
+@command("train log service out k hours als")
+def retrain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Retrain with logged plays, and replace the model in service if the new one is better."""
+    settings = _settings(args, "als"), args.k, args.hours
+    return retraining.retrain_and_promote(spark, _splits(args), args.log, args.service, args.out, *settings)
+
+
+@command("mllib-model user-codes track-codes out")
+def import_model(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Save another program's ALSModel and its dictionaries as a model that every job can use."""
+    paths = AlsFolder(args.mllib_model, args.user_codes, args.track_codes)
+    return model_health(save_model(load_als_folder(spark, paths), args.out))
+
+
+@command("model out")
+def export_model(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a saved model as an ALSModel folder, with its dictionaries beside it."""
+    paths = AlsFolder.under(args.out)
+    save_als_folder(load_model(spark, args.model), paths)
+    return model_health(load_als_folder(spark, paths))
+
+
+@command("train test model out k reasons", k=20)
+def explain_lists(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write each test user's best unheard tracks, with the played tracks that speak for them."""
+    model, frames = load_model(spark, args.model), _splits(args).read(spark, "train", "test")
+    files.require_absent(spark, args.out)
+    tracks = model.vectors("track"), model.rank
+    return write_new(explain(frames["train"], listeners(frames["test"]), *tracks, args.k, args.reasons), args.out)
+
+
 @command("train validation test model out k")
 def compare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score a saved model against popularity on the same users."""
@@ -201,6 +273,13 @@ def map_tracks(spark: SparkSession, args: Arguments) -> DataFrame:
     return maps.map_tracks(spark, vectors, args.genres, args.out, _settings(args, "map"))
 
 
+@command("model catalog out map")
+def map_catalog(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the genre map of the tracks in a stored tagged catalog."""
+    vectors = _vectors(spark, args.model, "track")
+    return maps.map_catalog(spark, vectors, args.catalog, args.out, _settings(args, "map"))
+
+
 @command("model train genres out map")
 def map_users(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the map of a saved model's users, labelled by favourite genre."""
@@ -315,7 +394,7 @@ def build_parser() -> argparse.ArgumentParser:
                 _add_settings(job, option)
             else:
                 job.add_argument(f"--{option}", **OPTIONS[option])
-        if set(options) & set(schemas.SPLITS) and run is not stream_top:
+        if set(options) & {*schemas.SPLITS, "plays"} and run is not stream_top:
             rename_help = "read a column of the splits under another name, such as count=play_count"
             job.add_argument("--rename", action="append", default=[], metavar="OLD=NEW", help=rename_help)
         job.set_defaults(run=run, **defaults)

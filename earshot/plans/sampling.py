@@ -1,17 +1,19 @@
-"""The job that writes small, repeatable copies of the play splits to develop against."""
+"""The jobs that write the play splits, and small repeatable copies of them to develop against."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators.plays import stack
-from earshot.operators.sampling import downsample_users, sample_rows
-from earshot.session import run_together, small_table
-from earshot.sources.readers import SplitPaths
-from earshot.sources.schemas import HOLDOUTS
-from earshot.sources.sinks import write_if_absent, write_overwrite
+from earshot.operators.plays import PLAY_COLUMNS, stack, union_all
+from earshot.operators.sampling import downsample_users, sample_ladder, sample_rows
+from earshot.operators.splitting import SplitSettings, split_plays
+from earshot.session import materialize, run_together, small_table
+from earshot.sources import files
+from earshot.sources.readers import SplitPaths, read_plays
+from earshot.sources.schemas import HOLDOUTS, SPLITS
+from earshot.sources.sinks import write_if_absent, write_new, write_overwrite
 
 REPORT_SCHEMA = "sample_name string, fraction double, source_rows bigint, n_rows bigint"
 
@@ -61,14 +63,13 @@ def write_samples(
     frames = splits.read(spark)
 
     def ladder() -> list[_Sample]:
-        # The samples nest, so each is drawn from the next larger one instead of the whole split.
-        samples, source = [], frames["train"]
-        for fraction in sorted(set(settings.train_fractions), reverse=True):
-            name = sample_name("train", fraction)
-            rows = sample_rows(source, fraction, settings.train_seed)
-            source = write_overwrite(rows, f"{out}/{name}")
-            samples.append(_Sample(name, "train", fraction, source))
-        return samples
+        fractions = sorted(set(settings.train_fractions), reverse=True)
+        tiers = materialize(sample_ladder(frames["train"], fractions, settings.train_seed))
+        return run_together(spark, [partial(rung, tiers, fraction) for fraction in fractions])
+
+    def rung(tiers: DataFrame, fraction: float) -> _Sample:
+        name, rows = sample_name("train", fraction), tiers.where(tiers["tier"] <= fraction).drop("tier")
+        return _Sample(name, "train", fraction, write_overwrite(rows, f"{out}/{name}"))
 
     def histories() -> list[_Sample]:
         fraction = settings.user_fraction
@@ -89,3 +90,24 @@ def write_samples(
     sizes = dict(names.groupBy("name").count().collect())
     report = [(s.name, s.fraction, sizes.get(s.split, 0), sizes.get(s.name, 0)) for s in samples]
     return small_table(spark, report, REPORT_SCHEMA)
+
+
+def write_splits(
+    spark: SparkSession,
+    sources: Sequence[str],
+    out: str,
+    settings: SplitSettings = SplitSettings(),
+    renames: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Pool tables of play counts and split them afresh. Returns all pairs with their ``split_name``.
+
+    Writes ``train``, ``validation`` and ``test`` under ``out``, which must not exist.
+    """
+    pooled = union_all(read_plays(spark, path, renames).select(PLAY_COLUMNS) for path in sources)
+    files.require_absent(spark, out)
+    assigned = materialize(split_plays(pooled, settings))
+    writes = [
+        partial(write_new, assigned.where(assigned["split_name"] == name).select(PLAY_COLUMNS), f"{out}/{name}")
+        for name in SPLITS
+    ]
+    return stack(dict(zip(SPLITS, run_together(spark, writes)))).select(assigned.columns)

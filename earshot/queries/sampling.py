@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from earshot.operators.plays import PLAY_COLUMNS, restrict_to_users, split_membership, stack
 from earshot.operators.sampling import downsample_users, sample_ladder
-from earshot.plans.sampling import SampleSettings, keep_row_sample, write_samples
+from earshot.plans.sampling import SampleSettings, keep_row_sample, write_samples, write_splits
 from earshot.queries import sql
 from earshot.session import run_together, scratch_path
 from earshot.sources.dataset import Dataset
+from earshot.sources.schemas import SPLITS
 from earshot.sources.sinks import write_overwrite
 
 USUAL = SampleSettings()
@@ -21,6 +22,12 @@ def sampling_job(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return write_samples(spark, Dataset(spark, folder).split_paths(), out or scratch_path(spark, "samples"))
 
 
+def make_play_splits_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Pool all play counts and write new splits, holding out half the tracks of 6% and 18% of the users."""
+    sources = [Dataset(spark, folder).path(f"plays_{split}") for split in SPLITS]
+    return write_splits(spark, sources, out or scratch_path(spark, "splits"))
+
+
 def sample_holdout_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write a repeatable 1% row sample of each holdout."""
     holdouts, out = Dataset(spark, folder).holdouts(), out or scratch_path(spark, "holdout-samples")

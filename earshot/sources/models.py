@@ -2,8 +2,12 @@
 
 Model numbers mean nothing without the dictionaries they were fitted with, so the two are never
 stored apart. The folder holds ``metadata.json`` and four plain Parquet tables.
+
+A *service folder* holds numbered editions of a model, of which the newest complete one is in
+service. It can be given wherever a model's folder can.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -18,6 +22,7 @@ from earshot.sources.schemas import SIDES
 from earshot.sources.sinks import write_overwrite
 
 METADATA = "metadata.json"
+EDITION = re.compile(r"\d{10}")
 TABLES = ("user_factors", "track_factors", "user_codes", "track_codes")
 
 
@@ -82,10 +87,28 @@ def is_saved(spark: SparkSession, path: str) -> bool:
     )
 
 
+def put_in_service(model: FactorModel, service: str) -> str:
+    """Save a model as the next edition of a service folder, and return its path. Older ones stay."""
+    names = files.list_names(model.user_factors.sparkSession, service)
+    if not all(map(EDITION.fullmatch, names)):
+        raise FileExistsError(f"{service} is not a service folder")
+    path = f"{service}/{max(map(int, names), default=0) + 1:010d}"
+    save_model(model, path)
+    return path
+
+
+def locate_model(spark: SparkSession, path: str) -> str:
+    """The folder itself if it holds a model, or the edition that is in service there."""
+    editions = filter(EDITION.fullmatch, reversed(files.list_names(spark, path)))
+    for folder in (path, *(f"{path}/{name}" for name in editions)):
+        if is_saved(spark, folder):
+            return folder
+    raise IncompleteModelError(f"{path} does not hold a complete model")
+
+
 def load_model(spark: SparkSession, path: str) -> FactorModel:
     """Load a saved model, checking that it is complete and that its tables fit their schemas."""
-    if not is_saved(spark, path):
-        raise IncompleteModelError(f"{path} does not hold a complete model")
+    path = locate_model(spark, path)
     metadata = files.read_json(spark, f"{path}/{METADATA}")
     return FactorModel(
         *(read_factors(spark, f"{path}/{side}_factors") for side in SIDES),

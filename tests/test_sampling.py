@@ -5,10 +5,12 @@ from itertools import pairwise
 import pytest
 
 from earshot.operators.sampling import downsample_users, sample_keys, sample_rows
+from earshot.operators.splitting import SplitSettings, split_plays
 from earshot.plans.sampling import SampleSettings, write_samples
-from earshot.queries import sampling
+from earshot.queries import sampling, training
 from earshot.sources.dataset import Dataset
-from tests.helpers import physical_plan, rows_of, stored_rows
+from tests import datasets
+from tests.helpers import pair_sums, physical_plan, rows_of, run_queries, stored_rows
 
 LADDER = ["train_0001", "train_001", "train_01", "train_10", "train_25", "train_50"]
 
@@ -87,3 +89,44 @@ def test_job_reports_what_it_wrote_and_a_rerun_keeps_only_the_holdouts(spark, ty
 
 def test_empty_samples_are_reported(spark, empty):
     assert [row[2:] for row in rows_of(sampling.sampling_job(spark, empty))] == [(0, 0)] * 9
+
+
+def test_sizes_hold_when_one_row_is_a_third_of_each_split(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr("earshot.operators.sampling.COPIES_PER_CHUNK", 700)
+    usable = [row for row in stored_rows(tiny, "plays_train") if None not in row[:2]]
+    rows = usable + [usable[0]] * (len(usable) // 2)
+    folder = datasets.write_folder(tmp_path, {f"plays_{split}": rows for split in ("train", "validation", "test")})
+    queries = sampling.sampling_job, sampling.sample_train_ladder, sampling.sample_holdout_rows
+    cases = [(query, folder) for query in (*queries, training.als_learning_curve)]
+    report, ladder, holdouts, curve = run_queries(spark, cases).values()
+
+    assert all(name == "train_users_10" or plausible(size, fraction, n) for name, fraction, n, size in report)
+    for fraction in SampleSettings().train_fractions:
+        assert plausible(sum(row[-1] <= fraction for row in ladder), fraction, len(rows))
+    assert Counter(row[:-1] for row in ladder) <= Counter(rows)
+    assert all(plausible(size, 0.01, len(rows)) for size in Counter(row[0] for row in holdouts).values())
+    assert all(plausible(size, percent / 100, len(rows)) for percent, size, *_ in curve)
+    assert curve[-1][1] == len(rows)
+    relaid = sample_rows(Dataset(spark, folder).plays("train").repartition(7), 0.25, seed=123)
+    assert rows_of(relaid) == [row[:-1] for row in ladder if row[-1] <= 0.25]
+
+
+@pytest.mark.parametrize("data", ["typical", "awkward", "empty"])
+def test_new_splits_hold_out_half_the_tracks_of_exact_shares_of_the_users(spark, request, data):
+    folder = request.getfixturevalue(data)
+    sums = pair_sums(row for split in ("train", "validation", "test") for row in stored_rows(folder, f"plays_{split}"))
+    rows = rows_of(sampling.make_play_splits_job(spark, folder))
+    assert [row[:3] for row in rows] == sorted((*pair, plays) for pair, plays in sums.items())
+
+    lengths = Counter(user for user, _ in sums)
+    held = Counter((user, split) for user, _, _, split in rows if split != "train")
+    n_eligible = sum(length >= 2 for length in lengths.values())
+    shares = Counter(validation=6 * n_eligible // 100, test=18 * n_eligible // 100)
+    assert Counter(split for _, split in held) == shares and len({user for user, _ in held}) == len(held)
+    assert all(n == lengths[user] // 2 for (user, _), n in held.items())
+
+
+def test_new_splits_ignore_layout_but_not_the_seed(spark, tiny):
+    plays = Dataset(spark, tiny).plays("train")
+    assigned = rows_of(split_plays(plays))
+    assert assigned == rows_of(split_plays(plays.repartition(5))) != rows_of(split_plays(plays, SplitSettings(seed=1)))

@@ -1,13 +1,18 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import functions as F
 
+from earshot.operators.recommend import recommend
 from earshot.session import small_table
 from earshot.sources import models, schemas, sinks
+from earshot.sources.als_folders import AlsFolder, load_als_folder, save_als_folder
 from earshot.sources.dataset import Dataset
 from earshot.sources.genres import read_genre_file
 from earshot.sources.readers import SplitPaths, read_plays
-from earshot.sources.versioned import VersionedTable
+from earshot.sources.versioned import PartitionedTable, VersionedTable
 from tests.helpers import assert_rows, fail, rows_of
 
 KEYED = "key string, n bigint"
@@ -60,6 +65,23 @@ def test_only_tables_are_overwritten(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize(
+    "foreign", [".git/HEAD", ".env", "_notes.txt", "_delta_log/0.json", "date=2024/x.csv", "a=1/b=2/.keep", "a=1"]
+)
+def test_folders_that_only_look_like_tables_are_left_intact(spark, tmp_path, foreign):
+    (tmp_path / foreign).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / foreign).write_text("keep me")
+    with pytest.raises(FileExistsError):
+        sinks.write_overwrite(spark.range(1), str(tmp_path))
+    assert (tmp_path / foreign).read_text() == "keep me"
+
+
+def test_a_partitioned_table_is_overwritten(spark, tmp_path):
+    for n in (3, 2):
+        stored = sinks.write_overwrite(spark.range(n).selectExpr("id", "id AS part"), str(tmp_path), ["part"])
+    assert rows_of(stored) == [(0, 0), (1, 1)]
+
+
 def test_a_half_written_folder_is_written_again(spark, tmp_path):
     path = str(tmp_path / "out")
     spark.range(1).write.option(sinks.SUCCESS_MARKER_OPTION, "false").parquet(path)
@@ -97,6 +119,32 @@ def test_an_incomplete_model_is_rejected(spark, awkward, tmp_path, monkeypatch):
     assert not models.is_saved(spark, path)
 
 
+def test_an_mllib_model_is_taken_over_with_its_dictionaries(spark, tmp_path):
+    ratings = spark.sql("SELECT int(id % 5) AS user, int(id % 7) AS item, 1F AS rating FROM range(20)")
+    theirs, paths = ALS(rank=3, maxIter=1, numUserBlocks=1, numItemBlocks=1).fit(ratings), AlsFolder.under(tmp_path)
+    theirs.save(paths.folder)
+    for side in schemas.SIDES:
+        spark.sql(f"SELECT int(id), '{side}' || id AS {side}_id FROM range(7)").write.parquet(paths.codes(side))
+
+    model = load_als_folder(spark, paths)
+    assert model.rank == 3
+    assert_rows(model.vectors("track"), [(f"track{n}", vector) for n, vector in rows_of(theirs.itemFactors)])
+    assert recommend(model, model.user_codes.select("user_id"), 2).count() == 10
+
+    theirs.userFactors.write.parquet(f"{tmp_path}/half/userFactors")
+    with pytest.raises(models.IncompleteModelError, match="metadata and .*itemFactors"):
+        load_als_folder(spark, replace(paths, folder=f"{tmp_path}/half"))
+
+
+def test_an_exported_model_loads_in_mllib_and_comes_back_unchanged(spark, awkward, tmp_path):
+    model, paths = Dataset(spark, awkward).model(), AlsFolder.under(tmp_path)
+    save_als_folder(model, paths)
+    theirs = ALSModel.load(paths.folder)
+    assert theirs.rank == 100 and theirs.transform(spark.sql("SELECT 0 AS user, 0 AS item")).count() == 1
+    for side in schemas.SIDES:
+        assert rows_of(load_als_folder(spark, paths).vectors(side)) == rows_of(model.vectors(side))
+
+
 def test_versioned_table_upserts_skips_replays_and_compacts(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), KEYED, ["key"], compact_every=3)
     assert table.version() == -1 and rows_of(table.read()) == []
@@ -116,6 +164,17 @@ def test_versioned_table_combines_each_upsert_once(spark, tmp_path):
     assert rows_of(table.read()) == [("0", 1), ("1", 1), ("2", 1), ("3", 1), ("all", 4)]
 
 
+def test_a_partitioned_table_reads_and_compacts_only_what_is_touched(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), KEYED, ["key"], {"n": F.sum("n")}, 2, partition=F.ascii("key"))
+    for keys in ("abc", "b", "", "a", "ad", "a"):
+        table.upsert(small_table(spark, [(key, 1) for key in keys], KEYED))
+    assert rows_of(table.read()) == [("a", 4), ("b", 2), ("c", 1), ("d", 1)]
+    around = table.read_around(small_table(spark, [("a", 0), ("z", 0)], KEYED))
+    assert rows_of(around) == [("a", 4)] and all("part=97" in path for path in around.inputFiles())
+    assert sorted(path.name for path in tmp_path.glob("*4-snapshot/part=*")) == ["part=100", "part=97"]
+    assert table.superseded() == [f"{tmp_path}/{version:010d}-changes" for version in range(5)]
+
+
 def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), KEYED, ["key"])
     table.replace(small_table(spark, [("a", 1)], KEYED))
