@@ -105,12 +105,10 @@ def _select(candidates: list[str], uses: pa.Table) -> dict[str, float]:
     def per_entry(weights: np.ndarray, times: np.ndarray | int = counts) -> np.ndarray:
         return np.bincount(entries, weights[documents] * times, len(candidates))
 
-    n_clean, clean_words = per_entry(~toxic), n_words[~toxic].sum()
+    n_clean, chance = per_entry(~toxic), n_words[toxic].sum() / (n_words.sum() + 1)
     precision = per_entry(toxic) / (per_entry(toxic) + n_clean + 1)
     available, unexplained, lexicon = precision >= LEAST_PRECISION, toxic.astype(float), {}
     while (open_entries := np.flatnonzero(available & (per_entry(unexplained, 1) >= LEAST_SUPPORT))).size:
-        toxic_words = unexplained @ n_words
-        chance = toxic_words / (toxic_words + clean_words + 1)
         gains = _surprise(per_entry(unexplained)[open_entries], n_clean[open_entries], chance).round(6)
         if gains.max() < LEAST_GAIN:
             break
