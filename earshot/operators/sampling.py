@@ -48,9 +48,14 @@ def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
     return lookup(drawn, repeated, "_draw", "left_anti").union(redrawn)
 
 
-def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row with probability ``fraction``. Identical rows are drawn independently."""
+def sample_rows(rows: DataFrame, fraction: float, seed: int, stable: bool = True) -> DataFrame:
+    """Keep each row with probability ``fraction``. Identical rows are drawn independently.
+
+    Without ``stable`` this is Spark's own sample: one scan, but other rows under another file layout.
+    """
     _check_fraction(fraction)
+    if not stable:
+        return rows.sample(float(fraction), seed)
     return _with_draws(rows, seed).where(F.col("_draw") < fraction).drop("_draw")
 
 

@@ -34,6 +34,11 @@ def test_key_sample_has_the_exact_size(spark, n, fraction, size):
     assert sample_keys(spark.range(n), fraction, seed=3).distinct().count() == size
 
 
+def test_the_quick_sample_is_a_plausible_subset(spark):
+    sample = rows_of(sample_rows(spark.range(5000), 0.1, seed=1, stable=False))
+    assert len(set(sample)) == len(sample) and plausible(len(sample), 0.1, 5000)
+
+
 def test_fractions_are_checked(spark):
     with pytest.raises(ValueError):
         sample_rows(spark.range(3), 10, seed=1)
