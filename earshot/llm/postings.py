@@ -8,23 +8,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.lists import or_empty
-from earshot.llm.columns import ascii_lower, count_matches, or_blank, reads
+from earshot.llm.columns import ascii_lower, or_blank, reads
 from earshot.operators.skew import broadcast_if_small, lookup
 from earshot.session import materialize
 from earshot.sources.sinks import write_new
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tests listed characters in one table lookup, but ranges one after another.
+SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 RARE_TERMS = 3
 
 
 def words_of(text: Column | str) -> Column:
     """The words of a text, in order."""
-    return F.regexp_extract_all(ascii_lower(or_blank(text)), F.lit(WORD), 0)
+    return _split(ascii_lower(text))
 
 
 def count_words(text: Column | str) -> Column:
     """How many words a text has."""
-    return count_matches(text, WORD)
+    return F.size(_split(text)).cast("bigint")
+
+
+def _split(text: Column | str) -> Column:
+    return F.array_remove(F.split(or_blank(text), SEPARATORS), "")
 
 
 def write_postings(docs: DataFrame, path: str) -> DataFrame:
