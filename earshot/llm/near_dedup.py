@@ -5,9 +5,9 @@
    edge from each member to the smallest id, its centre. So a document has at most one edge per band.
 3. A task compares a star's leaves with the centre. Two leaves may resemble each other and not the
    centre, so leaves then serve as centres too, for those members that are not yet in their class.
-4. A star too large for one task is cut into blocks, each with the centre. If its leaves then still
-   belong to several classes, they get new buckets that no similar pair can miss, and only the strays
-   of those buckets visit the other blocks.
+4. A large star is cut into blocks, each of which also gets the centre and its next few members. The
+   leaves then get new buckets that no similar pair can miss. Where such a bucket still holds several
+   classes, only its strays visit the other blocks.
 
 No pair that shares a bucket is lost, and only links that join two classes leave a task.
 """
@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +30,15 @@ from earshot.llm.batches import map_texts
 from earshot.llm.columns import reads
 from earshot.llm.minhash import band_keys, shingle_sets
 from earshot.operators.components import connected_components
+from earshot.operators.ranking import top_k_per_group
 from earshot.operators.skew import lookup, spread
 from earshot.session import materialize
 
 SIGNATURE = "n_shingles bigint, digest binary, buckets array<bigint>"
 COMPARED = "doc_id bigint, label bigint, n_shingles bigint, buckets array<bigint>"
-SHINGLES_PER_PLACE = 512
+SHINGLES_PER_BLOCK = 1 << 19
+# So many members of a star, together, have nearly all the shingles that are common in it.
+N_FOUNDERS = 6
 
 
 @dataclass(frozen=True)
@@ -42,14 +46,14 @@ class Similarity:
     """Documents are linked if their sets of ``width``-word shingles overlap by ``percent`` (Jaccard).
 
     A pair right at the threshold shares none of its ``n_bands`` buckets with a chance of at most
-    ``miss_rate``. A block has about ``block_size`` places, of which long documents take several.
+    ``miss_rate``. A block has about ``block_size`` documents, or fewer long ones.
     """
 
     width: int = 5
     percent: int = 80
     n_bands: int = 32
     miss_rate: float = 1e-4
-    block_size: int = 1024
+    block_size: int = 128
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.percent < 100 or self.block_size < 2:
@@ -80,13 +84,13 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     stars = materialize(_stars(labelled.where("doc_id = label")), drop_shuffles=True)
     wanted = lookup(texts, stars.select("doc_id").distinct(), "doc_id", "left_semi")
     candidates = materialize(wanted.distinct(), drop_shuffles=True)
-    compared = _compare(stars, ~F.col("stray"), candidates, similarity, follow_up=True)
+    compared = _compare(_first_tiles(stars, similarity.block_size), candidates, similarity)
     roots = connected_components(_links(labelled).union(_links(compared)))
 
     apart = compared.where("buckets IS NOT NULL").drop("label")
     if apart.count():
         unsettled = materialize(_stars(_with_roots(apart, roots, "label")))
-        visited = _compare(unsettled, F.col("stray"), candidates, similarity, follow_up=False)
+        visited = _compare(_stray_tiles(unsettled, similarity.block_size), candidates, similarity)
         roots = connected_components(roots.union(_links(visited)))
 
     classes = _with_roots(signed.select("doc_id", "n_shingles"), roots, "component_id")
@@ -129,46 +133,65 @@ def _stars(labelled: DataFrame) -> DataFrame:
     return edges.groupBy("centre", "doc_id", "label", "n_shingles").agg(stray)
 
 
-def _tiles(stars: DataFrame, visits: Column, block_size: int) -> DataFrame:
-    """Deal each star into numbered tiles, so that the members that ``visits`` selects meet all others.
+def _count_blocks(n_shingles: Column, block_size: int) -> Column:
+    """Aggregate: how many blocks the documents of these sizes fill. Null is no document."""
+    room = F.least(F.greatest(n_shingles, F.lit(SHINGLES_PER_BLOCK // block_size)), F.lit(SHINGLES_PER_BLOCK // 2))
+    return F.ceil(F.sum(F.when(n_shingles.isNotNull(), room)) / SHINGLES_PER_BLOCK)
 
-    A tile is one block of visitors and one block of members. Most stars are a single tile.
+
+def _first_tiles(stars: DataFrame, block_size: int) -> DataFrame:
+    """Deal each star into tiles of one block and the star's founders. Most stars are a single tile.
+
+    ``smallest`` is the size of the smallest set of a star that was cut, and otherwise null.
     """
-    places = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE), F.lit(block_size // 2))
+    n_blocks = F.col("n_blocks")
+    shapes = stars.groupBy("centre").agg(
+        _count_blocks(F.col("n_shingles"), block_size).alias("n_blocks"), F.min("n_shingles").alias("smallest")
+    )
+    founders = top_k_per_group(stars, ["centre"], ["doc_id"], N_FOUNDERS)
+    shapes = shapes.join(founders.groupBy("centre").agg(F.max("doc_id").alias("last_founder")), "centre")
+    everywhere, own_block = F.sequence(F.lit(0), n_blocks - 1), F.array(bucket_of(n_blocks, "doc_id"))
+    tile = F.explode(F.when(F.col("is_founder"), everywhere).otherwise(own_block)).alias("tile")
+    smallest = F.when(n_blocks > 1, F.col("smallest")).alias("smallest")
+    members = lookup(stars, shapes, "centre").withColumn("is_founder", F.col("doc_id") <= F.col("last_founder"))
+    return members.select("centre", "doc_id", "label", "is_founder", smallest, tile)
+
+
+def _stray_tiles(stars: DataFrame, block_size: int) -> DataFrame:
+    """Deal each star into tiles, in which every block of its strays (a party) meets every block of all."""
     shapes = stars.groupBy("centre").agg(
-        F.ceil(F.sum(places) / block_size).alias("n_blocks"),
-        F.ceil(F.sum(F.when(visits, places)) / block_size).alias("n_parties"),
+        _count_blocks(F.col("n_shingles"), block_size).alias("n_blocks"),
+        _count_blocks(F.when(F.col("stray"), F.col("n_shingles")), block_size).alias("n_parties"),
     )
     n_blocks, n_parties = F.col("n_blocks"), F.col("n_parties")
     block, party = bucket_of(n_blocks, "doc_id"), bucket_of(n_parties, "doc_id")
-    hosting = F.transform(F.sequence(F.lit(0), n_parties - 1), lambda visitor: visitor * n_blocks + block)
+    hosting = F.transform(F.sequence(F.lit(0), n_parties - 1), lambda visitors: visitors * n_blocks + block)
     visiting = F.sequence(party * n_blocks, (party + 1) * n_blocks - 1)
-    tile = F.explode(F.when(visits, F.array_union(hosting, visiting)).otherwise(hosting)).alias("tile")
-    return lookup(stars, shapes, "centre").select("centre", "doc_id", "label", "n_blocks", tile)
+    tile = F.explode(F.when(F.col("stray"), F.array_union(hosting, visiting)).otherwise(hosting))
+    tiles = lookup(stars, shapes, "centre").select("centre", "doc_id", "label", tile.alias("tile"))
+    return tiles.selectExpr("*", "false AS is_founder", "bigint(NULL) AS smallest")
 
 
-def _compare(
-    stars: DataFrame, visits: Column, texts: DataFrame, similarity: Similarity, follow_up: bool
-) -> DataFrame:
-    """The members whose label fell in some tile. ``follow_up`` adds the leaves of cut stars, with buckets."""
+def _compare(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members whose label fell in some tile; and those with a ``smallest``, with their new buckets."""
 
     def compare_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
         sets = shingle_sets(one_chunk(tile["text"]), similarity.width)
-        ids, before = tile["doc_id"].to_numpy(), tile["label"].to_numpy()
+        ids, before, is_founder = (tile[name].to_numpy() for name in ("doc_id", "label", "is_founder"))
         labels = merge_classes(sets, before, similarity.percent)
-        was_cut = follow_up and tile["n_blocks"][0].as_py() > 1
-        buckets = _sure_buckets(sets, ids, similarity.percent) if was_cut else [None] * len(sets)
+        smallest, buckets = tile["smallest"][0].as_py(), [None] * len(sets)
+        if smallest:
+            buckets = sure_buckets(sets, is_founder, ids[0], similarity.percent, smallest)
         result = {
             "doc_id": ids,
             "label": labels,
             "n_shingles": [len(shingles) for shingles in sets],
             "buckets": pa.array(buckets, pa.list_(pa.int64())),
         }
-        return pa.table(result).filter((labels != before) | was_cut)
+        return pa.table(result).filter((labels != before) | bool(smallest))
 
-    tiles = lookup(_tiles(stars, visits, similarity.block_size), texts.hint("merge"), "doc_id")
-    grouped = spread(tiles, "centre", "tile").groupBy("centre", "tile")
+    grouped = spread(lookup(tiles, texts.hint("merge"), "doc_id"), "centre", "tile").groupBy("centre", "tile")
     return materialize(grouped.applyInArrow(compare_tile, COMPARED), drop_shuffles=True)
 
 
@@ -198,18 +221,23 @@ def merge_classes(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> n
     return labels
 
 
-def _sure_buckets(sets: list[np.ndarray], ids: np.ndarray, percent: int) -> list[np.ndarray]:
+def sure_buckets(
+    sets: list[np.ndarray], is_founder: np.ndarray, centre: int, percent: int, smallest: int
+) -> list[np.ndarray]:
     """Buckets of which any two similar members of a star share one, in whichever blocks they are.
 
     A set has at most ``100 - percent`` percent of its shingles to itself. So in any common order,
-    similar sets meet within that many and one more. The order puts the centre's shingles last, and
-    those count as a single bucket. Documents that only share a passage with the centre are thereby
-    bucketed by their own words, and never compared.
+    similar sets meet within that many and one more. The order puts the founders' shingles last, and
+    those count as a single bucket, named after the ``centre``. A set joins it only if these alone could
+    link it with a set of the ``smallest`` size. Loose members of a family, and documents that merely
+    share a passage, are thereby bucketed by their own words and not compared with the rest.
     """
-    centre = np.concatenate([shingles for shingles, doc_id in zip(sets, ids) if doc_id == ids[0]])
+    common = np.sort(np.concatenate(list(compress(sets, is_founder))))
     buckets = []
     for shingles in sets:
-        needed = len(shingles) * (100 - percent) // 100 + 1
-        own = shingles[~np.isin(shingles, centre)][:needed].view(np.int64)
-        buckets.append(own if len(own) == needed else np.append(own, ids[0]))
+        own = shingles[common.take(np.searchsorted(common, shingles), mode="clip") != shingles].view(np.int64)
+        size, n_common = len(shingles), len(shingles) - len(own)
+        leading = own[: size * (100 - percent) // 100 + 1]
+        common_suffice = 100 * n_common >= percent * max(size + smallest - n_common, size)
+        buckets.append(np.append(leading, centre) if common_suffice else leading)
     return buckets

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from earshot.llm import near_dedup
 from earshot.llm.minhash import EMPTY_BIN, band_keys, shingle_sets, signatures
 from earshot.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 from tests.helpers import assert_rows
@@ -48,6 +49,32 @@ def test_classes_equal_those_of_all_pairs(spark, similarity):
     assert_rows(near_duplicates(texts_table(spark, rows), similarity), classes_by_all_pairs(rows, similarity))
 
 
+def test_loose_members_of_a_large_family_are_not_compared_with_all_of_it(spark, monkeypatch):
+    rng, visits, stray_tiles = random.Random(1), [], near_dedup._stray_tiles
+    base = prose(rng, 200)
+    rows = list(enumerate([edited(rng, base, rng.choice([0, 1, 2, 7, 8, 9])) for _ in range(500)]))
+
+    def counted(*args):
+        visits.append(stray_tiles(*args).count())
+        return stray_tiles(*args)
+
+    monkeypatch.setattr(near_dedup, "_stray_tiles", counted)
+    similarity = Similarity(3, 85, block_size=16)
+    assert_rows(near_duplicates(texts_table(spark, rows), similarity), classes_by_all_pairs(rows, similarity))
+    assert visits[0] < 2 * len(rows)
+
+
+def test_similar_sets_share_a_sure_bucket():
+    rng = np.random.default_rng(0)
+    for percent in (50, 70, 85):
+        chances = rng.choice([0.03, 0.9], size=60)
+        members = [set(np.flatnonzero(rng.random(60) < chances).tolist()) for _ in range(250)]
+        sets = [np.array(sorted(member), np.uint64) for member in members]
+        found = near_dedup.sure_buckets(sets, np.arange(250) < 3, -1, percent, min(map(len, sets)))
+        for (a, ours), (b, theirs) in combinations(zip(members, map(set, found)), 2):
+            assert ours & theirs or 100 * len(a & b) < percent * len(a | b)
+
+
 def test_the_threshold_is_inclusive_and_whole_texts_count(spark):
     words, long = [f"w{i}" for i in range(100)], prose(random.Random(0), 60_000, 10**9)
     rows = [(1, " ".join(words)), (2, " ".join(words[:85])), (3, " ".join(words[16:]))]
