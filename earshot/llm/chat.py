@@ -7,6 +7,7 @@ other. No text is ever cut, and an empty table gives an empty result.
 """
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby
@@ -19,9 +20,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from earshot.llm.batches import BATCH_BYTES
-from earshot.llm.chat_template import TOKENS_PER_TURN, Expansion, TurnWriter, escape, read_turns, unescape
+from earshot.llm.chat_template import (
+    CHARS_PER_TURN,
+    TOKENS_PER_TURN,
+    Expansion,
+    TurnWriter,
+    escape,
+    read_turns,
+    unescape,
+)
 from earshot.llm.columns import or_blank
 from earshot.llm.tokens import TokenCounter, share_tokenizer
+from earshot.operators.skew import broadcast_if_small, lookup
 
 # Only ``type`` is required; a table may leave out the fields that none of its parts needs.
 PARTS = "array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
@@ -86,32 +96,43 @@ def text_messages(turns: DataFrame) -> DataFrame:
 
 
 def format_chats(messages: DataFrame, chat_format: ChatFormat = ChatFormat()) -> DataFrame:
-    """The formatted conversations, as ``SEGMENTS``.
+    """The formatted conversations, as ``SEGMENTS`` and a flag ``whole``.
 
-    A conversation of ordinary length is one row. A very long one is formatted by many tasks, and is
-    its rows in the order of ``block`` (null last) and ``piece``. Offsets count the code points of
-    ``formatted``. ``n_tokens`` counts each tag as one token and each attachment as it expands.
+    A conversation of ordinary length is one row, marked ``whole``. A very long one is formatted by
+    many tasks, and is its rows in the order of ``block`` (null last) and ``piece``. Offsets count the
+    code points of ``formatted``. ``n_tokens`` counts each tag as one token and each attachment as it
+    expands.
     """
     open_counter = share_tokenizer(messages.sparkSession, chat_format.tokenizer)
     schema = to_arrow_schema(StructType.fromDDL(SEGMENTS))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = None
-        for segments in _bundles(_segments(_rows(batches), chat_format)):
-            counter = counter or open_counter()
-            yield _batch(map(Segment.row, segments, _text_tokens(segments, counter)), schema)
+    def formatted(some: DataFrame, whole: bool) -> DataFrame:
+        most_chars = math.inf if whole else chat_format.segment_chars
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counter = None
+            for segments in _bundles(_segments(_rows(batches), chat_format, most_chars)):
+                counter = counter or open_counter()
+                yield _batch(map(Segment.row, segments, _text_tokens(segments, counter)), schema)
+
+        ordered = some.repartition("conv_id", "block").sortWithinPartitions(some.columns)
+        return ordered.mapInArrow(run, SEGMENTS).withColumn("whole", F.lit(whole))
 
     block = F.expr(f"turn div {chat_format.block_turns}").alias("block")
     turns = messages.select(F.col("conv_id").cast("bigint"), block, "turn", or_blank("role").alias("role"), "parts")
-    return turns.repartition("conv_id", "block").sortWithinPartitions(turns.columns).mapInArrow(run, SEGMENTS)
+    long_ids = broadcast_if_small(_long_conversations(turns, chat_format.segment_chars))
+    short, long = (lookup(turns, long_ids, "conv_id", how) for how in ("left_anti", "left_semi"))
+    # The flag is a constant on each side, so a filter on it leaves the other side uncomputed.
+    return formatted(short, whole=True).union(formatted(long, whole=False))
 
 
 def audit_chats(segments: DataFrame) -> DataFrame:
     """Read formatted conversations back, and digest what a trainer would see, as ``AUDITS``.
 
     ``turns_sha256`` covers each turn's role and text, both followed by a line break. ``loss_sha256``
-    and ``loss_chars`` cover the unescaped text under the loss mask. A digest must be computed in
-    order, so a conversation's segments stream through one task, which holds few of them at a time.
+    and ``loss_chars`` cover the unescaped text under the loss mask. Whole conversations are read
+    where they lie. A digest must be computed in order, so the segments of a long one stream through
+    one task, which holds few of them at a time.
     """
     schema = to_arrow_schema(StructType.fromDDL(AUDITS))
 
@@ -120,8 +141,17 @@ def audit_chats(segments: DataFrame) -> DataFrame:
         audits = ((conv_id, *_audit(own)) for conv_id, own in conversations)
         return (_batch(some, schema) for some in batched(audits, ROWS_AT_ONCE))
 
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "piece")
-    return ordered.mapInArrow(run, AUDITS)
+    gathered = segments.where("NOT whole").repartition("conv_id")
+    ordered = gathered.sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "piece")
+    return segments.where("whole").mapInArrow(run, AUDITS).union(ordered.mapInArrow(run, AUDITS))
+
+
+def _long_conversations(turns: DataFrame, segment_chars: int) -> DataFrame:
+    """The ids of the conversations that span several blocks, or whose content would fill a segment."""
+    size = F.length("role") + F.length(or_blank(F.col("parts").cast("string"))) + CHARS_PER_TURN
+    several_blocks = (F.min("block") < F.max("block")) | F.count("block").between(1, F.count("*") - 1)
+    judged = turns.groupBy("conv_id").agg((several_blocks | (F.sum(size) > segment_chars)).alias("is_long"))
+    return judged.where("is_long").select("conv_id")
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -134,11 +164,11 @@ def _batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(list(rows), pa.struct(schema)))
 
 
-def _segments(messages: Iterable[dict], chat_format: ChatFormat) -> Iterator[Segment]:
+def _segments(messages: Iterable[dict], chat_format: ChatFormat, most_chars: float) -> Iterator[Segment]:
     for key, turns in groupby(messages, lambda message: (message["conv_id"], message["block"])):
         segment = Segment(*key, 0)
         for message in turns:
-            if segment.n_chars >= chat_format.segment_chars:
+            if segment.n_chars >= most_chars:
                 yield segment
                 segment = Segment(*key, segment.key[-1] + 1)
             segment.add(message["role"], message["parts"], chat_format)

@@ -18,6 +18,7 @@ TAG_START, ESCAPED_TAG_START = re.compile(f"<{REST_OF_TAG}"), re.compile(rf"<\\{
 TURN = re.compile(f"{TURN_START}(.*?){ROLE_END}(.*?){TURN_END}", re.DOTALL)
 # The four tags around a turn and the line break after it.
 TOKENS_PER_TURN = 5
+CHARS_PER_TURN = len(TURN_START + ROLE_END + TURN_END)
 # Pixels, seconds or pages beyond this can only be damaged data, and count as unknown.
 LARGEST_MEASURE = 10**9
 
