@@ -16,8 +16,12 @@ def or_blank(text: Column | str) -> Column:
 
 
 def ascii_lower(text: Column | str) -> Column:
-    """Lower-case A to Z and nothing else, which no locale or Unicode version can change."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """Lower-case A to Z and nothing else, which no locale or Unicode version can change.
+
+    On pure ASCII ``lower`` does just that, and many times faster than ``translate``.
+    """
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
 def count_matches(text: Column | str, pattern: str) -> Column:

@@ -38,8 +38,9 @@ def write_postings(docs: DataFrame, path: str) -> DataFrame:
     Each task writes one segment, sorted by term. Nothing is shuffled, and the list of a very common
     word is spread over all segments.
     """
-    tokens = docs.select("doc_id", F.posexplode(words_of("text")).alias("position", "word"))
-    postings = tokens.select(F.xxhash64("word").alias("term"), "doc_id", "position")
+    tokens = docs.select("doc_id", F.posexplode(_split("text")).alias("position", "word"))
+    # Word by word, only those with other characters than ASCII take the slow way to lower case.
+    postings = tokens.select(F.xxhash64(ascii_lower("word")).alias("term"), "doc_id", "position")
     return write_new(postings.sortWithinPartitions("term"), path)
 
 
@@ -94,14 +95,19 @@ def _with_probes(phrases: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _intersect(postings: DataFrame, probed: DataFrame, slop: int) -> DataFrame:
-    """``(probe_id, doc_id, anchors)``: the positions on which all of a probe's shifted lists agree."""
+    """``(probe_id, doc_id, anchors)``: the positions on which all of a probe's shifted lists agree.
+
+    The probes' vocabulary, which is far smaller than they are, first sifts the postings. So where
+    the probes are too many to broadcast, only the lists of their rare terms are shuffled.
+    """
     probes = probed.select("probe_id", "probe", F.size("probe").alias("n_lists")).distinct()
     lists = probes.select("probe_id", "n_lists", F.posexplode("probe")).selectExpr(
         "probe_id", "n_lists", "col.term", "col.shift", "shiftleft(1, pos) AS list_bit"
     )
     shifted = F.col("position") - F.col("shift")
     anchor = F.explode(F.sequence(shifted - slop, shifted)) if slop else shifted
-    votes = postings.join(broadcast_if_small(lists), "term").withColumn("anchor", anchor)
+    rare = postings.join(broadcast_if_small(lists.select("term").distinct()), "term", "left_semi")
+    votes = lookup(rare, broadcast_if_small(lists), "term").withColumn("anchor", anchor)
     tallies = votes.groupBy("probe_id", "n_lists", "doc_id", "anchor").agg(F.bit_or("list_bit").alias("lists"))
     agreed = tallies.where(F.bit_count("lists") == F.col("n_lists"))
     return agreed.groupBy("probe_id", "doc_id").agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
