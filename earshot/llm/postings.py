@@ -7,7 +7,6 @@ Positions count words from 0. A null text has no words.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.lists import or_empty
 from earshot.llm.columns import ascii_lower, or_blank, reads
 from earshot.operators.skew import broadcast_if_small, lookup
 from earshot.session import materialize
@@ -53,19 +52,29 @@ def find_phrases(docs: DataFrame, postings: DataFrame, phrases: DataFrame, slop:
     ``slop`` others between them, so 0 asks for the exact phrase. Overlapping spans are all reported.
 
     The index proposes the places and each row's own words confirm them, so neither a hash collision
-    nor a null or repeated id can cause a false match.
+    nor a null or repeated id can cause a false match. While the ids of the rows with a proposal are
+    few enough to broadcast, no other text is shuffled.
     """
     probed = materialize(_with_probes(phrases.select("words", "tag"), postings))
     places = lookup(_intersect(postings, probed, slop), probed, "probe_id")
     starts = F.transform("anchors", lambda anchor: anchor - F.col("anchor_offset")).alias("starts")
-    proposed = places.groupBy("doc_id").agg(F.collect_list(F.struct("words", "tag", starts)).alias("proposed"))
+    proposals = F.collect_list(F.struct("words", "tag", starts)).alias("proposed")
+    proposed = materialize(places.groupBy("doc_id").agg(proposals), drop_shuffles=True)
+    suspect_ids = broadcast_if_small(proposed.select("doc_id"))
+    suspects, others = (lookup(docs, suspect_ids, "doc_id", how) for how in ("left_semi", "left_anti"))
 
     # Exploding a single value stops Spark from splitting the text again wherever its words are used.
-    tokens = F.explode(F.array(F.when(F.isnotnull("proposed"), words_of("text")))).alias("tokens")
-    split = lookup(docs, proposed, "doc_id", "left").select("*", tokens)
+    tokens = F.explode(F.array(words_of("text"))).alias("tokens")
+    split = lookup(suspects, proposed.hint("merge"), "doc_id").select("*", tokens)
     checked = F.transform("proposed", lambda phrase: _confirm(F.col("tokens"), phrase, slop))
-    matches = F.array_sort(or_empty(F.filter(checked, lambda phrase: F.size(phrase.spans) > 0)))
-    return split.select(*docs.columns, F.explode(F.array(matches)).alias("matches"))
+    matches = F.array_sort(F.filter(checked, lambda phrase: F.size(phrase.spans) > 0))
+    confirmed = split.select(*docs.columns, F.explode(F.array(matches)).alias("matches"))
+    return confirmed.unionByName(others.withColumn("matches", F.array()))
+
+
+def _with_terms_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``term`` is wanted. If the terms are broadcast, Spark sifts before it aggregates."""
+    return rows.join(broadcast_if_small(wanted.select("term").distinct()), "term", "left_semi")
 
 
 def _with_probes(phrases: DataFrame, postings: DataFrame) -> DataFrame:
@@ -75,8 +84,9 @@ def _with_probes(phrases: DataFrame, postings: DataFrame) -> DataFrame:
     that the corpus lacks is left out.
     """
     named = materialize(phrases.withColumn("phrase_id", F.md5(F.to_json("words"))))
-    terms = named.select("phrase_id", F.posexplode("words").alias("offset", "word"))
-    counted = lookup(terms.withColumn("term", F.xxhash64("word")), postings.groupBy("term").count(), "term", "left")
+    words = named.select("phrase_id", F.posexplode("words").alias("offset", "word"))
+    terms = words.withColumn("term", F.xxhash64("word"))
+    counted = lookup(terms, _with_terms_of(postings.groupBy("term").count(), terms), "term", "left")
     entry = F.struct(F.coalesce("count", F.lit(0)).alias("frequency"), "offset", "term")
     rarest = counted.groupBy("phrase_id").agg(
         F.slice(F.sort_array(F.collect_list(entry)), 1, RARE_TERMS).alias("rarest")
@@ -106,8 +116,7 @@ def _intersect(postings: DataFrame, probed: DataFrame, slop: int) -> DataFrame:
     )
     shifted = F.col("position") - F.col("shift")
     anchor = F.explode(F.sequence(shifted - slop, shifted)) if slop else shifted
-    rare = postings.join(broadcast_if_small(lists.select("term").distinct()), "term", "left_semi")
-    votes = lookup(rare, broadcast_if_small(lists), "term").withColumn("anchor", anchor)
+    votes = lookup(_with_terms_of(postings, lists), broadcast_if_small(lists), "term").withColumn("anchor", anchor)
     tallies = votes.groupBy("probe_id", "n_lists", "doc_id", "anchor").agg(F.bit_or("list_bit").alias("lists"))
     agreed = tallies.where(F.bit_count("lists") == F.col("n_lists"))
     return agreed.groupBy("probe_id", "doc_id").agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
