@@ -5,7 +5,7 @@
    edge from each member to the smallest id, its centre. So a document has at most one edge per band.
 3. A task compares a star's leaves with the centre. Two leaves may resemble each other and not the
    centre, so leaves then serve as centres too, for those members that are not yet in their class.
-4. A large star is cut into blocks, each of which also gets the centre and its next few members. The
+4. A large star is cut into blocks, each of which also gets the centre and a few other members. The
    leaves then get new buckets that no similar pair can miss. Where such a bucket still holds several
    classes, only its strays visit the other blocks.
 
@@ -30,7 +30,6 @@ from earshot.llm.batches import map_texts
 from earshot.llm.columns import reads
 from earshot.llm.minhash import band_keys, shingle_sets
 from earshot.operators.components import connected_components
-from earshot.operators.ranking import top_k_per_group
 from earshot.operators.skew import lookup, spread
 from earshot.session import materialize
 
@@ -142,18 +141,20 @@ def _count_blocks(n_shingles: Column, block_size: int) -> Column:
 def _first_tiles(stars: DataFrame, block_size: int) -> DataFrame:
     """Deal each star into tiles of one block and the star's founders. Most stars are a single tile.
 
+    Members are hashed into lots, and the smallest id of each lot is a founder, so the centre is one.
     ``smallest`` is the size of the smallest set of a star that was cut, and otherwise null.
     """
-    n_blocks = F.col("n_blocks")
+    n_blocks, lot = F.col("n_blocks"), bucket_of(N_FOUNDERS, "doc_id")
+    founders = [F.min(F.when(lot == number, F.col("doc_id"))) for number in range(N_FOUNDERS)]
     shapes = stars.groupBy("centre").agg(
-        _count_blocks(F.col("n_shingles"), block_size).alias("n_blocks"), F.min("n_shingles").alias("smallest")
+        _count_blocks(F.col("n_shingles"), block_size).alias("n_blocks"),
+        F.min("n_shingles").alias("smallest"),
+        F.array_compact(F.array(*founders)).alias("founders"),
     )
-    founders = top_k_per_group(stars, ["centre"], ["doc_id"], N_FOUNDERS)
-    shapes = shapes.join(founders.groupBy("centre").agg(F.max("doc_id").alias("last_founder")), "centre")
     everywhere, own_block = F.sequence(F.lit(0), n_blocks - 1), F.array(bucket_of(n_blocks, "doc_id"))
     tile = F.explode(F.when(F.col("is_founder"), everywhere).otherwise(own_block)).alias("tile")
     smallest = F.when(n_blocks > 1, F.col("smallest")).alias("smallest")
-    members = lookup(stars, shapes, "centre").withColumn("is_founder", F.col("doc_id") <= F.col("last_founder"))
+    members = lookup(stars, shapes, "centre").withColumn("is_founder", F.expr("array_contains(founders, doc_id)"))
     return members.select("centre", "doc_id", "label", "is_founder", smallest, tile)
 
 
