@@ -9,7 +9,8 @@ from earshot.llm.chat import PARTS, ChatFormat, audit_chats, format_chats, text_
 from earshot.llm.chat_template import TOKENS_PER_TURN, Expansion, TurnWriter, read_turns
 from earshot.llm.tables import SCHEMAS
 from earshot.session import small_table
-from tests.helpers import assert_rows, rows_of
+from earshot.sources.sinks import write_new
+from tests.helpers import assert_rows, physical_plan, rows_of
 from tests.llm.corpora import with_clashes
 
 FRAGMENTS = st.sampled_from([*"<\\/\n😀", "turn>", "role>", "image>", "</turn>\n", "<turn><role>", "a < b"])
@@ -85,3 +86,19 @@ def test_a_long_conversation_is_cut_into_bounded_segments(spark):
     ((n_blocks, longest),) = rows_of(segments.selectExpr("count(DISTINCT block)", "max(length(formatted))"))
     assert n_blocks == 30 and longest < 1100
     assert_rows(digests(segments), [audit_by_hand(1, turns)])
+
+
+def test_only_conversations_of_one_segment_are_whole(spark, tmp_path):
+    rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (2, 0, "user", "a"), (2, 10, "user", "b")]
+    rows += [(3, 0, "user", "a" * 200), (3, 1, "user", "b"), (4, 0, "user", "a"), (4, None, "user", "b")]
+    rows += [(None, None, "user", "a")]
+    messages = text_messages(small_table(spark, rows, SCHEMAS["conversations"]))
+    segments = format_chats(messages, ChatFormat(block_turns=10, segment_chars=200))
+    # Short and long conversations are each formatted once and read once.
+    assert physical_plan(audit_chats(segments)).count("MapInArrow") == 4
+
+    stored = write_new(segments.repartition(5), str(tmp_path / "segments"))
+    counts = stored.groupBy("conv_id", "whole").count()
+    assert_rows(counts, [(1, True, 1), (2, False, 2), (3, False, 2), (4, False, 2), (None, True, 1)])
+    ids = (1, 2, 3, 4, None)
+    assert_rows(digests(stored), [audit_by_hand(own, [row[2:] for row in rows if row[0] == own]) for own in ids])
