@@ -4,10 +4,8 @@ An entry of the lexicon is a lower-case word, or a stem followed by ``*``.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +13,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import Analysis, as_strings, map_texts, slices
+from earshot.llm.batches import as_strings, slices
+from earshot.llm.near_dedup import near_duplicates
+from earshot.operators.skew import broadcast_if_small
+from earshot.session import materialize
 
 WORD = re.compile(r"\w+(?:'\w+)?")
 STEM_LENGTHS = range(4, 10)
 LONGEST_WORD = 40
-MOST_CANDIDATES = 5000
+# How many candidates are fetched at a time. It decides the number of Spark jobs, never the lexicon.
+CANDIDATES_PER_FETCH = 256
 REMEMBERED_WORDS = 1 << 18
 LEAST_SUPPORT = 2
 LEAST_PRECISION = 0.5
@@ -41,90 +43,130 @@ def entries_for(word: str) -> list[str]:
 def learn_insults(examples: DataFrame) -> dict[str, float]:
     """Entries for a bounded sample of ``(text, toxic)``, each with the share of its uses that is toxic.
 
-    A *use* is a distinct word of a document, so repeating a word proves nothing more.
+    A *use* is a distinct word of a distinct text, so repeating a word or a text proves nothing more.
+    A text is toxic if any of its copies is. Toxic near copies count as one text with the words of them all.
     """
-    candidates = _candidates(examples)
-    if not candidates:
+    words = materialize(_word_uses(_distinct_texts(examples)), drop_shuffles=True)
+    n_toxic, n_clean = words.agg(F.sum(F.size("holders")), F.sum("n_clean")).first()
+    if not n_toxic:
         return {}
-    numbers = {entry: number for number, entry in enumerate(candidates)}
-
-    def start() -> Analysis:
-        @lru_cache(REMEMBERED_WORDS)
-        def fitting(word: str) -> list[int]:
-            return [numbers[entry] for entry in entries_for(word) if entry in numbers]
-
-        def uses(texts: pa.Array) -> Iterator[tuple[int, list[int], list[int]]]:
-            for words in map(_vocabulary, as_strings(texts)):
-                found = Counter(chain.from_iterable(map(fitting, words)))
-                yield len(words), list(found), list(found.values())
-
-        return uses
-
-    counted = map_texts(examples, "n_words int, entries array<smallint>, counts array<int>", start)
-    return _select(candidates, counted.drop("text").toArrow())
+    return _select(materialize(_candidates(words)), n_toxic / (n_toxic + n_clean + 1))
 
 
 def _vocabulary(text: str) -> set[str]:
     return set(WORD.findall(normalise(text)))
 
 
-def _candidates(examples: DataFrame) -> list[str]:
-    """The entries that lean most towards toxic documents, judged by the counts of their words."""
+def _distinct_texts(examples: DataFrame) -> DataFrame:
+    """``(text, holder)``, where ``holder`` is null for a clean text, and a number that toxic near copies share."""
+    named = examples.withColumn("doc_id", F.xxhash64("text"))
+    toxic = near_duplicates(materialize(named.where("toxic").select("doc_id", "text").distinct()))
+    holders = broadcast_if_small(toxic.select("doc_id", F.col("component_id").alias("holder")))
+    return named.select("doc_id", "text").distinct().join(holders, "doc_id", "left").drop("doc_id")
+
+
+def _word_uses(texts: DataFrame) -> DataFrame:
+    """``(word, n_clean, holders)``: how many clean texts use a word, and which toxic ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            holders = {False: Counter(), True: Counter()}
-            for text, toxic in zip(as_strings(batch["text"]), batch["toxic"].to_pylist()):
-                holders[toxic].update(_vocabulary(text))
-            for toxic, counts in holders.items():
-                words, n = pa.array(counts, pa.string()), np.fromiter(counts.values(), np.int64)
-                yield pa.record_batch({"word": words, "n": n, "n_toxic": n * toxic})
-
-    sums = F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")
-    counted = examples.mapInArrow(count, "word string, n bigint, n_toxic bigint")
-    words = counted.where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(*sums)
+            clean, holders = Counter(), defaultdict(set)
+            for text, holder in zip(as_strings(batch["text"]), batch["holder"].to_pylist()):
+                if holder is None:
+                    clean.update(_vocabulary(text))
+                else:
+                    for word in _vocabulary(text):
+                        holders[word].add(holder)
+            words = list(clean.keys() | holders.keys())
+            n_clean = pa.array([clean[word] for word in words], pa.int64())
+            held = pa.array([holders.get(word) for word in words], pa.list_(pa.int64()))
+            yield pa.record_batch({"word": pa.array(words, pa.string()), "n_clean": n_clean, "holders": held})
+
+    words = _add_uses(texts.mapInArrow(count, "word string, n_clean bigint, holders array<bigint>"), "word")
+    return words.withColumn("holders", F.array_distinct("holders"))
+
+
+def _add_uses(uses: DataFrame, key: str) -> DataFrame:
+    holders = F.flatten(F.collect_list("holders"))
+    return uses.groupBy(key).agg(F.sum("n_clean").alias("n_clean"), holders.alias("holders"))
+
+
+def _candidates(words: DataFrame) -> DataFrame:
+    """All entries with enough support and ``precision``. Their sorted ``holders`` name a text once per use."""
+    whole = F.when(F.length("word") <= LONGEST_WORD, F.col("word"))
     stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS]
-    entries = words.withColumn("entry", F.explode(F.array("word", *stems))).dropna().groupBy("entry").agg(*sums)
-    n, n_toxic = F.col("n"), F.col("n_toxic")
-    likely = entries.where((n_toxic >= LEAST_SUPPORT) & (n_toxic >= LEAST_PRECISION * n))
-    # Of entries with the same uses, the most specific is the safest.
-    order = F.desc(n_toxic * n_toxic / n), F.col("entry").endswith("*"), F.desc(F.length("entry")), "entry"
-    return [row.entry for row in likely.orderBy(*order).take(MOST_CANDIDATES)]
+    entries = _add_uses(words.withColumn("entry", F.explode(F.array(whole, *stems))).dropna(), "entry")
+    precision = F.size("holders") / (F.size("holders") + F.col("n_clean") + 1)
+    likely = entries.where((F.size("holders") >= LEAST_SUPPORT) & (precision >= LEAST_PRECISION))
+    return likely.withColumns({"precision": precision, "holders": F.sort_array("holders")})
 
 
-def _select(candidates: list[str], uses: pa.Table) -> dict[str, float]:
+class _Selection:
+    """The entries chosen so far, and what others would add to them.
+
+    Every use of a chosen entry halves the weight of a toxic text. Otherwise all rare words of a
+    passage that many toxic texts share would pass for insults.
+    """
+
+    def __init__(self, chance: float) -> None:
+        self.lexicon: dict[str, float] = {}
+        self._chance, self._explained, self._overlapping = chance, np.empty(0, np.int64), set()
+
+    def add(self, candidates: pa.Table, row: int) -> None:
+        entry = candidates["entry"][row].as_py()
+        self.lexicon[entry] = candidates["precision"][row].as_py()
+        self._explained = np.sort(np.concatenate([self._explained, candidates["holders"][row].values]))
+        self._overlapping.update(entries_for(entry.rstrip("*")))
+
+    def gains(self, candidates: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """What each candidate would add; 0 if it lacks support or shares a word with a chosen entry."""
+        owners = pc.list_parent_indices(candidates["holders"]).to_numpy()
+        holders = pc.list_flatten(candidates["holders"]).to_numpy()
+        weights = 0.5 ** (self._explained.searchsorted(holders, "right") - self._explained.searchsorted(holders))
+        is_first = (np.diff(owners, prepend=-1) != 0) | (holders != np.roll(holders, 1))
+        n_toxic, support = (np.bincount(owners, part, len(candidates)) for part in (weights, weights * is_first))
+        is_open = (support >= LEAST_SUPPORT) & np.fromiter(map(self._is_free, candidates["entry"].to_pylist()), bool)
+        gains = np.zeros(len(candidates))
+        gains[is_open] = _surprise(n_toxic[is_open], candidates["n_clean"].to_numpy()[is_open], self._chance)
+        return gains.round(6)
+
+    def worthwhile(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The candidates that could be chosen now, with their ``gain``."""
+        for batch in batches:
+            gains = self.gains(batch)
+            yield batch.append_column("gain", pa.array(gains)).filter(gains >= LEAST_GAIN)
+
+    def _is_free(self, entry: str) -> bool:
+        return entry not in self._overlapping and self.lexicon.keys().isdisjoint(entries_for(entry.rstrip("*")))
+
+
+def _select(candidates: DataFrame, chance: float) -> dict[str, float]:
     """Choose entries one by one, each time the one whose uses are least likely to be toxic by chance.
 
-    Every use of a chosen entry halves the weight of a toxic document. Otherwise all rare words of a
-    much-copied toxic document would pass for insults.
+    Spark ranks all candidates, and the best are fetched. Gains only fall, so one of those is the best
+    of all as long as it beats the gain at which the fetch ended. After that all are ranked again.
     """
-    toxic, n_words = uses["toxic"].to_numpy(), uses["n_words"].to_numpy()
-    documents = pc.list_parent_indices(uses["entries"]).to_numpy()
-    entries, counts = (pc.list_flatten(uses[name]).to_numpy() for name in ("entries", "counts"))
-
-    def per_entry(weights: np.ndarray, times: np.ndarray | int = counts) -> np.ndarray:
-        return np.bincount(entries, weights[documents] * times, len(candidates))
-
-    n_clean, chance = per_entry(~toxic), n_words[toxic].sum() / (n_words.sum() + 1)
-    precision = per_entry(toxic) / (per_entry(toxic) + n_clean + 1)
-    available, unexplained, lexicon = precision >= LEAST_PRECISION, toxic.astype(float), {}
-    while (open_entries := np.flatnonzero(available & (per_entry(unexplained, 1) >= LEAST_SUPPORT))).size:
-        gains = _surprise(per_entry(unexplained)[open_entries], n_clean[open_entries], chance).round(6)
-        if gains.max() < LEAST_GAIN:
-            break
-        best = open_entries[gains.argmax()]
-        lexicon[candidates[best]] = float(precision[best])
-        unexplained[documents[entries == best]] *= 0.5 ** counts[entries == best]
-        available &= [not _overlap(candidates[best], other) for other in candidates]
-    return lexicon
+    selection = _Selection(chance)
+    schema = "entry string, n_clean bigint, holders array<bigint>, precision double, gain double"
+    n_toxic = F.size("holders").cast("bigint")
+    lean = n_toxic * n_toxic / (n_toxic + F.col("n_clean"))
+    # Of entries with the same uses, the most specific is the safest.
+    ties = F.desc(lean), F.col("entry").endswith("*"), F.desc(F.length("entry")), "entry"
+    while True:
+        ranked = candidates.mapInArrow(selection.worthwhile, schema).orderBy(F.desc("gain"), *ties)
+        best = ranked.limit(CANDIDATES_PER_FETCH).orderBy(*ties).toArrow()
+        gains, is_all = best["gain"].to_numpy(), len(best) < CANDIDATES_PER_FETCH
+        to_beat = 0 if is_all else gains.min()
+        while gains.max(initial=0) >= LEAST_GAIN:
+            selection.add(best, int(gains.argmax()))
+            gains = selection.gains(best)
+            if gains.max() <= to_beat:
+                break
+        if is_all:
+            return selection.lexicon
 
 
 def _surprise(n_toxic: np.ndarray, n_clean: np.ndarray, chance: float) -> np.ndarray:
     """The log-likelihood ratio of a higher toxic share than ``chance``; 0 if the share is lower."""
     share = np.clip(n_toxic / (n_toxic + n_clean), chance, 1 - 1e-12)
     return n_toxic * np.log(share / chance) + n_clean * np.log((1 - share) / (1 - chance))
-
-
-def _overlap(first: str, second: str) -> bool:
-    """Whether some word matches both entries."""
-    return first in entries_for(second.rstrip("*")) or second in entries_for(first.rstrip("*"))

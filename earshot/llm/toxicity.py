@@ -101,7 +101,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000)
     """Learn from the documents that ``(doc_id, toxic)`` labels, or from a random ``max_examples`` of them.
 
     Rows with a null id or label are ignored. A document with several labels is toxic if any says so,
-    and repeated documents count again.
+    and repeated documents count again in the weights and the calibration, but once in the lexicon.
     """
     sample = F.broadcast(_sample_labels(labels, max_examples))
     examples = materialize(docs.select("doc_id", "text").join(sample, "doc_id").drop("doc_id"))
