@@ -1,6 +1,7 @@
 """Comparisons, and brute-force versions of what the library computes at scale."""
 
 import math
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from functools import partial
@@ -111,6 +112,24 @@ def executed_plans(spark):
     plans += [found.get().physicalPlanDescription() for found in executions if found.isDefined()]
 
 
+@contextmanager
+def stage_totals(spark):
+    """Fills a counter with what the stages of a block shuffled, in ``bytes`` and in ``rows``."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), spark._jsc.sc().statusStore()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        # Skipped stages are the first that Spark forgets.
+        if tracker.getStageInfo(number):
+            stage = store.lastStageAttempt(number)
+            totals.update(bytes=stage.shuffleWriteBytes(), rows=stage.shuffleWriteRecords())
+
+
 def fail(*_args, **_kwargs):
     """Stands in for a step at which a run is stopped, or one that must not run."""
     raise RuntimeError("stopped")
