@@ -8,10 +8,11 @@ from hypothesis import strategies as st
 
 from earshot.functions.matrices import from_matrix
 from earshot.operators import approximate, model_quality, scans, tiles
-from earshot.operators.cells import CellIndex
+from earshot.operators.cells import CellIndex, with_nearest
 from earshot.operators.plays import stack
 from earshot.operators.search import Search, _search_lane, _search_tile, best_matches
 from earshot.queries import maps, scoring
+from earshot.session import materialize
 from earshot.sources.dataset import Dataset
 from tests.helpers import assert_matches_sql, assert_rows, clusters, rows_of, run_sql, stage_totals, unit, vector_table
 
@@ -154,6 +155,21 @@ def test_approximate_search_reaches_its_recall(spark, probed, search, noise, mos
     assert np.mean(recalls) >= 0.93 and probed[0] <= most_probed
 
 
+def test_a_query_gets_one_list_however_many_shelves_it_visits(spark, monkeypatch):
+    points, search = clusters(400, 8, 12, noise=3)[0], Search(9)
+    table = vector_table(spark, points)
+    index = CellIndex.of(table, shelf_size=100)
+    routed = materialize(with_nearest(table, index.centres, 12, (400, index.n_cells)))
+    located, visits = rows_of(index.entries.select("id", "cell")), rows_of(routed.select("id", "cells"))
+    unvisited = {(query, entry) for query, cells in visits for entry, cell in located if cell not in cells}
+    expected = list(brute_force(points, points, search, unvisited))
+    with stage_totals(spark) as shuffled:
+        assert_rows(approximate._search_shelves(routed, index, search), expected)
+    assert 0 < shuffled["rows"] < 900
+    monkeypatch.setattr(scans, "BLOCKS_PER_SCAN", 2)
+    assert_rows(approximate._search_shelves(routed, index, search), expected)
+
+
 def test_a_third_of_the_catalog_as_one_vector_is_dealt_over_shelves(spark):
     points, _ = clusters(1500, 30, 16, noise=0.4)
     points[::3] = points[0]
