@@ -216,3 +216,13 @@ def test_percentile_rank_adds_up_over_blocks_and_shards(spark, awkward):
         data.model(), stack(data.holdouts()), "split_name", block_size=100, targets_per_query=3
     )
     assert_matches_sql(ranks, awkward, scoring.PERCENTILE_RANK_SQL)
+
+
+def test_percentile_rank_shuffles_no_more_for_more_lanes(spark, typical, monkeypatch):
+    def shuffled_rows(queries_per_tile):
+        monkeypatch.setattr(tiles, "QUERIES_PER_TILE", queries_per_tile)
+        with stage_totals(spark) as shuffled:
+            rows_of(scoring.expected_percentile_rank(spark, typical))
+        return shuffled["rows"]
+
+    assert 0 < shuffled_rows(30) < shuffled_rows(1000) + 100
