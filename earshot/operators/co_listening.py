@@ -1,22 +1,38 @@
 """Item-to-item recommendation: tracks are similar if they share listeners.
 
 *Links* are distinct ``(user, track)`` pairs of numbers. Similarities are whole *points*, a billion
-for a cosine of 1, so that they add up exactly in any order.
+for a cosine of 1, so that they add up exactly in any order. An *award* is one integer with points in
+its high bits and an inverted track number below, so the greatest awards are the best, ties included.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+from math import ceil
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.hashing import bucket_of
 from earshot.operators.plays import distinct_pairs
 from earshot.operators.ranking import number_rows, top_k_per_group
+from earshot.operators.scans import Arrays, scan, scan_count, store_tiles
 from earshot.operators.skew import lookup
-from earshot.session import materialize, task_count
+from earshot.operators.tiles import map_tiles
+from earshot.session import materialize, run_together, task_count
 
 N_SIMILAR = 200
 FULL_POINTS = 10**9
+TRACK_BITS = 33
+TRACK_MASK = 2**TRACK_BITS - 1
 PAIRS_PER_SHARD = 1_000_000
 PAIRS_PER_TASK = 20_000_000
+FEWEST_LINKS_PER_LANE, LINKS_PER_LANE = 20_000, 500_000
+LINKS_PER_BLOCK = 4_000_000
+INTEGER_LISTS = pa.list_(pa.int64())
 
 
 def recommend_by_co_listening(plays: DataFrame, users: DataFrame, k: int, n_similar: int = N_SIMILAR) -> DataFrame:
@@ -25,57 +41,142 @@ def recommend_by_co_listening(plays: DataFrame, users: DataFrame, k: int, n_simi
     Every track that a user has a row for awards its ``n_similar`` most similar tracks their
     similarity. Counts don't matter, and all ties go by track id.
     """
-    pairs = materialize(distinct_pairs(plays))
+    store = partial(materialize, drop_shuffles=True)
+    pairs = store(distinct_pairs(plays))
     track_numbers = number_rows(pairs.select("track_id").distinct(), ["track_id"], "track")
     user_numbers = number_rows(pairs.groupBy("user_id").count(), [F.desc("count"), "user_id"], "user")
     numbered = lookup(lookup(pairs, user_numbers, "user_id"), track_numbers, "track_id")
-    links = materialize(numbered.select("user", "track"))
-
-    audience = user_numbers.join(users, "user_id", "left_semi").drop("count")
-    heard = materialize(lookup(links, audience.select("user"), "user", "left_semi"))
-    similar = materialize(similar_tracks(links, n_similar), drop_shuffles=True)
-    n_tasks = task_count(plays.sparkSession, heard.count() * n_similar, PAIRS_PER_SHARD, PAIRS_PER_TASK)
-    lists = similar.groupBy("track").agg(F.collect_list(F.struct("other", "points")).alias("awards"))
-    awards = lookup(heard.repartition(n_tasks, "user", "track"), lists, "track").select("user", F.inline("awards"))
-    totals = awards.groupBy("user", F.col("other").alias("track")).agg(F.sum("points").alias("points"))
-    unheard = totals.join(heard, ["user", "track"], "left_anti")
-    best = top_k_per_group(unheard, ["user"], [F.desc("points"), "track"], k)
-    named = lookup(lookup(best, audience, "user"), track_numbers, "track")
+    links = store(numbered.select("user", "track"))
+
+    audience = user_numbers.join(users, "user_id", "left_semi")
+    is_long = (F.col("count") * n_similar > PAIRS_PER_SHARD).alias("is_long")
+    heard = store(lookup(links, audience.select("user", is_long), "user"))
+    similar, sizes = store(similar_tracks(links, n_similar)), dict(heard.groupBy("is_long").count().collect())
+    n_short, n_long = (
+        task_count(plays.sparkSession, sizes.get(kind, 0) * n_similar, PAIRS_PER_SHARD, PAIRS_PER_TASK)
+        for kind in (False, True)
+    )
+    best = _rank_short_histories(heard.where("NOT is_long"), similar, k, n_short)
+    if True in sizes:
+        best = best.unionByName(_rank_long_histories(heard.where("is_long"), similar, k, n_long))
+    named = lookup(lookup(best, track_numbers, "track"), audience, "user")
     return named.select("user_id", "track_id", "rank", (F.col("points") / FULL_POINTS).alias("score"))
 
 
 def similar_tracks(links: DataFrame, n: int) -> DataFrame:
-    """``(track, other, points)``: each track's ``n`` closest by the cosine of their sets of listeners.
+    """``(track, awards)``: each track's ``n`` closest by the cosine of their sets of listeners, in no order.
+
+    Pairs of tracks are formed, counted and cut within a task, so only links are shuffled.
 
     Tracks must share two listeners, which allows a saving that changes no result. A track's *patron*
     is its lowest-numbered listener. No pair is formed for a patron of both tracks; it is added to
     the pairs that others form. With heavy users numbered first, an account that has played nearly
     everything thus forms no pairs at all.
     """
-    tracks = materialize(links.groupBy("track").agg(F.count("*").alias("listeners"), F.min("user").alias("patron")))
-    marked = lookup(links, tracks, "track").selectExpr("user", "track", "user = patron AS is_patron")
-    shared = _listened_together(materialize(marked)).groupBy("track", "other").count()
-    both = lookup(lookup(shared, tracks, "track"), tracks.toDF("other", "its_listeners", "its_patron"), "other")
-    common = F.col("count") + (F.col("patron") == F.col("its_patron")).cast("int")
-    cosine = common / F.sqrt(F.col("listeners") * F.col("its_listeners"))
-    ends = F.inline(F.expr("array(struct(track, other), struct(other AS track, track AS other))"))
-    scored = both.where(common >= 2).select(ends, F.floor(cosine * FULL_POINTS + 0.5).alias("points"))
-    return top_k_per_group(scored, ["track"], [F.desc("points"), "other"], n).drop("rank")
+    spark, n_links = links.sparkSession, links.count()
+    n_lanes = task_count(spark, n_links, FEWEST_LINKS_PER_LANE, LINKS_PER_LANE)
+    n_blocks = max(1, ceil(n_links / LINKS_PER_BLOCK))
+    sides = [
+        partial(store_tiles, links.withColumn("tile", bucket_of(n_tiles, "track")), n_tiles, partial(_index, by=by))
+        for n_tiles, by in ((n_lanes, "places"), (n_blocks, "keys"))
+    ]
+    schema, n_scans = "track bigint, awards array<bigint>", scan_count(n_blocks)
+    found = scan(spark, *run_together(spark, sides), partial(_closest_tracks, n=n), schema, n_scans)
+    if n_scans == 1:
+        return found
+    awards = F.sort_array(F.flatten(F.collect_list("awards")), asc=False)
+    return found.groupBy("track").agg(F.slice(awards, 1, n).alias("awards"))
 
 
-def _listened_together(marked: DataFrame) -> DataFrame:
-    """``(track, other)`` with ``track < other``, once per listener who isn't the patron of both.
+def _rank_short_histories(heard: DataFrame, similar: DataFrame, k: int, n_tasks: int) -> DataFrame:
+    """``(user, track, points, rank)``, each user's from one task. A task gets each track's awards once."""
+    placed = heard.select("user", "track", bucket_of(n_tasks, "user").alias("tile"))
+    sent = lookup(placed.select("tile", "track").distinct(), similar, "track")
+    schema = "user bigint, track array<bigint>, points array<bigint>"
+    lists = materialize(map_tiles(placed, sent, n_tasks, partial(_best_unheard, k=k), schema), drop_shuffles=True)
+    entries = lists.select("user", F.posexplode(F.arrays_zip("track", "points")))
+    return entries.select("user", "col.*", (F.col("pos") + 1).alias("rank"))
 
-    A history is cut into shards by the number of pairs it makes, which its bytes don't show.
-    """
-    work = materialize(marked.groupBy("user").agg((F.count_if(~F.col("is_patron")) * F.count("*")).alias("n_pairs")))
-    n_pairs = work.agg(F.sum("n_pairs")).first()[0] or 0
-    n_tasks = task_count(marked.sparkSession, n_pairs, PAIRS_PER_SHARD, PAIRS_PER_TASK)
-    n_shards = F.ceil(F.col("n_pairs") / PAIRS_PER_SHARD).cast("int")
-    busy = lookup(marked, work.where("n_pairs > 0"), "user")
-    plain = busy.where("NOT is_patron").select("user", bucket_of(n_shards, "track"), "track")
-    every = busy.select("user", F.explode(F.sequence(F.lit(0), n_shards - 1)), "track", "is_patron")
-    left, right = plain.toDF("user", "shard", "a"), every.toDF("user", "shard", "b", "is_patron")
-    left, right = (side.repartition(n_tasks, "user", "shard") for side in (left, right))
-    pairs = left.join(right, ["user", "shard"]).where("is_patron OR a < b")
-    return pairs.select(F.least("a", "b").alias("track"), F.greatest("a", "b").alias("other"))
+
+def _rank_long_histories(heard: DataFrame, similar: DataFrame, k: int, n_tasks: int) -> DataFrame:
+    """``(user, track, points, rank)``, with each user's awards summed by many tasks."""
+    given = lookup(heard.repartition(n_tasks, "user", "track"), similar, "track").select("user", F.explode("awards"))
+    track, points = F.bitwise_not("col").bitwiseAND(TRACK_MASK), F.shiftright("col", TRACK_BITS)
+    totals = given.groupBy("user", track.alias("track")).agg(F.sum(points).alias("points"))
+    unheard = totals.join(heard, ["user", "track"], "left_anti")
+    return materialize(top_k_per_group(unheard, ["user"], [F.desc("points"), "track"], k), drop_shuffles=True)
+
+
+class _Index(NamedTuple):
+    """Some tracks with all their links."""
+
+    tracks: np.ndarray
+    listeners: np.ndarray
+    patrons: np.ndarray
+    places: np.ndarray  # per link: its track's place in tracks
+    keys: np.ndarray  # per link: twice its user, plus 1 if that is the track's patron
+
+    @classmethod
+    def of(cls, arrays: Arrays) -> "_Index":
+        """Open what ``_index`` has made."""
+        return cls(**{name: array.to_numpy() for name, array in arrays.items()})
+
+
+def _index(rows: pa.Table, by: str) -> Arrays:
+    """The arrays of an ``_Index``, with the links in order of their ``"places"`` or ``"keys"``."""
+    users = rows["user"].to_numpy().astype(np.int64)
+    tracks, places, listeners = np.unique(rows["track"].to_numpy(), return_inverse=True, return_counts=True)
+    patrons = np.full(len(tracks), users.max())
+    np.minimum.at(patrons, places, users)
+    links = {"places": places.astype(np.int32), "keys": 2 * users + (users == patrons[places])}
+    order = np.argsort(links[by])
+    index = _Index(tracks.astype(np.int64), listeners, patrons, links["places"][order], links["keys"][order])
+    return {name: pa.array(values) for name, values in index._asdict().items()}
+
+
+def _closest_tracks(lane: Arrays, blocks: Iterator[Arrays], n: int) -> pa.Table:
+    ours = _Index.of(lane)
+    best = [np.empty(0, np.int64)] * len(ours.tracks)
+    for theirs in map(_Index.of, blocks):
+        for own, other, count in _listened_together(ours, theirs):
+            common = count + (ours.patrons[own] == theirs.patrons[other])
+            is_similar = (common >= 2) & (ours.tracks[own] != theirs.tracks[other])
+            own, other = own[is_similar], other[is_similar]
+            cosine = common[is_similar] / np.sqrt(ours.listeners[own] * theirs.listeners[other])
+            points = np.floor(cosine * FULL_POINTS + 0.5).astype(np.int64)
+            awards = (points << TRACK_BITS) | (~theirs.tracks[other] & TRACK_MASK)
+            for start, end in pairwise([*np.flatnonzero(np.diff(own, prepend=-1)), len(own)]):
+                both = np.concatenate([best[own[start]], awards[start:end]])
+                best[own[start]] = both if len(both) <= n else -np.partition(-both, n)[:n]
+    return pa.table({"track": ours.tracks, "awards": pa.array(best, INTEGER_LISTS)})
+
+
+def _listened_together(ours: _Index, theirs: _Index) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some of our tracks at a time: pairs of places, and their listeners who aren't the patron of both."""
+    firsts = np.searchsorted(theirs.keys, ours.keys & ~1)
+    counts = np.searchsorted(theirs.keys, ours.keys ^ 1, "right") - firsts
+    earlier, starts = np.cumsum(counts) - counts, np.cumsum(ours.listeners) - ours.listeners
+    cuts = starts[np.unique(earlier[starts] // PAIRS_PER_SHARD, return_index=True)[1]]
+    for batch in map(slice, cuts, [*cuts[1:], None]):
+        shifts = np.repeat(firsts[batch] - earlier[batch] + earlier[batch.start], counts[batch])
+        others = theirs.places[shifts + np.arange(len(shifts))]
+        own = np.repeat(ours.places[batch].astype(np.int64) << TRACK_BITS, counts[batch])
+        pairs, count = np.unique(own | others, return_counts=True)
+        yield pairs >> TRACK_BITS, pairs & TRACK_MASK, count
+
+
+def _best_unheard(heard: pa.Table, similar: pa.Table, k: int) -> pa.Table:
+    heard, nothing = heard.sort_by("user"), np.empty(0, np.int64)
+    users, firsts = np.unique(heard["user"].to_numpy(), return_index=True)
+    awards = dict(zip(similar["track"].to_pylist(), similar["awards"].to_numpy()))
+    lists = {"track": [], "points": []}
+    for history in np.split(heard["track"].to_numpy(), firsts)[1:]:
+        given = np.concatenate([awards.get(track, nothing) for track in history.tolist()])
+        tracks, places = np.unique(~given & TRACK_MASK, return_inverse=True)
+        totals = np.zeros(len(tracks), np.int64)
+        np.add.at(totals, places, given >> TRACK_BITS)
+        unheard = np.flatnonzero(~np.isin(tracks, history, assume_unique=True))
+        best = unheard[np.argsort(-totals[unheard], kind="stable")[:k]]
+        lists["track"].append(tracks[best])
+        lists["points"].append(totals[best])
+    return pa.table({"user": users, **{name: pa.array(values, INTEGER_LISTS) for name, values in lists.items()}})
