@@ -2,10 +2,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from earshot.operators.popularity import first_unheard
 from earshot.operators.ranking import running_totals, top_k_per_group
 from earshot.operators.skew import broadcast_if_small, lookup, split_hot_groups
 from earshot.session import overridden, small_table
-from tests.helpers import SCALED_DOWN, assert_rows, physical_plan, rows_of
+from tests.helpers import SCALED_DOWN, assert_rows, physical_plan, plays_table, rows_of, stage_totals
 
 
 @pytest.fixture
@@ -62,3 +63,12 @@ def test_only_hot_groups_are_cut_into_shards(skewed):
 
 def test_top_k_is_limited_before_the_shuffle(skewed):
     assert "row_number(), 5, Partial" in physical_plan(top_k_per_group(skewed, ["key"], ["value"], 5))
+
+
+def test_lists_within_the_first_page_are_not_shuffled(spark):
+    users = spark.range(1000).selectExpr("string(id) AS user_id")
+    chart = spark.range(1000).selectExpr("sha2(string(id), 512) AS track_id", "id AS place")
+    plays = plays_table(spark, [("0", "unlisted", 1)])
+    with stage_totals(spark) as shuffled:
+        assert rows_of(first_unheard(users, plays, chart, 500).select(F.size("tracks"), "depth")) == [(500, 500)] * 1000
+    assert 0 < shuffled["bytes"] < 5_000_000
