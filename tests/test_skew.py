@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from earshot.operators.plays import restrict_to_users
 from earshot.operators.popularity import first_unheard
 from earshot.operators.ranking import running_totals, top_k_per_group
 from earshot.operators.skew import broadcast_if_small, lookup, split_hot_groups
@@ -72,3 +73,10 @@ def test_lists_within_the_first_page_are_not_shuffled(spark):
     with stage_totals(spark) as shuffled:
         assert rows_of(first_unheard(users, plays, chart, 500).select(F.size("tracks"), "depth")) == [(500, 500)] * 1000
     assert 0 < shuffled["bytes"] < 5_000_000
+
+
+def test_restricting_to_users_sorts_no_history(spark, skewed):
+    rows = skewed.withColumnRenamed("key", "user_id")
+    with overridden(spark, SCALED_DOWN):
+        kept = restrict_to_users(rows, spark.range(3).toDF("user_id"))
+        assert len(kept.collect()) == 20_002 and "Sort" not in physical_plan(kept)
