@@ -140,6 +140,14 @@ def test_queries_over_several_blocks_are_exact_without_shuffling_lists(spark, aw
     assert_matches_sql(found, awkward, statement)
 
 
+def test_short_lists_do_not_crowd_a_task_with_query_vectors(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    queries = spark.range(60_000).selectExpr("id", "array(1F, 0F) AS features")
+    found = best_matches(queries, vector_table(spark, np.eye(2)), Search(1))
+    sizes = dict(rows_of(found.selectExpr("spark_partition_id() AS task").groupBy("task").count()))
+    assert sum(sizes.values()) == 60_000 and max(sizes.values()) < 21_000
+
+
 def test_an_empty_catalog_gives_empty_lists(spark):
     table = vector_table(spark, np.eye(2), ["a", "b"])
     assert rows_of(best_matches(table, table.limit(0), Search(3))) == [("a", [], []), ("b", [], [])]
