@@ -262,3 +262,13 @@ def test_percentile_rank_shuffles_no_more_for_more_lanes(spark, typical, monkeyp
         return shuffled["rows"]
 
     assert 0 < shuffled_rows(30) < shuffled_rows(1000) + 100
+
+
+def test_a_catalog_of_one_block_is_not_shuffled_once_per_lane(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "QUERIES_PER_TILE", 50)
+    points, search = clusters(300, 4, 12, noise=0.5)[0], Search(9, block_size=400)
+    table, heard = vector_table(spark, points), spark.createDataFrame([(0, 0)], "query long, id long")
+    with stage_totals(spark) as shuffled:
+        found = best_matches(table, table, search, heard, sizes=(300, 300))
+        assert_rows(found, brute_force(points, points, search, {(0, 0)}))
+    assert 0 < shuffled["rows"] <= 603
