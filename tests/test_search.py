@@ -1,5 +1,6 @@
 from collections import defaultdict
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from earshot import session
 from earshot.functions.matrices import from_matrix
 from earshot.operators import approximate, model_quality, neighbours, recommend, scans, tiles
 from earshot.operators.cells import CellIndex, with_nearest
@@ -19,6 +21,7 @@ from tests.helpers import (
     assert_matches_sql,
     assert_rows,
     clusters,
+    eventually,
     physical_plan,
     rows_of,
     run_sql,
@@ -272,3 +275,12 @@ def test_a_catalog_of_one_block_is_not_shuffled_once_per_lane(spark, monkeypatch
         found = best_matches(table, table, search, heard, sizes=(300, 300))
         assert_rows(found, brute_force(points, points, search, {(0, 0)}))
     assert 0 < shuffled["rows"] <= 603
+
+
+def test_approximate_search_keeps_only_its_lanes_and_shelves(spark, monkeypatch):
+    monkeypatch.setattr(session, "RELEASE_SECONDS", 0.1)
+    stored = partial(Path(spark.conf.get("spark.checkpoint.dir")).glob, "*/rdd-*")
+    earlier, table = set(stored()), vector_table(spark, clusters(200, 4, 12, noise=0.5)[0])
+    found = approximate.approximate_matches(table, table, Search(9, block_size=200))
+    assert eventually(lambda: len(set(stored()) - earlier) <= 2)
+    assert [len(matches) for _, matches, _ in rows_of(found)] == [9] * 200
