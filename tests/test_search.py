@@ -284,3 +284,13 @@ def test_approximate_search_keeps_only_its_lanes_and_shelves(spark, monkeypatch)
     found = approximate.approximate_matches(table, table, Search(9, block_size=200))
     assert eventually(lambda: len(set(stored()) - earlier) <= 2)
     assert [len(matches) for _, matches, _ in rows_of(found)] == [9] * 200
+
+
+def test_neighbours_within_one_block_shuffle_each_point_twice(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "QUERIES_PER_TILE", 50)
+    monkeypatch.setattr(neighbours, "Search", partial(Search, block_size=400))
+    points = clusters(300, 4, 12, noise=0.5)[0]
+    with stage_totals(spark) as shuffled:
+        found = neighbours.nearest_neighbours(vector_table(spark, points), 9)
+        assert_rows(found, brute_force(points, points, Search(9, cosine=True, skip_self=True)))
+    assert 0 < shuffled["rows"] < 3 * 300
