@@ -40,7 +40,7 @@ def encode_splits(spark: SparkSession, splits: SplitPaths, out: str) -> DataFram
         return write_new(fit_codes(frames["train"], f"{side}_id"), f"{out}/{side}_codes")
 
     codes = run_together(spark, [partial(stored_codes, side) for side in schemas.SIDES])
-    encoded = encode_plays(stack(frames), *codes).drop("cold_start")
+    encoded = encode_plays(stack(frames), *codes, by_user=True).drop("cold_start")
     return write_new(encoded, f"{out}/plays", ["split_name"])
 
 
