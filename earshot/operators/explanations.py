@@ -5,25 +5,38 @@ confidence, where ``W`` inverts the user's normal equations. So every score is a
 per played track (Hu, Koren and Volinsky, ICDM 2008, section 5).
 """
 
+from collections.abc import Iterator
+from functools import partial
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.hashing import bucket_of
 from earshot.functions.lists import ordered_list
-from earshot.functions.matrices import to_matrix
+from earshot.functions.matrices import equal_rows, one_chunk, to_matrix
 from earshot.operators.als import fold_in_users
 from earshot.operators.least_squares import LeastSquares
 from earshot.operators.linalg import gram_matrix
 from earshot.operators.plays import PAIR, pair_plays, restrict_to_users
 from earshot.operators.ranking import top_k_per_group
+from earshot.operators.scans import Arrays, scan, store_blocks, store_tiles
 from earshot.operators.search import Search, best_matches, match_rows
-from earshot.operators.skew import lookup, split_hot_groups, spread
-from earshot.session import materialize, materialize_all
+from earshot.operators.skew import broadcast_if_small, hot_keys, lookup, spread, with_shards
+from earshot.operators.tiles import BLOCK_SIZE
+from earshot.session import materialize, materialize_all, run_together, task_count
 
 TRACKS_PER_SHARD = 20_000
+FEWEST_ROWS_PER_LANE, ROWS_PER_LANE = 10_000, 250_000
 DECIMALS = 9
 REASONS = "array<array<struct<because_track_id: string, contribution: double>>>"
+EXPLANATIONS = (
+    "user_id string, track_id string, rank int, score double, "
+    "because_track_id string, reason_rank int, contribution double"
+)
 
 
 def explain(
@@ -46,13 +59,72 @@ def explain(
     liked, gram = heard.where("plays > 0"), gram_matrix(tracks, rank)
     tastes = fold_in_users(liked, tracks, gram, objective).select("user_id", "features").toDF("id", "features")
     found = best_matches(tastes, tracks.toDF("id", "features"), Search(k), heard.select(PAIR).toDF("query", "id"))
-    picked = lookup(match_rows(found, "user_id", "track_id"), tracks, "track_id").groupBy("user_id").agg(
+    picks = match_rows(materialize(found, drop_shuffles=True), "user_id", "track_id")
+    boosted = liked.select(*PAIR, (objective.alpha * F.col("plays")).alias("boost"))
+    heavy = broadcast_if_small(hot_keys(liked, "user_id", TRACKS_PER_SHARD))
+
+    both = picks.unionByName(boosted, allowMissingColumns=True)
+    short = _explain_short(lookup(both, heavy, "user_id", "left_anti"), tracks, gram, n_reasons, objective)
+    if heavy.isEmpty():
+        return short
+    picks, boosted = (lookup(rows, heavy, "user_id", "left_semi") for rows in (picks, boosted))
+    sharded = with_shards(boosted, heavy, "track_id", TRACKS_PER_SHARD)
+    return short.union(_explain_long(picks, sharded, tracks, gram, n_reasons, objective))
+
+
+def _explain_short(
+    rows: DataFrame, tracks: DataFrame, gram: np.ndarray, n_reasons: int, objective: LeastSquares
+) -> DataFrame:
+    """Bring each user's picked and played tracks together, and let the stored vectors pass by them."""
+    spark = rows.sparkSession
+    n_rows, n_tracks = run_together(spark, [rows.count, tracks.count])
+    n_lanes = task_count(spark, n_rows, FEWEST_ROWS_PER_LANE, ROWS_PER_LANE)
+    lanes = store_tiles(rows.withColumn("tile", bucket_of(n_lanes, "user_id")), n_lanes)
+    blocks = store_blocks(tracks, n_tracks, max(1, ceil(2 * n_tracks / BLOCK_SIZE)))
+    return scan(spark, lanes, blocks, partial(_explain_lane, gram, n_reasons, objective), EXPLANATIONS)
+
+
+def _explain_lane(
+    gram: np.ndarray, n_reasons: int, objective: LeastSquares, lane: Arrays, blocks: Iterator[Arrays]
+) -> pa.Table:
+    needed = pc.unique(lane["track_id"])
+    tracks = pa.concat_tables(pa.table(block).filter(pc.is_in(block["track_id"], needed)) for block in blocks)
+    kept, places = equal_rows(lane["track_id"], tracks["track_id"])
+    rows = pa.table(lane).take(kept).append_column("place", pa.array(places))
+    rows = rows.sort_by([(key, "ascending") for key in PAIR])
+    vectors, places, boosts = to_matrix(tracks["features"], None), rows["place"].to_numpy(), rows["boost"].to_numpy()
+    users, is_pick = one_chunk(rows["user_id"]).dictionary_encode().indices, rows["rank"].is_valid().to_numpy()
+
+    numbers, contributions = [np.empty((3, 0), int)], [np.empty(0)]
+    for own in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(users)) + 1):
+        picks, history = own[is_pick[own]], own[~is_pick[own]]
+        if not len(picks):
+            continue
+        played, boost = vectors[places[history]].astype(np.float64), boosts[history]
+        penalty = objective.penalties(np.array([len(history)]))
+        system = gram + (played.T * boost) @ played + penalty * np.eye(len(gram))
+        weighted = np.ascontiguousarray(np.linalg.solve(system, vectors[places[picks]].T).T)
+        best, terms = _best_terms(weighted, played, boost, n_reasons)
+        pick, position = np.indices(best.shape)
+        numbers.append(np.stack([picks[pick], history[best], position + 1]).reshape(3, -1))
+        contributions.append(terms.ravel())
+    picked, because, positions = np.hstack(numbers)
+    explained = {name: rows[name].take(picked) for name in (*PAIR, "rank", "score")}
+    reasons = {"because_track_id": rows["track_id"].take(because), "reason_rank": positions}
+    return pa.table({**explained, **reasons, "contribution": np.concatenate(contributions)})
+
+
+def _explain_long(
+    picks: DataFrame, sharded: DataFrame, tracks: DataFrame, gram: np.ndarray, n_reasons: int, objective: LeastSquares
+) -> DataFrame:
+    """Add up a user's equations from the shards of their history, then find the best terms of each shard."""
+    rank = len(gram)
+    picked = lookup(picks, tracks, "track_id").groupBy("user_id").agg(
         ordered_list(F.struct("track_id", "rank", "score"), "rank").alias("picks"),
         ordered_list("features", "rank").alias("targets"),
     )
 
-    sharded = split_hot_groups(liked, "user_id", "track_id", TRACKS_PER_SHARD, TRACKS_PER_SHARD)
-    entry = F.struct("track_id", (objective.alpha * F.col("plays")).alias("boost"), "features")
+    entry = F.struct("track_id", "boost", "features")
     grouped = spread(lookup(sharded, tracks, "track_id"), "user_id", "shard").groupBy("user_id", "shard")
     shards = materialize(grouped.agg(ordered_list(entry, "track_id").alias("history")))
     roots = shards.withColumn("root", F.arrow_udf(_roots, "array<double>")("history")).groupBy("user_id").agg(
@@ -92,7 +164,13 @@ def _roots(histories: pa.Array) -> pa.Array:
 
 def _reasons(history: pa.StructArray, targets: np.ndarray, n: int) -> list[list[tuple[str, float]]]:
     """For each recommended vector, already multiplied by ``W``, the ``n`` best terms of one shard."""
-    confidence, names = 1 + history.field("boost").to_numpy(), history.field("track_id").to_pylist()
-    terms = np.einsum("ik,jk->ij", targets, to_matrix(history.field("features"))) * confidence
+    boost, names = history.field("boost").to_numpy(), history.field("track_id").to_pylist()
+    best, terms = _best_terms(targets, to_matrix(history.field("features")), boost, n)
+    return [[(names[place], term) for place, term in zip(places, row)] for places, row in zip(best, terms)]
+
+
+def _best_terms(targets: np.ndarray, played: np.ndarray, boost: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each target, the ``n`` rows of ``played`` that add most to its score, and what they add."""
+    terms = np.einsum("ik,jk->ij", targets, played) * (1 + boost)
     best = np.argsort(-terms.round(DECIMALS), axis=1, kind="stable")[:, :n]
-    return [[(names[place], row[place]) for place in places] for row, places in zip(terms, best)]
+    return best, np.take_along_axis(terms, best, axis=1)
