@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.plays import played_pairs
+from earshot.operators.ranking import number_rows
 from earshot.operators.skew import lookup
 from earshot.session import materialize
 
@@ -13,17 +14,21 @@ def listening_components(plays: DataFrame) -> DataFrame:
 
     A component is named after its smallest user id. Each track is first merged into one of its
     listeners, which leaves a graph of users with no more edges than there are played pairs.
+    The users are numbered, so that no edge carries their ids.
     """
-    pairs = materialize(played_pairs(plays).drop("plays"))
-    owners = materialize(pairs.groupBy("track_id").agg(F.min("user_id").alias("owner")))
-    roots = connected_components(lookup(pairs, owners, "track_id").select("user_id", "owner"))
-
-    owned = owners.groupBy(F.col("owner").alias("user_id")).count()
-    users = pairs.select("user_id").distinct().join(owned, "user_id", "left")
-    rooted = users.join(roots.withColumnRenamed("node", "user_id"), "user_id", "left")
-    members = materialize(rooted.select("user_id", F.coalesce("root", "user_id").alias("component"), "count"))
-    sizes = members.groupBy("component").agg(F.count("*").alias("n_users"), F.sum("count").alias("n_tracks"))
-    return lookup(members.drop("count"), sizes, "component")
+    pairs = materialize(played_pairs(plays, by_user=True).drop("plays"), drop_shuffles=True)
+    users = number_rows(pairs.select("user_id").distinct(), ["user_id"], "node")
+    links = materialize(lookup(pairs, users, "user_id").drop("user_id"), drop_shuffles=True)
+    owners = materialize(links.groupBy("track_id").agg(F.min("node").alias("owner")), drop_shuffles=True)
+    roots = connected_components(lookup(links, owners, "track_id").select("node", "owner"))
+
+    owned = owners.groupBy(F.col("owner").alias("node")).count()
+    rooted = users.join(owned, "node", "left").join(roots, "node", "left")
+    members = materialize(rooted.select("user_id", F.coalesce("root", "node").alias("root"), "count"))
+    sizes = members.groupBy("root").agg(
+        F.min("user_id").alias("component"), F.count("*").alias("n_users"), F.sum("count").alias("n_tracks")
+    )
+    return lookup(members.drop("count"), sizes, "root").drop("root")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -3,7 +3,10 @@
 import pytest
 
 from earshot.functions.vectors import random_vector
+from earshot.operators import skew
+from earshot.operators.components import listening_components
 from earshot.operators.explanations import explain
+from earshot.operators.plays import pair_plays
 from earshot.queries import preparation
 from earshot.session import overridden
 from tests.helpers import SCALED_DOWN, rows_of, stage_totals
@@ -37,3 +40,20 @@ def test_explanations_shuffle_no_vector_per_recommendation(spark, plays):
     with stage_totals(spark) as shuffled:
         assert len(rows_of(explain(plays, plays, vectors, 100))) == N_USERS * 20 * 3
     assert 0 < shuffled["bytes"] < N_USERS * 20 * 400 + N_ROWS * 100
+
+
+def test_components_are_found_without_user_ids_on_the_edges(spark, plays):
+    with stage_totals(spark) as shuffled:
+        found = rows_of(listening_components(plays))
+    assert [row[1:] for row in found] == [(found[0][0], N_USERS, 401)] * N_USERS
+    assert 0 < shuffled["bytes"] < ID_BYTES_OF_ALL_ROWS
+
+
+def test_sums_by_user_scatter_only_heavy_listeners(spark, plays, monkeypatch):
+    monkeypatch.setattr(skew, "MOST_ROWS_TOGETHER", 100)
+    rows = plays.union(spark.range(10_000).selectExpr("'heavy'", "string(id % 9000)", "nullif(id % 3, 0)"))
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = rows_of(pair_plays(rows, by_user=True).selectExpr("*", "spark_partition_id()"))
+    assert [row[:3] for row in placed] == rows_of(pair_plays(rows))
+    homes = [user for user, _ in {(row[0], row[3]) for row in placed}]
+    assert homes.count("heavy") > 1 and len(homes) - homes.count("heavy") == N_USERS
