@@ -3,13 +3,15 @@
 import pytest
 
 from earshot.functions.vectors import random_vector
-from earshot.operators import skew
+from earshot.operators import recommend, scans, skew
 from earshot.operators.components import listening_components
 from earshot.operators.explanations import explain
+from earshot.operators.indexing import fit_codes
 from earshot.operators.plays import pair_plays
 from earshot.queries import preparation
 from earshot.session import overridden
-from tests.helpers import SCALED_DOWN, rows_of, stage_totals
+from earshot.sources.models import FactorModel
+from tests.helpers import SCALED_DOWN, plays_table, rows_of, stage_totals
 
 N_USERS, N_ROWS, ID_BYTES = 400, 12_000, 1024
 ID_BYTES_OF_ALL_ROWS = N_ROWS * ID_BYTES
@@ -57,3 +59,22 @@ def test_sums_by_user_scatter_only_heavy_listeners(spark, plays, monkeypatch):
     assert [row[:3] for row in placed] == rows_of(pair_plays(rows))
     homes = [user for user, _ in {(row[0], row[3]) for row in placed}]
     assert homes.count("heavy") > 1 and len(homes) - homes.count("heavy") == N_USERS
+
+
+def test_pairs_are_scored_without_shuffling_a_vector_for_each(spark, plays, monkeypatch):
+    odd = plays_table(spark, [*[("heavy", "7", 2)] * 300, (None, "7", 1), ("heavy", None, None)])
+    known = plays.withColumn("user_id", plays.user_id.substr(1, 8)).union(odd)
+    codes = [fit_codes(known, key) for key in ("user_id", "track_id")]
+    features = random_vector(0, "id", 100).cast("array<float>").alias("features")
+    model = FactorModel(*(side.select("id", features) for side in codes), *codes, 100)
+    rows = known.union(plays_table(spark, [("new", "7", 1), ("heavy", "new", 1)]))
+    with stage_totals(spark) as shuffled:
+        scanned = rows_of(recommend.score_pairs(rows, model))
+    assert len(scanned) == N_ROWS + 300 and 0 < shuffled["bytes"] < N_ROWS * 400 / 3
+
+    monkeypatch.setattr(recommend, "PAIRS_PER_SHARD", 50)
+    monkeypatch.setattr(recommend, "PAIRS_PER_LANE", 4000)
+    monkeypatch.setattr(recommend, "BLOCK_SIZE", 300)
+    assert rows_of(recommend.score_pairs(rows, model)) == scanned
+    monkeypatch.setattr(scans, "BLOCKS_PER_SCAN", 2)
+    assert rows_of(recommend.score_pairs(rows, model)) == scanned
