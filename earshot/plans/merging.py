@@ -29,11 +29,11 @@ class PlayCountStore:
     def counts(self) -> VersionedTable:
         """``(user_id, track_id, play_count, last_played_at)``."""
         combine = {"play_count": F.sum("play_count"), "last_played_at": F.max("last_played_at")}
-        return VersionedTable(self.spark, f"{self.path}/counts", COUNTS_SCHEMA, PAIR, combine)
+        return VersionedTable(self.spark, f"{self.path}/counts", COUNTS_SCHEMA, PAIR, combine, owner="user_id")
 
     def start_from(self, plays: DataFrame) -> None:
         """Write the starting counts, unless the store has been started before."""
-        sums = pair_plays(plays).withColumnRenamed("plays", "play_count")
+        sums = pair_plays(plays, by_user=True).withColumnRenamed("plays", "play_count")
         self.counts.replace(sums.withColumn("last_played_at", F.lit(None).cast("timestamp")), 0)
 
     def merge(self, events: DataFrame) -> None:

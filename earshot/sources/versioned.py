@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earshot.operators.skew import aggregate_by_owner
 from earshot.session import small_table
 from earshot.sources import files
 from earshot.sources.sinks import write_overwrite
@@ -26,7 +27,8 @@ class VersionedTable:
     """A table with one writer and non-null ``keys``.
 
     An upserted row replaces the stored row of its key. With ``combine``, which gives an aggregate
-    for each other column, it is instead combined with that row, as when counts add up.
+    for each other column, it is instead combined with that row, as when counts add up. If one of
+    the keys is named as ``owner``, combining keeps the rows that share it together.
 
     After ``compact_every`` upserts the changes are folded into a new snapshot, which bounds the
     work of a reader. Superseded folders are left for readers that may still be using them.
@@ -38,6 +40,7 @@ class VersionedTable:
     keys: Sequence[str]
     combine: Mapping[str, Column] | None = None
     compact_every: int = 16
+    owner: str | None = None
 
     def version(self) -> int:
         """The number of the last committed write, or -1 before the first."""
@@ -52,8 +55,11 @@ class VersionedTable:
         if not later:
             return oldest
         if self.combine:
-            groups = reduce(DataFrame.unionByName, later, oldest).groupBy(*self.keys)
-            return groups.agg(*(total.alias(name) for name, total in self.combine.items()))
+            rows = reduce(DataFrame.unionByName, later, oldest)
+            totals = [total.alias(name) for name, total in self.combine.items()]
+            if self.owner:
+                return aggregate_by_owner(rows, self.owner, self.keys, *totals)
+            return rows.groupBy(*self.keys).agg(*totals)
         numbered = (rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(later))
         changes = reduce(DataFrame.unionByName, numbered)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_order")))

@@ -8,6 +8,7 @@ from earshot.operators.components import listening_components
 from earshot.operators.explanations import explain
 from earshot.operators.indexing import fit_codes
 from earshot.operators.plays import pair_plays
+from earshot.plans.merging import merge_log
 from earshot.queries import preparation
 from earshot.session import overridden
 from earshot.sources.models import FactorModel
@@ -78,3 +79,12 @@ def test_pairs_are_scored_without_shuffling_a_vector_for_each(spark, plays, monk
     assert rows_of(recommend.score_pairs(rows, model)) == scanned
     monkeypatch.setattr(scans, "BLOCKS_PER_SCAN", 2)
     assert rows_of(recommend.score_pairs(rows, model)) == scanned
+
+
+def test_merging_keeps_each_users_counts_together(spark, plays, tmp_path):
+    times = "timestamp_seconds(0) AS played_at", "timestamp_seconds(1) AS received_at"
+    log = plays_table(spark, [tuple(plays.first())]).selectExpr("1L AS event_id", "user_id", "track_id", *times)
+    with stage_totals(spark) as shuffled:
+        counts = [row[2] for row in rows_of(merge_log(plays, log, f"{tmp_path}/store"))]
+    assert (len(counts), sum(counts)) == (N_ROWS, N_ROWS + 1)
+    assert 0 < shuffled["bytes"] < ID_BYTES_OF_ALL_ROWS / 2
