@@ -32,7 +32,7 @@ def split_plays(plays: DataFrame, settings: SplitSettings = SplitSettings()) ->
     Half of a drawn user's tracks, rounded down, are held out. So no user is in both holdouts, and
     each keeps some history to train on. All sizes are exact, and a hot user is spread over tasks.
     """
-    pairs = materialize(pair_plays(plays).withColumnRenamed("plays", "play_count"))
+    pairs = materialize(pair_plays(plays, by_user=True).withColumnRenamed("plays", "play_count"), drop_shuffles=True)
     eligible = pairs.groupBy("user_id").agg(F.count("*").alias("n_tracks")).where("n_tracks >= 2")
     queue = number_rows(eligible, [uniform_draw(settings.seed, "user_id"), "user_id"], "turn")
     n_users = queue.count()

@@ -8,6 +8,7 @@ from earshot.operators.components import listening_components
 from earshot.operators.explanations import explain
 from earshot.operators.indexing import fit_codes
 from earshot.operators.plays import pair_plays
+from earshot.operators.splitting import split_plays
 from earshot.plans.merging import merge_log
 from earshot.queries import preparation
 from earshot.session import overridden
@@ -88,3 +89,10 @@ def test_merging_keeps_each_users_counts_together(spark, plays, tmp_path):
         counts = [row[2] for row in rows_of(merge_log(plays, log, f"{tmp_path}/store"))]
     assert (len(counts), sum(counts)) == (N_ROWS, N_ROWS + 1)
     assert 0 < shuffled["bytes"] < ID_BYTES_OF_ALL_ROWS / 2
+
+
+def test_splitting_keeps_each_users_pairs_together(spark, plays):
+    with stage_totals(spark) as shuffled:
+        names = [row[3] for row in rows_of(split_plays(plays))]
+    assert (len(names), names.count("validation"), names.count("test")) == (N_ROWS, 24 * 15, 72 * 15)
+    assert 0 < shuffled["bytes"] < ID_BYTES_OF_ALL_ROWS / 2
