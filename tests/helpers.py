@@ -4,8 +4,9 @@ import math
 import time
 import uuid
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -131,6 +132,17 @@ def stage_totals(spark):
             totals.update(bytes=stage.shuffleWriteBytes(), rows=stage.shuffleWriteRecords())
 
 
+@contextmanager
+def checkpointed_bytes(spark):
+    """Fills a list with the sizes of the checkpoint files that a block leaves."""
+    stored = partial(Path(spark.conf.get("spark.checkpoint.dir")).glob, "*/rdd-*/part-*")
+    earlier, sizes = set(stored()), []
+    yield sizes
+    for path in set(stored()) - earlier:
+        with suppress(FileNotFoundError):
+            sizes.append(path.stat().st_size)
+
+
 def eventually(condition, seconds=10):
     """Whether something that Spark does in the background comes about."""
     deadline = time.monotonic() + seconds
