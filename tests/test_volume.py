@@ -1,15 +1,20 @@
 """Jobs over all plays move a user's id or a vector about once, not once for every row."""
 
+from functools import partial
+
 import pytest
 
 from earshot.functions.vectors import random_vector
 from earshot.operators import recommend, scans, skew
 from earshot.operators.components import listening_components
+from earshot.operators.evaluation import score_distinct_lists
 from earshot.operators.explanations import explain
 from earshot.operators.indexing import fit_codes
-from earshot.operators.plays import pair_plays
+from earshot.operators.plays import listeners, pair_plays, stack
+from earshot.operators.search import Search
 from earshot.operators.splitting import split_plays
 from earshot.plans.merging import merge_log
+from earshot.plans.training import score_model
 from earshot.queries import preparation
 from earshot.session import overridden
 from earshot.sources.models import FactorModel
@@ -96,3 +101,27 @@ def test_splitting_keeps_each_users_pairs_together(spark, plays):
         names = [row[3] for row in rows_of(split_plays(plays))]
     assert (len(names), names.count("validation"), names.count("test")) == (N_ROWS, 24 * 15, 72 * 15)
     assert 0 < shuffled["bytes"] < ID_BYTES_OF_ALL_ROWS / 2
+
+
+def random_model(spark, n_users, n_tracks):
+    """Made-up vectors, under long track ids that don't compress."""
+    users = spark.range(n_users, numPartitions=2).selectExpr("id", "string(id) AS user_id")
+    tracks = spark.range(n_tracks, numPartitions=2).selectExpr("id", "sha2(string(id), 512) AS track_id")
+    features = random_vector(0, "id", 6).cast("array<float>").alias("features")
+    return FactorModel(users.select("id", features), tracks.select("id", features), users, tracks, 6)
+
+
+def test_a_model_is_scored_without_shuffling_its_lists(spark, monkeypatch):
+    model, by = random_model(spark, N_USERS, 2000), ["split_name"]
+    pairs = spark.range(900).selectExpr("string(id % 450) AS user_id", "sha2(string(id * 3), 512) AS track_id")
+    odd = plays_table(spark, [("1", None, 1), ("7", None, 1), (None, "x", 1)]).drop("play_count")
+    truth = stack({"a": pairs.where("user_id != '7'").union(odd), "b": pairs.where("user_id < '2'")})
+    expected = rows_of(score_distinct_lists(truth, recommend.recommend_lists(model, listeners(truth), 500), by))
+    assert sum(len(row[3]) for row in expected) > 100
+
+    monkeypatch.setattr(recommend, "Search", partial(Search, block_size=1500))
+    with overridden(spark, SCALED_DOWN), stage_totals(spark) as shuffled:
+        assert rows_of(score_model(model, truth, 500, by)) == expected
+    assert 0 < shuffled["bytes"] < N_USERS * 500 * 10
+    monkeypatch.setattr(scans, "BLOCKS_PER_SCAN", 2)
+    assert rows_of(score_model(model, truth, 500, by)) == expected
