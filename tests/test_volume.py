@@ -142,3 +142,15 @@ def test_retraining_shuffles_the_log_once(spark, tmp_path, monkeypatch):
     counts = [row[2] for row in rows_of(spark.read.parquet(f"{out}/training/encoded"))]
     assert (len(counts), sum(counts)) == (N_ROWS, N_ROWS + 2)
     assert 0 < shuffled["rows"] < 1.5 * N_ROWS
+
+
+def test_the_plays_of_other_users_are_not_shuffled_to_leave_out_heard_tracks(spark, monkeypatch):
+    model = random_model(spark, N_USERS, 40)
+    heard = spark.range(N_ROWS).selectExpr("string(id DIV 30) AS user_id", "sha2(string(id % 40), 512) AS track_id")
+    users = model.user_codes.where("id < 5").select("user_id")
+    with overridden(spark, SCALED_DOWN), stage_totals(spark) as shuffled:
+        found = rows_of(recommend.recommend(model, users, 20, heard))
+    assert len(found) == 5 * 10 and not {row[:2] for row in found} & set(rows_of(heard))
+    assert 0 < shuffled["rows"] < N_ROWS / 4
+    monkeypatch.setattr(recommend, "BROADCAST_ROWS", 4)
+    assert rows_of(recommend.recommend(model, users, 20, heard)) == found
