@@ -294,3 +294,15 @@ def test_neighbours_within_one_block_shuffle_each_point_twice(spark, monkeypatch
         found = neighbours.nearest_neighbours(vector_table(spark, points), 9)
         assert_rows(found, brute_force(points, points, Search(9, cosine=True, skip_self=True)))
     assert 0 < shuffled["rows"] < 3 * 300
+
+
+@pytest.mark.parametrize("block_size", [40, 250])
+def test_neighbours_are_found_from_one_stored_copy_of_the_points(spark, monkeypatch, block_size):
+    monkeypatch.setattr(tiles, "QUERIES_PER_TILE", 50)
+    monkeypatch.setattr(neighbours, "Search", partial(Search, block_size=block_size))
+    points = clusters(330, 4, 12, noise=0.5)[0]
+    points[::3] = points[0]
+    with stage_totals(spark) as shuffled:
+        found = neighbours.nearest_neighbours(vector_table(spark, points), 9)
+        assert_rows(found, brute_force(points, points, Search(9, cosine=True, skip_self=True)))
+    assert 0 < shuffled["rows"] < 1.5 * 330
