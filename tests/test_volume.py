@@ -11,6 +11,7 @@ from earshot.operators.evaluation import score_distinct_lists
 from earshot.operators.explanations import explain
 from earshot.operators.indexing import fit_codes
 from earshot.operators.plays import listeners, pair_plays, stack
+from earshot.operators.ranking import running_prefixes
 from earshot.operators.search import Search
 from earshot.operators.splitting import split_plays
 from earshot.plans import retraining
@@ -154,3 +155,12 @@ def test_the_plays_of_other_users_are_not_shuffled_to_leave_out_heard_tracks(spa
     assert 0 < shuffled["rows"] < N_ROWS / 4
     monkeypatch.setattr(recommend, "BROADCAST_ROWS", 4)
     assert rows_of(recommend.recommend(model, users, 20, heard)) == found
+
+
+def test_the_prefixes_of_a_task_fit_one_parquet_dictionary(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    entry = "named_struct('track_id', sha2(concat(id, '-', i), 512), 'rating', float(i))"
+    lists = spark.range(4000, numPartitions=2).selectExpr("id", f"transform(sequence(1, 20), i -> {entry})")
+    found = running_prefixes(lists.toDF("id", "recommendations"), ["id"])
+    sizes = [n for _, n in rows_of(found.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(sizes) == 4000 * 20 and max(sizes) * (128 + 4) < 2**20
