@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from earshot import session
-from earshot.functions.matrices import from_matrix
+from earshot.functions import screening
+from earshot.functions.matrices import from_matrix, to_matrix, unpack
 from earshot.operators import approximate, model_quality, neighbours, recommend, scans, tiles
 from earshot.operators.cells import CellIndex, with_nearest
 from earshot.operators.plays import stack
@@ -306,3 +307,71 @@ def test_neighbours_are_found_from_one_stored_copy_of_the_points(spark, monkeypa
         found = neighbours.nearest_neighbours(vector_table(spark, points), 9)
         assert_rows(found, brute_force(points, points, Search(9, cosine=True, skip_self=True)))
     assert 0 < shuffled["rows"] < 1.5 * 330
+
+
+def in_blocks(table, size):
+    return (scans.columns_of(table.slice(start, size)) for start in range(0, len(table), size))
+
+
+@pytest.mark.parametrize("cosine", [False, True])
+@pytest.mark.parametrize("width", [2, 30])
+@pytest.mark.parametrize("shape", ["plain", "copies", "near copies", "whole numbers", "wild lengths", "growing"])
+def test_pruning_loses_no_winner_and_no_tie(monkeypatch, shape, width, cosine):
+    monkeypatch.setattr(screening, "FEWEST_QUERIES_TO_PRUNE", 1)
+    monkeypatch.setattr(screening, "FEWEST_GROUPS_PER_MATCH", 0)
+    rng, plain = np.random.default_rng(0), clusters(2401, 20, width, noise=0.5)[0]
+    vectors = {
+        "plain": plain,
+        "copies": plain[rng.integers(100, size=2401) * (rng.random(2401) < 0.6)],
+        "near copies": plain[rng.integers(100, size=2401)] + 1e-6 * plain,
+        "whole numbers": np.sign(plain),
+        "wild lengths": plain * 10.0 ** rng.integers(-30, 30, size=(2401, 1)),
+        "growing": plain * np.linspace(1, 9, 2401)[:, None],
+    }[shape].astype(np.float32)
+    vectors[1] *= cosine
+    table, search = pa.table({"id": np.arange(2401), "features": from_matrix(vectors)}), Search(5, cosine, cosine)
+    exact = vectors.astype(np.float64)
+    struck = [best[::2] for _, best, _ in brute_force(exact[:600], exact, search)]
+    lane = pa.concat_tables([table[:600], pa.table({"query": range(600), "struck": struck})], promote_options="default")
+    catalog = table if shape == "growing" else table.take(rng.permutation(2401))
+    excluded = {(query, entry) for query, entries in enumerate(struck) for entry in entries}
+    found = _search_lane(scans.columns_of(lane), in_blocks(catalog, 600), search)
+    assert_rows(found, brute_force(exact[:600], exact, search, excluded))
+
+
+def test_few_pairs_are_multiplied_in_full_once_the_lists_are_filled(monkeypatch):
+    points, sizes, matmul = clusters(16_000, 20, 40, noise=0.5)[0], [], np.matmul
+
+    def counted(left, right, **options):
+        sizes.append(len(left) * right.shape[1])
+        return matmul(left, right, **options)
+
+    table = pa.table({"id": np.arange(len(points)), "features": from_matrix(points)})
+    expected = _search_tile(table[:1200], table, Search(3))
+    monkeypatch.setattr(np, "matmul", counted)
+    assert _search_lane(scans.columns_of(table[:1200]), in_blocks(table, 2000), Search(3)).equals(expected)
+    assert 1200 * 2000 < sum(sizes) < 1200 * len(points) / 3
+
+
+@pytest.fixture
+def scanned(monkeypatch):
+    """The vectors of each block that the searches of a test scan."""
+    matrices = []
+
+    def recorded(spark, lanes, blocks, *rest):
+        matrices.extend(to_matrix(unpack(block)["features"].drop_null()) for block in blocks.collect())
+        return scans.scan(spark, lanes, blocks, *rest)
+
+    monkeypatch.setattr(tiles, "QUERIES_PER_TILE", 50)
+    monkeypatch.setattr("earshot.operators.search.scan", recorded)
+    return matrices
+
+
+def test_long_vectors_come_first_and_equal_lengths_crowd_no_block(spark, scanned):
+    points, search = clusters(300, 4, 12, noise=0.5)[0], Search(9, block_size=80)
+    points[::2] = points[0]
+    found = best_matches(vector_table(spark, points[:150]), vector_table(spark, points), search)
+    assert_rows(found, brute_force(points[:150], points, search))
+    lengths = [np.linalg.norm(block, axis=1) for block in scanned if len(block)]
+    assert sum(map(len, lengths)) == 300 and max(map(len, lengths)) <= 50
+    assert all(earlier.min() >= later.max() for earlier, later in zip(lengths, lengths[1:]))
