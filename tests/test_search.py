@@ -375,3 +375,24 @@ def test_long_vectors_come_first_and_equal_lengths_crowd_no_block(spark, scanned
     lengths = [np.linalg.norm(block, axis=1) for block in scanned if len(block)]
     assert sum(map(len, lengths)) == 300 and max(map(len, lengths)) <= 50
     assert all(earlier.min() >= later.max() for earlier, later in zip(lengths, lengths[1:]))
+
+
+def test_a_block_is_searched_only_for_the_lists_that_its_lengths_can_reach(monkeypatch):
+    catalog = np.array([[9, 0, 0], [1, 1, 1], [1, 1, 1], [0.5, 0, 0]], np.float32)
+    queries = np.array([[1, 0, 0], [-1, 5, 5], [0, 0, 0]], np.float32)
+    askers, table = [], pa.table({"id": [3, 2, 1, 0], "features": from_matrix(catalog)})
+
+    def recorded(asking, *rest):
+        askers.append(asking["id"].to_pylist())
+        return _search_tile(asking, *rest)
+
+    def best(vectors, entries):
+        lane = {"id": pa.array(range(len(vectors))), "features": from_matrix(vectors)}
+        return _search_lane(lane, in_blocks(entries, 1), Search(1))["matches"].to_pylist()
+
+    monkeypatch.setattr("earshot.operators.search._search_tile", recorded)
+    assert best(queries, table) == [[3], [1], [0]]
+    assert askers == [[0, 1, 2], [1, 2], [1, 2], [2]]
+    # The square of the rounded root of 3 is less than 3, yet the tie must be found.
+    assert best(catalog[1:2], table[1:]) == [[1]]
+    assert askers[4:] == [[0], [0]]
