@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from earshot.operators.als import TrainingSet
 from earshot.operators.plays import restrict_to_users
 from earshot.operators.popularity import first_unheard
 from earshot.operators.ranking import running_totals, top_k_per_group
@@ -80,3 +81,13 @@ def test_restricting_to_users_sorts_no_history(spark, skewed):
     with overridden(spark, SCALED_DOWN):
         kept = restrict_to_users(rows, spark.range(3).toDF("user_id"))
         assert len(kept.collect()) == 20_002 and "Sort" not in physical_plan(kept)
+
+
+def test_plays_are_not_sorted_to_meet_large_dictionaries(spark, skewed):
+    plays = skewed.selectExpr("string(key) AS user_id", "string(pmod(value, 1000)) AS track_id", "1 AS play_count")
+    codes = [spark.range(200_000).selectExpr("id", f"string(id) AS {side}_id") for side in ("user", "track")]
+    with overridden(spark, SCALED_DOWN):
+        encoded = TrainingSet.under(plays, *codes).encoded
+        assert rows_of(encoded) == rows_of(skewed.selectExpr("key", "pmod(value, 1000)", "1"))
+        plan = physical_plan(encoded)
+    assert "Sort" not in plan and "Broadcast" not in plan and "skew=true" in plan
